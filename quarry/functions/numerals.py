@@ -43,3 +43,12 @@ def decimal_numeral(c: Column | str, dtype: T.DecimalType = EXACT_DECIMAL) -> Co
 def integer_numeral(c: Column | str) -> Column:
     """The 64-bit value of an integer numeral (``'007'`` is 7), else null (also on overflow)."""
     return F.regexp_extract(_col(c), INTEGER_NUMERAL, 1).try_cast(T.LongType())
+
+
+def exact_double(c: Column | str) -> Column:
+    """The double nearest to an exact decimal.
+
+    Going through the decimal's text rounds once, correctly; a direct cast of a wide
+    decimal may divide an already rounded integer and land one unit off.
+    """
+    return _col(c).cast(T.StringType()).cast(T.DoubleType())

@@ -18,6 +18,7 @@ from quarry.operators.cleaning import drop_empty_keys, drop_sparse_rows, require
 from quarry.operators.latest import latest_per_key
 from quarry.operators.ranking import extremes, top_k
 from quarry.operators.reuse import reuse
+from quarry.plans.portable_sql import dec, integer, pct, pct_text
 from quarry.schemas import HOTEL_FIELDS
 from quarry.session import run_folder, shared_root
 from quarry.sources.files import read_header_csv, read_table, table_path
@@ -298,3 +299,106 @@ def staged_reports(spark: SparkSession, source: str, output_root: str) -> DataFr
 
 def run_staged_reports(spark: SparkSession, folder: str) -> DataFrame:
     return staged_reports(spark, table_path(folder, TABLE), run_folder(spark, "hotel_staged_reports"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_MARKERS = " + ".join(f"CAST({c} IS NOT DISTINCT FROM 'NULL' AS INTEGER)" for c in HOTEL_FIELDS)
+_CLEAN = f"(SELECT * FROM hotel_records WHERE {_MARKERS} <= 2)"
+_STAR = ("CASE star WHEN '五星级/豪华' THEN '五星级' WHEN '四星级/高档' THEN '四星级' "
+         "WHEN '三星级/舒适' THEN '三星级' WHEN '二星及其他' THEN '二星级' ELSE '其他' END")
+
+
+def _present(*cols: str) -> str:
+    return " AND ".join(f"{c} IS DISTINCT FROM 'NULL'" for c in cols)
+
+
+CLEAN_SQL = f"SELECT * FROM {_CLEAN} AS c"
+
+PROVINCE_COUNTS_SQL = f"""
+SELECT province, CAST(count(*) AS BIGINT) AS n FROM {_CLEAN} AS c
+WHERE {_present('province')} GROUP BY province
+"""
+
+STAR_DISTRIBUTION_SQL = f"""
+SELECT {_STAR} AS star_class, CAST(count(*) AS BIGINT) AS n FROM {_CLEAN} AS c GROUP BY 1
+"""
+
+STAR_BY_PROVINCE_SQL = f"""
+SELECT province, {_STAR} AS star_class, CAST(count(*) AS BIGINT) AS n FROM {_CLEAN} AS c
+WHERE {_present('province')} GROUP BY 1, 2
+"""
+
+OCCUPANCY_RATE_SQL = f"""
+WITH r AS (
+  SELECT province, {dec('stayed_nights')} AS s, {dec('total_nights')} AS t FROM {_CLEAN} AS c
+  WHERE {_present('province', 'stayed_nights', 'total_nights')}
+)
+SELECT province, {pct('sum(s)', 'sum(t)')} AS rate_pct, {pct_text('sum(s)', 'sum(t)')} AS rate_text
+FROM r WHERE s IS NOT NULL AND t IS NOT NULL GROUP BY province
+"""
+
+OCCUPANCY_BY_STAR_SQL = f"""
+WITH r AS (
+  SELECT {_STAR} AS star_class, {dec('stayed_nights')} AS s, {dec('total_nights')} AS t
+  FROM {_CLEAN} AS c WHERE {_present('stayed_nights', 'total_nights')}
+)
+SELECT star_class, CAST(count(*) AS BIGINT) AS n, {pct('sum(s)', 'sum(t)')} AS rate_pct
+FROM r WHERE s IS NOT NULL AND t IS NOT NULL GROUP BY star_class
+"""
+
+DIRECT_SUCCESS_RATE_SQL = f"""
+WITH r AS (
+  SELECT city, {dec('direct_success_a')} AS sa, {dec('direct_success_b')} AS sb,
+         {dec('direct_base_a')} AS ba, {dec('direct_base_b')} AS bb
+  FROM {_CLEAN} AS c
+  WHERE {_present('city', 'direct_success_a', 'direct_success_b', 'direct_base_a', 'direct_base_b')}
+)
+SELECT city, {pct('sum(sa) + sum(sb)', 'sum(ba) + sum(bb)')} AS rate_pct,
+       {pct_text('sum(sa) + sum(sb)', 'sum(ba) + sum(bb)')} AS rate_text
+FROM r WHERE sa IS NOT NULL AND sb IS NOT NULL AND ba IS NOT NULL AND bb IS NOT NULL
+GROUP BY city
+"""
+
+TOP_METRIC_SQL = f"""
+WITH r AS (
+  SELECT province, {integer('metric_21')} AS metric_21 FROM {_CLEAN} AS c
+  WHERE {_present('province', 'metric_21')}
+)
+SELECT province, metric_21, '(' || province || ',' || CAST(metric_21 AS VARCHAR) || ')' AS line
+FROM r WHERE metric_21 IS NOT NULL ORDER BY metric_21 DESC, province ASC LIMIT 1
+"""
+
+PROVINCE_EXTREMES_SQL = """
+WITH c AS (SELECT province, CAST(count(*) AS BIGINT) AS n FROM hotel_records
+           WHERE length(province) > 0 GROUP BY province)
+(SELECT 'least' AS extreme, province, n FROM c ORDER BY n ASC, province ASC LIMIT 1)
+UNION ALL
+(SELECT 'most' AS extreme, province, n FROM c ORDER BY n DESC, province ASC LIMIT 1)
+"""
+
+NULL_MARKER_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS field, CAST({i} AS INTEGER) AS position, "
+    f"CAST(count(*) FILTER (WHERE {c} = 'NULL') AS BIGINT) AS n_marker, "
+    f"CAST(count(*) FILTER (WHERE {c} = '') AS BIGINT) AS n_empty FROM hotel_records"
+    for i, c in enumerate(HOTEL_FIELDS)
+)
+
+_LATEST_ORDER = ", ".join([f"CAST({_present('updated_on')} AS INTEGER) DESC", "updated_on DESC"]
+                          + [f"{c} DESC" for c in HOTEL_FIELDS if c != "hotel_id"])
+LATEST_LISTING_SQL = f"""
+SELECT {', '.join(HOTEL_FIELDS)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY hotel_id ORDER BY {_LATEST_ORDER}) AS rn FROM hotel_records
+) AS ranked WHERE rn = 1
+"""
+
+STAGED_REPORTS_SQL = f"""
+SELECT 'clean' AS output, CAST(count(*) AS BIGINT) AS rows FROM {_CLEAN} AS c
+UNION ALL SELECT 'province_counts', CAST(count(*) AS BIGINT) FROM ({PROVINCE_COUNTS_SQL}) AS x
+UNION ALL SELECT 'star_classes', CAST(count(*) AS BIGINT) FROM ({STAR_DISTRIBUTION_SQL}) AS x
+UNION ALL SELECT 'occupancy', CAST(count(*) AS BIGINT) FROM ({OCCUPANCY_RATE_SQL}) AS x
+UNION ALL SELECT 'top_metric', CAST(count(*) AS BIGINT) FROM ({TOP_METRIC_SQL}) AS x
+UNION ALL SELECT 'direct_success', CAST(count(*) AS BIGINT) FROM ({DIRECT_SUCCESS_RATE_SQL}) AS x
+"""
+
+RAW_ROWS_SQL = "SELECT * FROM hotel_records"

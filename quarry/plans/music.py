@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quarry.functions.numerals import integer_numeral
 from quarry.operators.aggregates import count_by
 from quarry.operators.ranking import top_k
+from quarry.plans.portable_sql import integer
 from quarry.schemas import PLAY_FIELDS
 from quarry.sources.files import read_delimited, read_table
 
@@ -104,3 +105,37 @@ def run_user_play_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_top_songs_global(spark: SparkSession, folder: str) -> DataFrame:
     return top_songs_global(_plays(spark, folder))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+DISTINCT_USERS_SQL = "SELECT CAST(count(DISTINCT user_id) AS BIGINT) AS num FROM song_plays"
+
+SONGS_PER_USER_SQL = "SELECT user_id, CAST(count(*) AS BIGINT) AS num FROM song_plays GROUP BY user_id"
+
+TOP_SONGS_SQL = f"""
+SELECT user_id, song_id, num FROM song_plays WHERE user_id = '{FEATURED_USER}'
+ORDER BY num DESC, song_id ASC LIMIT 10
+"""
+
+TOP_SONGS_NUMERIC_SQL = f"""
+SELECT * FROM (SELECT user_id, song_id, num, {integer('num')} AS plays FROM song_plays
+               WHERE user_id = '{FEATURED_USER}') AS r
+WHERE plays IS NOT NULL ORDER BY plays DESC, song_id ASC, num ASC LIMIT 10
+"""
+
+USER_PLAY_TOTALS_SQL = f"""
+SELECT user_id, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(DISTINCT song_id) AS BIGINT) AS n_songs,
+       CAST(sum({integer('num')}) AS BIGINT) AS total_plays
+FROM song_plays GROUP BY user_id
+"""
+
+TOP_SONGS_GLOBAL_SQL = f"""
+WITH r AS (SELECT song_id, user_id, {integer('num')} AS plays FROM song_plays),
+s AS (SELECT song_id, CAST(sum(plays) AS BIGINT) AS total_plays,
+             CAST(count(DISTINCT user_id) AS BIGINT) AS listeners
+      FROM r WHERE plays IS NOT NULL GROUP BY song_id)
+SELECT CAST(row_number() OVER (ORDER BY total_plays DESC, song_id ASC) AS INTEGER) AS rank_no,
+       song_id, total_plays, listeners
+FROM s ORDER BY total_plays DESC, song_id ASC LIMIT 10
+"""

@@ -18,8 +18,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.numerals import DECIMAL_NUMERAL, decimal_numeral, is_decimal_numeral
+from quarry.functions.numerals import DECIMAL_NUMERAL, decimal_numeral, exact_double, is_decimal_numeral
 from quarry.operators.ranking import rows_at_group_top
+from quarry.plans.portable_sql import DECIMAL_NUMERAL as DECIMAL_NUMERAL_PORTABLE
+from quarry.plans.portable_sql import dec, to_double
 from quarry.session import run_folder
 from quarry.sources.files import read_header_csv, read_table
 from quarry.sources.sinks import write_report_csv
@@ -42,8 +44,8 @@ per_order AS (
   GROUP BY order_number
 )
 SELECT d.the_year,
-       CAST(sum(p.qty) AS DOUBLE) AS sum_qty,
-       CAST(sum(p.amount) AS DOUBLE) AS sum_amount,
+       CAST(CAST(sum(p.qty) AS STRING) AS DOUBLE) AS sum_qty,
+       CAST(CAST(sum(p.amount) AS STRING) AS DOUBLE) AS sum_amount,
        count(DISTINCT p.order_number) AS order_count
 FROM per_order p JOIN dated d ON p.order_number = d.order_number
 GROUP BY d.the_year
@@ -95,8 +97,8 @@ def totals_by(dates: DataFrame, orders: DataFrame, lines: DataFrame, keys: list[
     """Totals of joined lines per ``keys`` (year, month, store ...), from per-order sums."""
     aggs = []
     if with_qty:
-        aggs.append(F.sum("qty").cast("double").alias("sum_qty"))
-    aggs += [F.sum("amount").cast("double").alias("sum_amount"),
+        aggs.append(exact_double(F.sum("qty")).alias("sum_qty"))
+    aggs += [exact_double(F.sum("amount")).alias("sum_amount"),
              F.count_distinct("order_number").alias("order_count")]
     return _orders_joined(dates, orders, lines).groupBy(*keys).agg(*aggs)
 
@@ -118,14 +120,14 @@ def location_yearly_totals(dates: DataFrame, orders: DataFrame, lines: DataFrame
 def yearly_max_line(dates: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Largest single line amount per year (null when a year has no usable amount)."""
     return _orders_joined(dates, orders, lines).groupBy("the_year") \
-        .agg(F.max("max_amount").cast("double").alias("max_amount")).orderBy("the_year")
+        .agg(exact_double(F.max("max_amount")).alias("max_amount")).orderBy("the_year")
 
 
 def yearly_max_order(dates: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Largest order per year, an order being the exact sum of its joined lines."""
     orders_sum = _orders_joined(dates, orders, lines).groupBy("the_year", "order_number") \
         .agg(F.sum("amount").alias("order_amount")).where(F.col("order_amount").isNotNull())
-    return orders_sum.groupBy("the_year").agg(F.max("order_amount").cast("double").alias("max_order_amount")) \
+    return orders_sum.groupBy("the_year").agg(exact_double(F.max("order_amount")).alias("max_order_amount")) \
         .orderBy("the_year")
 
 
@@ -144,7 +146,7 @@ def item_totals(dates: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFr
 
 def best_selling_item(dates: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
     top = rows_at_group_top(item_totals(dates, orders, lines), "the_year", [F.col("total").desc()], 1)
-    return top.select("the_year", "item_id", F.col("total").cast("double").alias("total_amount")) \
+    return top.select("the_year", "item_id", exact_double("total").alias("total_amount")) \
         .orderBy("the_year", "item_id")
 
 
@@ -152,7 +154,7 @@ def yearly_top_items(dates: DataFrame, orders: DataFrame, lines: DataFrame, k: i
     top = rows_at_group_top(item_totals(dates, orders, lines), "the_year", [F.col("total").desc()], k,
                             rank_col="rank_no")
     return top.select("the_year", F.col("rank_no").cast("int"), "item_id",
-                      F.col("total").cast("double").alias("total_amount"))
+                      exact_double("total").alias("total_amount"))
 
 
 def amount_quantiles_approx(dates: DataFrame, orders: DataFrame, lines: DataFrame,
@@ -161,8 +163,8 @@ def amount_quantiles_approx(dates: DataFrame, orders: DataFrame, lines: DataFram
     rows = joined_lines(dates, orders, lines).where(F.col("amount").isNotNull())
     q = F.percentile_approx("amount", [0.5, 0.9], accuracy)
     return rows.groupBy("the_year").agg(F.count(F.lit(1)).alias("n_lines"), q.alias("_q")).select(
-        "the_year", "n_lines", F.col("_q")[0].cast("double").alias("p50"),
-        F.col("_q")[1].cast("double").alias("p90"),
+        "the_year", "n_lines", exact_double(F.col("_q")[0]).alias("p50"),
+        exact_double(F.col("_q")[1]).alias("p90"),
     )
 
 
@@ -259,3 +261,85 @@ def run_join_coverage(spark: SparkSession, folder: str) -> DataFrame:
     quarantine = f"{run_folder(spark, 'sales_join_coverage')}/quarantine"
     return join_coverage(spark, *load(spark, folder), quarantine,
                          *[table_path(folder, t) for t in (DATES, ORDERS, LINES)])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_JOINED = f"""(
+  SELECT d.the_year, d.year_month, o.location_id, l.order_number, l.item_id,
+         {dec('l.qty')} AS qty, {dec('l.amount')} AS amount
+  FROM sales_order_lines l
+  JOIN sales_orders o ON l.order_number = o.order_number
+  JOIN sales_dates d ON o.date_id = d.date_id
+)"""
+
+YEARLY_TOTALS_CHECK_SQL = f"""
+SELECT the_year, {to_double('sum(qty)')} AS sum_qty, {to_double('sum(amount)')} AS sum_amount,
+       CAST(count(DISTINCT order_number) AS BIGINT) AS order_count
+FROM {_JOINED} AS j GROUP BY the_year ORDER BY the_year
+"""
+
+MONTHLY_TOTALS_SQL = f"""
+SELECT year_month, {to_double('sum(qty)')} AS sum_qty, {to_double('sum(amount)')} AS sum_amount,
+       CAST(count(DISTINCT order_number) AS BIGINT) AS order_count
+FROM {_JOINED} AS j GROUP BY year_month ORDER BY year_month
+"""
+
+LOCATION_YEARLY_TOTALS_SQL = f"""
+SELECT location_id, the_year, {to_double('sum(amount)')} AS sum_amount,
+       CAST(count(DISTINCT order_number) AS BIGINT) AS order_count
+FROM {_JOINED} AS j GROUP BY location_id, the_year
+"""
+
+YEARLY_MAX_LINE_SQL = f"""
+SELECT the_year, {to_double('max(amount)')} AS max_amount FROM {_JOINED} AS j
+GROUP BY the_year ORDER BY the_year
+"""
+
+YEARLY_MAX_ORDER_SQL = f"""
+WITH o AS (SELECT the_year, order_number, sum(amount) AS s FROM {_JOINED} AS j
+           GROUP BY the_year, order_number)
+SELECT the_year, {to_double('max(s)')} AS max_order_amount FROM o WHERE s IS NOT NULL
+GROUP BY the_year ORDER BY the_year
+"""
+
+TOP_LINE_ITEM_SQL = f"""
+WITH j AS (SELECT * FROM {_JOINED} AS j0 WHERE amount IS NOT NULL),
+m AS (SELECT the_year, max(amount) AS top FROM j GROUP BY the_year)
+SELECT j.the_year, j.item_id FROM j JOIN m ON j.the_year = m.the_year AND j.amount = m.top
+ORDER BY j.the_year
+"""
+
+_ITEM_TOTALS = f"""(
+  SELECT the_year, item_id, sum(amount) AS total FROM {_JOINED} AS j
+  GROUP BY the_year, item_id HAVING sum(amount) IS NOT NULL
+)"""
+
+BEST_SELLING_ITEM_SQL = f"""
+SELECT the_year, item_id, {to_double('total')} AS total_amount FROM (
+  SELECT *, rank() OVER (PARTITION BY the_year ORDER BY total DESC) AS r FROM {_ITEM_TOTALS} AS t
+) AS x WHERE r = 1 ORDER BY the_year, item_id
+"""
+
+YEARLY_TOP_ITEMS_SQL = f"""
+SELECT the_year, CAST(r AS INTEGER) AS rank_no, item_id, {to_double('total')} AS total_amount FROM (
+  SELECT *, rank() OVER (PARTITION BY the_year ORDER BY total DESC) AS r FROM {_ITEM_TOTALS} AS t
+) AS x WHERE r <= 10
+"""
+
+JOIN_COVERAGE_SQL = f"""
+WITH status AS (
+  SELECT o.order_number, bool_or(d.date_id IS NOT NULL) AS has_date
+  FROM sales_orders o LEFT JOIN (SELECT DISTINCT date_id FROM sales_dates) d ON o.date_id = d.date_id
+  GROUP BY o.order_number
+),
+c AS (
+  SELECT CASE WHEN s.has_date IS NULL THEN 'no_order' WHEN NOT s.has_date THEN 'no_date'
+              WHEN NOT coalesce(regexp_full_match(l.amount, '{DECIMAL_NUMERAL_PORTABLE}'), false)
+              THEN 'bad_amount' ELSE 'ok' END AS reason
+  FROM sales_order_lines l LEFT JOIN status s ON l.order_number = s.order_number
+),
+reasons AS (SELECT * FROM (VALUES ('ok'), ('no_order'), ('no_date'), ('bad_amount')) AS v(reason))
+SELECT r.reason, CAST(count(c.reason) AS BIGINT) AS n_lines
+FROM reasons r LEFT JOIN c ON r.reason = c.reason GROUP BY r.reason
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators.aggregates import int_mean, register_int_mean
+from quarry.plans.portable_sql import integer
 from quarry.schemas import STUDENT_FIELDS
 from quarry.sources.files import read_delimited, read_table
 
@@ -37,3 +38,11 @@ def run_int_avg(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_int_avg_sql(spark: SparkSession, folder: str) -> DataFrame:
     return int_avg_sql(spark, read_table(spark, folder, TABLE))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+INT_AVG_CHECK_SQL = f"""
+SELECT CAST(CASE WHEN count(a) > 0 THEN sum(a) // count(a) END AS BIGINT) AS avg_age
+FROM (SELECT {integer('age')} AS a FROM student_info) AS s
+"""

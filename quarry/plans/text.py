@@ -45,3 +45,22 @@ def run_word_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_word_count_top(spark: SparkSession, folder: str) -> DataFrame:
     return word_count_top(read_table(spark, folder, TABLE))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_WORDS = """(SELECT w AS word FROM (SELECT unnest(string_split(line, ' ')) AS w FROM text_lines
+             WHERE line IS NOT NULL) AS s WHERE w <> '')"""
+
+WORD_COUNT_SQL = f"""
+SELECT word, CAST(count(*) AS BIGINT) AS n, word || ', ' || CAST(count(*) AS VARCHAR) AS line
+FROM {_WORDS} AS w GROUP BY word
+"""
+
+WORD_COUNT_TOP_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY n DESC, word ASC) AS INTEGER) AS rank_no, word, n
+FROM (SELECT word, CAST(count(*) AS BIGINT) AS n FROM {_WORDS} AS w GROUP BY word) AS c
+ORDER BY n DESC, word ASC LIMIT 20
+"""
+
+WORD_TOTALS_SQL = f"SELECT word, CAST(count(*) AS BIGINT) AS n FROM {_WORDS} AS w GROUP BY word"

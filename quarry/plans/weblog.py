@@ -16,6 +16,7 @@ from quarry.functions.text import prefix
 from quarry.operators.aggregates import count_by, share_of_total
 from quarry.operators.ranking import top_k
 from quarry.operators.running import prior_running_max
+from quarry.plans.portable_sql import share
 from quarry.session import run_folder
 from quarry.sources.files import read_table, table_path
 
@@ -179,3 +180,77 @@ def run_dedup(spark: SparkSession, folder: str) -> DataFrame:
         raise ValueError("refusing to overwrite the job's own input")
     dedup(_visits(spark, folder)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+QUERY_URL_COUNT_SQL = """
+SELECT CAST(count(*) FILTER (WHERE contains(visiturl, '?')) AS BIGINT) AS num FROM weblog_visits
+"""
+
+QUERY_URL_SHARE_SQL = f"""
+WITH c AS (SELECT page_type, CAST(count(*) AS BIGINT) AS n FROM weblog_visits
+           WHERE contains(visiturl, '?') GROUP BY page_type)
+SELECT page_type, n, {share('n', '(SELECT sum(n) FROM c)')} AS pct FROM c
+"""
+
+PREFIX_SHARE_SQL = f"""
+WITH c AS (SELECT substring(page_type, 1, 3) AS prefix, CAST(count(*) AS BIGINT) AS n
+           FROM weblog_visits GROUP BY 1)
+SELECT prefix, n, {share('n', '(SELECT sum(n) FROM c)')} AS pct FROM c
+"""
+
+KEYWORD_COUNTS_SQL = """
+SELECT page_type, CAST(count(*) AS BIGINT) AS n FROM weblog_visits
+WHERE contains(visiturl, 'faguizt') AND contains(page_type, '199') GROUP BY page_type
+"""
+
+SUBTYPE_SHARE_SQL = f"""
+WITH c AS (SELECT page_type, CAST(count(*) AS BIGINT) AS n FROM weblog_visits
+           WHERE substring(page_type, 1, 3) = '101' GROUP BY page_type)
+SELECT page_type, n, {share('n', '(SELECT sum(n) FROM c)')} AS pct FROM c
+"""
+
+PAGE_TYPE_PROFILE_SQL = f"""
+WITH c AS (
+  SELECT page_type, CAST(count(*) AS BIGINT) AS visits,
+         CAST(count(DISTINCT visitor_id) AS BIGINT) AS visitors,
+         CAST(count(*) FILTER (WHERE contains(visiturl, '?')) AS BIGINT) AS query_visits,
+         CAST(count(*) FILTER (WHERE contains(visiturl, 'faguizt')) AS BIGINT) AS keyword_visits
+  FROM weblog_visits GROUP BY page_type
+)
+SELECT page_type, visits, {share('visits', '(SELECT sum(visits) FROM c)')} AS pct, visitors,
+       query_visits, keyword_visits
+FROM c
+"""
+
+TOP_URLS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY visits DESC, visiturl ASC) AS INTEGER) AS rank_no, visiturl, visits
+FROM (SELECT visiturl, CAST(count(*) AS BIGINT) AS visits FROM weblog_visits
+      WHERE visiturl IS NOT NULL GROUP BY visiturl) AS c
+ORDER BY visits DESC, visiturl ASC LIMIT 20
+"""
+
+DEDUP_SQL = """
+SELECT visit_id, visitor_id, client_ip, visit_time, page_type, visiturl, page_title, referrer, user_agent
+FROM (SELECT *, row_number() OVER (PARTITION BY visit_id) AS rn FROM weblog_visits) AS x WHERE rn = 1
+"""
+
+DAILY_SECTION_COUNTS_SQL = """
+SELECT CAST(timezone('UTC', visit_time) AS DATE) AS visit_date, substring(page_type, 1, 3) AS prefix,
+       CAST(count(*) AS BIGINT) AS n
+FROM weblog_visits GROUP BY 1, 2
+"""
+
+LATENESS_PROFILE_SQL = """
+WITH ids AS (SELECT visit_id, max(visit_time) AS t, count(*) AS mult FROM weblog_visits GROUP BY visit_id),
+p AS (SELECT mult, greatest(coalesce(epoch_us(max(t) OVER (ORDER BY visit_id ROWS BETWEEN UNBOUNDED PRECEDING
+                                                             AND 1 PRECEDING)) - epoch_us(t), 0), 0) AS late
+      FROM ids)
+SELECT CAST(coalesce(sum(mult), 0) AS BIGINT) AS n_rows,
+       CAST(coalesce(sum(mult) FILTER (WHERE late > 60000000), 0) AS BIGINT) AS n_late_1m,
+       CAST(coalesce(sum(mult) FILTER (WHERE late > 3600000000), 0) AS BIGINT) AS n_late_1h,
+       CAST(coalesce(sum(mult) FILTER (WHERE late > 86400000000), 0) AS BIGINT) AS n_late_1d,
+       CAST(coalesce(max(late) // 1000000, 0) AS BIGINT) AS max_lateness_s
+FROM p
+"""
