@@ -11,8 +11,10 @@ from quarry.sources.files import read_delimited, read_table
 
 TABLE = "student_info"
 
-# The roster registered as a view and averaged with the SQL-named aggregate.
-INT_AVG_SQL = "SELECT myavg(age) AS avg_age FROM students"
+# The roster registered as a view and averaged with the SQL-named aggregate. The scalar
+# subquery keeps the one-row answer (null) when the roster is empty: an aggregate backed by
+# a pandas UDF returns no row at all for empty input.
+INT_AVG_SQL = "SELECT (SELECT myavg(age) FROM students) AS avg_age"
 
 
 def read_roster(spark: SparkSession, path: str) -> DataFrame:
