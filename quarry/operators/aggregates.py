@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+import subprocess
 from collections.abc import Sequence
 from functools import reduce
 
@@ -62,22 +63,31 @@ def int_mean(c: Column | str) -> Column:
     return F.call_function("div", F.sum(value), F.when(F.count(value) > 0, F.count(value)))
 
 
-def register_int_mean(spark: SparkSession, name: str = "myavg") -> None:
+def register_int_mean(spark: SparkSession, name: str = "myavg", jar: str | None = None) -> str:
     """Register the integer mean under a SQL name so that ``SELECT myavg(age)`` works.
 
-    A SQL function body may not contain an aggregate, so the SQL name is bound to a
-    grouped-aggregate pandas UDF. Spark gives such a UDF each group in one task with no
-    partial aggregation; queries over large groups should use :func:`int_mean` instead.
+    The JVM aggregate (see :mod:`quarry.operators.udaf`) is used whenever it can be built or
+    a prebuilt ``jar`` is given: it merges partial buffers like a native aggregate. Without
+    a JDK compiler the name is bound to a grouped-aggregate pandas UDF instead, which Spark
+    evaluates with each group whole in one task; that fallback suits small groups only.
+    Returns ``"jvm"`` or ``"pandas"``, the implementation registered.
     """
-    @F.pandas_udf(T.LongType())
-    def _int_mean(values: pd.Series) -> int:
-        text = values.dropna().astype(str).str.strip()
-        used = text[text.str.fullmatch(r"-?[0-9]+")]
-        ints = [int(v) for v in used]
-        if not ints:
-            return None
-        total = sum(ints)
-        q = abs(total) // len(ints)
-        return q if total >= 0 else -q
-
-    spark.udf.register(name, _int_mean)
+    from quarry.operators.udaf import register_jvm_int_mean
+
+    try:
+        register_jvm_int_mean(spark, name, jar)
+        return "jvm"
+    except (RuntimeError, OSError, subprocess.CalledProcessError):
+        spark.udf.register(name, _pandas_int_mean)
+        return "pandas"
+
+
+@F.pandas_udf(T.LongType())
+def _pandas_int_mean(values: pd.Series) -> int:
+    text = values.dropna().astype(str).str.strip()
+    ints = [int(v) for v in text[text.str.fullmatch(r"-?[0-9]+")]]
+    if not ints:
+        return None
+    total = sum(ints)
+    q = abs(total) // len(ints)
+    return q if total >= 0 else -q

@@ -73,3 +73,27 @@ def test_sql_aggregate_works_per_group(spark):
     assert got == {"a": 1, "b": -3}
     native = dict(tuple(r) for r in df.groupBy("g").agg(int_mean(F.col("age"))).collect())
     assert native == got
+
+
+def test_sql_aggregate_is_a_partial_jvm_aggregate(spark):
+    import contextlib
+    import io
+
+    assert register_int_mean(spark, "myavg") == "jvm"
+    spark.createDataFrame([("a", "1"), ("b", "2")], "g string, age string").createOrReplaceTempView("plan_ages")
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        spark.sql("SELECT g, myavg(age) FROM plan_ages GROUP BY g").explain()
+    text = buf.getvalue()
+    assert "partial_myavg" in text and "Pandas" not in text
+
+
+def test_pandas_fallback_agrees(spark):
+    from quarry.operators.aggregates import _pandas_int_mean
+
+    spark.udf.register("myavg_py", _pandas_int_mean)
+    df = spark.createDataFrame([("a", " 21"), ("a", "abc"), ("a", "-1"), ("b", "-7"), ("b", "0"), ("c", None)],
+                               "g string, age string")
+    df.createOrReplaceTempView("fallback_ages")
+    got = dict(tuple(r) for r in spark.sql("SELECT g, myavg_py(age) FROM fallback_ages GROUP BY g").collect())
+    assert got == {"a": 10, "b": -3, "c": None}
