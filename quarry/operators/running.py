@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def block_size_for(df: DataFrame, order_col: str, rows_per_block: int = 1 << 20) -> int:
+    """A block width giving about ``rows_per_block`` rows per block if ``order_col`` values are
+    spread evenly between their minimum and maximum (one small aggregate job)."""
+    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
+                   F.count(order_col).alias("n")).first()
+    if stats is None or stats.n == 0:
+        return rows_per_block
+    width = int(stats.hi) - int(stats.lo) + 1
+    blocks = max(1, math.ceil(stats.n / rows_per_block))
+    return max(1, math.ceil(width / blocks))
+
+
 def prior_running_max(df: DataFrame, order_col: str, value_col: str, out_col: str = "prior_max",
-                      block_size: int = 1 << 20) -> DataFrame:
+                      block_size: int | None = 1 << 20) -> DataFrame:
     """Add the largest ``value_col`` among rows with a strictly smaller ``order_col``.
 
     ``order_col`` must be unique in ``df`` and integral. A window over the whole table
@@ -15,8 +29,12 @@ def prior_running_max(df: DataFrame, order_col: str, value_col: str, out_col: st
     consecutive values: (1) the maximum of each block, (2) an exclusive running maximum
     over the block maxima, which is a small table of one row per block, and (3) an
     exclusive running maximum inside each block, partitioned by block. The answer is the
-    greater of (2) and (3); null when no earlier row exists.
+    greater of (2) and (3); null when no earlier row exists. With ``block_size=None`` the
+    width is chosen from the data by :func:`block_size_for`, which keeps blocks near a million
+    rows even when the order values are sparse.
     """
+    if block_size is None:
+        block_size = block_size_for(df, order_col)
     blocked = df.withColumn("_block", F.floor(F.col(order_col) / F.lit(block_size)).cast("long"))
     block_max = blocked.groupBy("_block").agg(F.max(value_col).alias("_block_max"))
     before_block = block_max.select(

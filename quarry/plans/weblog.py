@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import prefix
 from quarry.operators.aggregates import count_by, share_of_total
 from quarry.operators.ranking import top_k
-from quarry.operators.running import prior_running_max
+from quarry.operators.running import block_size_for, prior_running_max
 from quarry.plans.portable_sql import share
 from quarry.session import run_folder
 from quarry.sources.files import read_table, table_path
@@ -100,14 +100,17 @@ def daily_section_counts(visits: DataFrame) -> DataFrame:
     return count_by(rows, ["visit_date", "prefix"])
 
 
-def lateness_profile(visits: DataFrame, block_size: int = 1 << 20) -> DataFrame:
+def lateness_profile(visits: DataFrame, block_size: int | None = None) -> DataFrame:
     """How late rows arrive relative to load order (ascending visit_id).
 
     A row's lateness is the latest visit_time among rows with a smaller visit_id minus its
     own visit_time (0 if negative). Copies share a visit_id and visit_time, so ids are
     reduced to one row with a multiplicity first; the running maximum is then computed in
-    id blocks (see :func:`prior_running_max`), never in one task.
+    id blocks (see :func:`prior_running_max`), never in one task. The block width comes
+    from the id range and row count of the raw log unless given.
     """
+    if block_size is None:
+        block_size = block_size_for(visits, "visit_id")
     ids = visits.groupBy("visit_id").agg(F.max("visit_time").alias("t"), F.count(F.lit(1)).alias("mult"))
     prior = prior_running_max(ids.withColumn("us", F.unix_micros("t")), "visit_id", "us", "prior_us",
                               block_size)

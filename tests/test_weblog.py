@@ -112,3 +112,15 @@ def test_results_do_not_depend_on_partitioning(spark, sf_tiny):
     base = sorted(map(tuple, weblog.prefix_share(raw).collect()), key=repr)
     for parts in (1, 7):
         assert sorted(map(tuple, weblog.prefix_share(raw.repartition(parts)).collect()), key=repr) == base
+
+
+def test_block_size_follows_the_id_spread(spark):
+    from quarry.operators.running import block_size_for
+
+    dense = spark.range(0, 10_000).withColumnRenamed("id", "k")
+    sparse = spark.range(0, 10_000).selectExpr("id * 1000 AS k")
+    assert block_size_for(dense, "k", rows_per_block=1000) == 1000
+    assert block_size_for(sparse, "k", rows_per_block=1000) == 999_901
+    got = {r.k: r.prior_max for r in prior_running_max(sparse.selectExpr("k", "-k AS v"), "k", "v", block_size=None)
+           .where("k < 3000").collect()}
+    assert got == {0: None, 1000: 0, 2000: 0}
