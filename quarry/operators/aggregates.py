@@ -37,16 +37,17 @@ def share_of_total(counts: DataFrame, n_col: str = "n", pct_col: str = "pct",
 
 def ratio_of_sums(df: DataFrame, keys: Sequence[str] | str, numerators: Sequence[Column],
                   denominators: Sequence[Column], pct_col: str = "rate_pct",
-                  text_col: str | None = "rate_text") -> DataFrame:
+                  text_col: str | None = "rate_text", extra: Sequence[Column] = ()) -> DataFrame:
     """Per key, ``100 * sum(numerators) / sum(denominators)`` rounded half up to 2 places.
 
     A ratio of sums, not a mean of row ratios. Sums are exact decimals and combine
-    map-side before the shuffle. A zero denominator gives null rate and text.
+    map-side before the shuffle. A zero denominator gives null rate and text. ``extra``
+    aggregates (e.g. a row count) are computed in the same pass.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     num = reduce(operator.add, [F.sum(c) for c in numerators])
     den = reduce(operator.add, [F.sum(c) for c in denominators])
-    sums = df.groupBy(*keys).agg(num.alias("_num"), den.alias("_den"))
+    sums = df.groupBy(*keys).agg(*extra, num.alias("_num"), den.alias("_den"))
     out = sums.withColumn(pct_col, percent_half_up(F.col("_num"), F.col("_den")))
     if text_col:
         out = out.withColumn(text_col, percent_text(F.col("_num"), F.col("_den")))

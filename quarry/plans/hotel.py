@@ -69,10 +69,8 @@ def occupancy_by_star(cleaned: DataFrame) -> DataFrame:
     rows = _numeric(cleaned.withColumn("star_class", star_class("star")),
                     ["stayed_nights", "total_nights"], ["star_class"])
     rates = ratio_of_sums(rows, "star_class", [F.col("stayed_nights")], [F.col("total_nights")],
-                          text_col=None)
-    counts = count_by(rows, "star_class")
-    # Both sides are aggregates keyed by star_class (at most five rows each).
-    return counts.join(rates, "star_class").select("star_class", "n", "rate_pct")
+                          text_col=None, extra=[F.count(F.lit(1)).alias("n")])
+    return rates.select("star_class", "n", "rate_pct")
 
 
 def direct_success_rate(cleaned: DataFrame) -> DataFrame:
@@ -239,21 +237,31 @@ def run_metric_median_approx(spark: SparkSession, folder: str) -> DataFrame:
     return metric_median_approx(clean(read_table(spark, folder, TABLE)))
 
 
-def upsert_latest(spark: SparkSession, incoming: DataFrame, table: str) -> DataFrame:
+def _table_exists(spark: SparkSession, table: str) -> bool:
+    try:
+        spark.read.parquet(table)
+        return True
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return False
+        raise
+
+
+def upsert_latest(spark: SparkSession, incoming: DataFrame, table: str, exists: bool | None = None) -> DataFrame:
     """Merge ``incoming`` listings into the Parquet table at ``table``, keyed by hotel_id.
 
     The current table (if any) and the new rows are merged with :func:`latest_listing`; the
     merged result is checkpointed to cut its lineage from the table it replaces, then
     written over the table. Re-running with the same input leaves the table unchanged.
+    ``exists`` says whether the table is already there; ``None`` looks.
     """
     shared_root(spark)
-    try:
+    if exists is None:
+        exists = _table_exists(spark, table)
+    if exists:
         current = spark.read.parquet(table).select(*HOTEL_FIELDS)
-        merged = latest_listing(current.unionByName(incoming.select(*HOTEL_FIELDS)))
-        merged = merged.checkpoint(eager=True)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
+        merged = latest_listing(current.unionByName(incoming.select(*HOTEL_FIELDS))).checkpoint(eager=True)
+    else:
         merged = latest_listing(incoming)
     merged.write.mode("overwrite").parquet(table)
     return spark.read.parquet(table)
@@ -261,7 +269,7 @@ def upsert_latest(spark: SparkSession, incoming: DataFrame, table: str) -> DataF
 
 def run_latest_listing(spark: SparkSession, folder: str) -> DataFrame:
     table = f"{run_folder(spark, 'hotel_latest_listing')}/table"
-    return upsert_latest(spark, read_table(spark, folder, TABLE), table)
+    return upsert_latest(spark, read_table(spark, folder, TABLE), table, exists=False)
 
 
 STAGED_OUTPUTS = ["clean", "province_counts", "star_classes", "occupancy", "top_metric", "direct_success"]
