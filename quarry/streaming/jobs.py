@@ -71,10 +71,16 @@ def sales_totals_stream(spark: SparkSession, lines_source: str, dates: DataFrame
     amounts, so yearly sums and distinct order counts are exact however lines arrive.
     """
     lines = stream_files(spark, lines_source, SALES_LINE_SCHEMA, "parquet", max_files_per_trigger)
-    joined = sales.parsed_lines(lines).join(sales.dated_orders(orders, dates), "order_number")
+    # The static side is hash-partitioned by order number once and kept, so each micro-batch
+    # shuffles only its own lines to meet it instead of re-reading and re-shuffling all headers.
+    headers = sales.dated_orders(orders, dates).repartition("order_number").persist()
+    joined = sales.parsed_lines(lines).join(headers, "order_number")
     per_order = joined.groupBy("the_year", "order_number").agg(F.sum("qty").alias("qty"),
                                                                 F.sum("amount").alias("amount"))
-    append_changelog(per_order, changelog, checkpoint)
+    try:
+        append_changelog(per_order, changelog, checkpoint)
+    finally:
+        headers.unpersist()
 
 
 def sales_totals_so_far(spark: SparkSession, changelog: str) -> DataFrame:
