@@ -272,6 +272,10 @@ def run_latest_listing(spark: SparkSession, folder: str) -> DataFrame:
     return upsert_latest(spark, read_table(spark, folder, TABLE), table, exists=False)
 
 
+# Fields the five staged reports read.
+REPORT_FIELDS = ["province", "city", "star", "total_nights", "stayed_nights", "direct_base_a", "direct_base_b",
+                 "direct_success_a", "direct_success_b", "metric_21"]
+
 STAGED_OUTPUTS = ["clean", "province_counts", "star_classes", "occupancy", "top_metric", "direct_success"]
 
 
@@ -280,12 +284,14 @@ def staged_reports(spark: SparkSession, source: str, output_root: str) -> DataFr
 
     Writes six folders under ``output_root`` (each replaced on a rerun) and returns one row
     per folder with the number of data rows written. Row counts are observed while writing,
-    so no folder is read twice.
+    so no folder is read twice. The staged text is parsed once: the ten fields the reports
+    use are kept (memory, then local disk) for the five reports and released at the end; a
+    lost block is re-read from the staged files.
     """
     root = output_root.rstrip("/")
     hotels = spark.read.parquet(source)
     counts = {"clean": stage_clean(spark, hotels, f"{root}/clean", source)}
-    staged = read_staged(spark, f"{root}/clean")
+    staged = read_staged(spark, f"{root}/clean").select(*REPORT_FIELDS).persist()
     reports = {
         "province_counts": (count_by_province(staged), None),
         "star_classes": (star_distribution(staged), None),
@@ -301,6 +307,7 @@ def staged_reports(spark: SparkSession, source: str, output_root: str) -> DataFr
         else:
             write_report_csv(observed.select(*(columns or report.columns)), f"{root}/{name}", source)
         counts[name] = obs
+    staged.unpersist()
     rows = [(name, int(counts[name].get["rows"])) for name in STAGED_OUTPUTS]
     return spark.createDataFrame(rows, "output string, rows bigint")
 
