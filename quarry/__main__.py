@@ -21,6 +21,7 @@ JOBS = {
     "hotel-star-by-province": hotel.run_star_by_province,
     "hotel-occupancy": hotel.run_occupancy_rate,
     "hotel-occupancy-by-star": hotel.run_occupancy_by_star,
+    "hotel-city-occupancy": hotel.run_city_occupancy,
     "hotel-direct-success": hotel.run_direct_success_rate,
     "hotel-top-metric": hotel.run_top_metric,
     "hotel-metric-median": hotel.run_metric_median_approx,
@@ -40,6 +41,7 @@ JOBS = {
     "sales-yearly-totals": sales.run_yearly_totals,
     "sales-monthly-totals": sales.run_monthly_totals,
     "sales-location-totals": sales.run_location_yearly_totals,
+    "sales-yearly-growth": sales.run_yearly_growth,
     "sales-max-line": sales.run_yearly_max_line,
     "sales-max-order": sales.run_yearly_max_order,
     "sales-top-line-item": sales.run_top_line_item,
@@ -58,6 +60,7 @@ JOBS = {
     "weblog-top-urls": weblog.run_top_urls,
     "weblog-dedup": weblog.run_dedup,
     "weblog-daily-sections": weblog.run_daily_section_counts,
+    "weblog-daily-section-share": weblog.run_section_daily_share,
     "weblog-lateness": weblog.run_lateness_profile,
     "weblog-stream-query-url-share": streams.run_weblog_stream_query_url_share,
     "weblog-stream-hourly-visits": streams.run_weblog_stream_hourly_visits,

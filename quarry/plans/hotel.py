@@ -64,6 +64,17 @@ def occupancy_rate(cleaned: DataFrame) -> DataFrame:
     return ratio_of_sums(rows, "province", [F.col("stayed_nights")], [F.col("total_nights")])
 
 
+def city_occupancy(cleaned: DataFrame) -> DataFrame:
+    """Per (province, city): remaining rows and 100 x sum(stayed_nights) / sum(total_nights).
+
+    Shows which cities pull a province's occupancy rate up or down.
+    """
+    rows = _numeric(cleaned, ["stayed_nights", "total_nights"], ["province", "city"])
+    rates = ratio_of_sums(rows, ["province", "city"], [F.col("stayed_nights")], [F.col("total_nights")],
+                          text_col=None, extra=[F.count(F.lit(1)).alias("n")])
+    return rates.select("province", "city", "n", "rate_pct")
+
+
 def occupancy_by_star(cleaned: DataFrame) -> DataFrame:
     """Per star class: remaining rows and 100 x sum(stayed_nights) / sum(total_nights)."""
     rows = _numeric(cleaned.withColumn("star_class", star_class("star")),
@@ -233,6 +244,10 @@ def run_occupancy_by_star(spark: SparkSession, folder: str) -> DataFrame:
     return occupancy_by_star(clean(read_table(spark, folder, TABLE)))
 
 
+def run_city_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    return city_occupancy(clean(read_table(spark, folder, TABLE)))
+
+
 def run_metric_median_approx(spark: SparkSession, folder: str) -> DataFrame:
     return metric_median_approx(clean(read_table(spark, folder, TABLE)))
 
@@ -417,3 +432,12 @@ UNION ALL SELECT 'direct_success', CAST(count(*) AS BIGINT) FROM ({DIRECT_SUCCES
 """
 
 RAW_ROWS_SQL = "SELECT * FROM hotel_records"
+
+CITY_OCCUPANCY_SQL = f"""
+WITH r AS (
+  SELECT province, city, {dec('stayed_nights')} AS s, {dec('total_nights')} AS t FROM {_CLEAN} AS c
+  WHERE {_present('province', 'city', 'stayed_nights', 'total_nights')}
+)
+SELECT province, city, CAST(count(*) AS BIGINT) AS n, {pct('sum(s)', 'sum(t)')} AS rate_pct
+FROM r WHERE s IS NOT NULL AND t IS NOT NULL GROUP BY province, city
+"""

@@ -15,13 +15,14 @@ per order instead of one per line. Skewed keys are split by adaptive execution.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.numerals import DECIMAL_NUMERAL, decimal_numeral, exact_double, is_decimal_numeral
+from quarry.functions.rates import percent_half_up
 from quarry.operators.ranking import rows_at_group_top
 from quarry.plans.portable_sql import DECIMAL_NUMERAL as DECIMAL_NUMERAL_PORTABLE
-from quarry.plans.portable_sql import dec, to_double
+from quarry.plans.portable_sql import dec, pct, to_double
 from quarry.session import run_folder
 from quarry.sources.files import read_header_csv, read_table
 from quarry.sources.sinks import write_report_csv
@@ -108,6 +109,23 @@ def yearly_totals_frames(dates: DataFrame, orders: DataFrame, lines: DataFrame)
     return totals_by(dates, orders, lines, ["the_year"]).orderBy("the_year")
 
 
+def yearly_growth(dates: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per year: total amount, the previous year's total and the change in percent.
+
+    The previous year is the preceding year present in the data. The window runs over the
+    yearly totals, one row per calendar year, so it stays small however large the input.
+    """
+    totals = _orders_joined(dates, orders, lines).groupBy("the_year").agg(F.sum("amount").alias("total"))
+    prev = F.lag("total").over(Window.orderBy("the_year"))
+    with_prev = totals.withColumn("prev", prev)
+    return with_prev.select(
+        "the_year",
+        exact_double("total").alias("sum_amount"),
+        exact_double("prev").alias("prev_amount"),
+        percent_half_up(F.col("total") - F.col("prev"), F.col("prev")).alias("growth_pct"),
+    ).orderBy("the_year")
+
+
 def monthly_totals(dates: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
     return totals_by(dates, orders, lines, ["year_month"]).orderBy("year_month")
 
@@ -239,6 +257,10 @@ def run_best_selling_item(spark: SparkSession, folder: str) -> DataFrame:
     return best_selling_item(*load(spark, folder))
 
 
+def run_yearly_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return yearly_growth(*load(spark, folder))
+
+
 def run_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_totals(*load(spark, folder))
 
@@ -343,3 +365,11 @@ reasons AS (SELECT * FROM (VALUES ('ok'), ('no_order'), ('no_date'), ('bad_amoun
 SELECT r.reason, CAST(count(c.reason) AS BIGINT) AS n_lines
 FROM reasons r LEFT JOIN c ON r.reason = c.reason GROUP BY r.reason
 """
+
+YEARLY_GROWTH_SQL = f"""
+WITH t AS (SELECT the_year, sum(amount) AS total FROM {_JOINED} AS j GROUP BY the_year),
+p AS (SELECT the_year, total, lag(total) OVER (ORDER BY the_year) AS prev FROM t)
+SELECT the_year, {to_double('total')} AS sum_amount, {to_double('prev')} AS prev_amount,
+       {pct('total - prev', 'prev')} AS growth_pct
+FROM p ORDER BY the_year
+"""

@@ -9,9 +9,10 @@ so per-visitor work relies on partial aggregation rather than on whole groups.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.rates import percent_half_up
 from quarry.functions.text import prefix
 from quarry.operators.aggregates import count_by, share_of_total
 from quarry.operators.ranking import top_k
@@ -100,6 +101,17 @@ def daily_section_counts(visits: DataFrame) -> DataFrame:
     return count_by(rows, ["visit_date", "prefix"])
 
 
+def section_daily_share(visits: DataFrame) -> DataFrame:
+    """Per (UTC day, section): visits and their share of that day's visits.
+
+    The day totals come from a window partitioned by day over the grouped counts, which
+    hold one row per section and day, so no task sees more than one day's sections.
+    """
+    counts = daily_section_counts(visits)
+    day_total = F.sum("n").over(Window.partitionBy("visit_date"))
+    return counts.withColumn("pct", percent_half_up(F.col("n"), day_total))
+
+
 def lateness_profile(visits: DataFrame, block_size: int | None = None) -> DataFrame:
     """How late rows arrive relative to load order (ascending visit_id).
 
@@ -172,6 +184,10 @@ def run_daily_section_counts(spark: SparkSession, folder: str) -> DataFrame:
     return daily_section_counts(_visits(spark, folder))
 
 
+def run_section_daily_share(spark: SparkSession, folder: str) -> DataFrame:
+    return section_daily_share(_visits(spark, folder))
+
+
 def run_lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
     return lateness_profile(_visits(spark, folder))
 
@@ -257,3 +273,8 @@ SELECT CAST(coalesce(sum(mult), 0) AS BIGINT) AS n_rows,
        CAST(coalesce(max(late) // 1000000, 0) AS BIGINT) AS max_lateness_s
 FROM p
 """
+
+SECTION_DAILY_SHARE_SQL = f"""
+WITH c AS ({DAILY_SECTION_COUNTS_SQL})
+SELECT visit_date, prefix, n, {share('n', 'sum(n) OVER (PARTITION BY visit_date)')} AS pct FROM c
+"""

@@ -26,6 +26,7 @@ CASES = [
     ("hotel_star_by_province", hotel.run_star_by_province, hotel.STAR_BY_PROVINCE_SQL),
     ("hotel_latest_listing", hotel.run_latest_listing, hotel.LATEST_LISTING_SQL),
     ("hotel_occupancy_by_star", hotel.run_occupancy_by_star, hotel.OCCUPANCY_BY_STAR_SQL),
+    ("hotel_city_occupancy", hotel.run_city_occupancy, hotel.CITY_OCCUPANCY_SQL),
     ("music_distinct_users", music.run_distinct_users, music.DISTINCT_USERS_SQL),
     ("music_songs_per_user", music.run_songs_per_user, music.SONGS_PER_USER_SQL),
     ("music_top_songs", music.run_top_songs, music.TOP_SONGS_SQL),
@@ -41,6 +42,7 @@ CASES = [
     ("sales_yearly_top_items", sales.run_yearly_top_items, sales.YEARLY_TOP_ITEMS_SQL),
     ("sales_join_coverage", sales.run_join_coverage, sales.JOIN_COVERAGE_SQL),
     ("sales_location_yearly_totals", sales.run_location_yearly_totals, sales.LOCATION_YEARLY_TOTALS_SQL),
+    ("sales_yearly_growth", sales.run_yearly_growth, sales.YEARLY_GROWTH_SQL),
     ("weblog_query_url_count", weblog.run_query_url_count, weblog.QUERY_URL_COUNT_SQL),
     ("weblog_query_url_share", weblog.run_query_url_share, weblog.QUERY_URL_SHARE_SQL),
     ("weblog_prefix_share", weblog.run_prefix_share, weblog.PREFIX_SHARE_SQL),
@@ -51,6 +53,7 @@ CASES = [
     ("weblog_dedup", weblog.run_dedup, weblog.DEDUP_SQL),
     ("weblog_daily_section_counts", weblog.run_daily_section_counts, weblog.DAILY_SECTION_COUNTS_SQL),
     ("weblog_lateness_profile", weblog.run_lateness_profile, weblog.LATENESS_PROFILE_SQL),
+    ("weblog_section_daily_share", weblog.run_section_daily_share, weblog.SECTION_DAILY_SHARE_SQL),
     ("word_count", text.run_word_count, text.WORD_COUNT_SQL),
     ("word_count_top", text.run_word_count_top, text.WORD_COUNT_TOP_SQL),
     ("student_int_avg", students.run_int_avg, students.INT_AVG_CHECK_SQL),
@@ -58,7 +61,7 @@ CASES = [
 ]
 
 ORDERED = {"music_top_songs", "music_top_songs_numeric", "music_top_songs_global", "weblog_top_urls",
-           "word_count_top", "sales_yearly_totals", "sales_yearly_max_line", "sales_yearly_max_order"}
+           "word_count_top", "sales_yearly_totals", "sales_yearly_growth", "sales_yearly_max_line", "sales_yearly_max_order"}
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
