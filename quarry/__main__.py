@@ -62,6 +62,7 @@ JOBS = {
     "weblog-daily-sections": weblog.run_daily_section_counts,
     "weblog-daily-section-share": weblog.run_section_daily_share,
     "weblog-lateness": weblog.run_lateness_profile,
+    "weblog-visitor-sessions": weblog.run_visitor_sessions,
     "weblog-stream-query-url-share": streams.run_weblog_stream_query_url_share,
     "weblog-stream-hourly-visits": streams.run_weblog_stream_hourly_visits,
     "word-count": text.run_word_count,

@@ -17,6 +17,7 @@ from quarry.functions.text import prefix
 from quarry.operators.aggregates import count_by, share_of_total
 from quarry.operators.ranking import top_k
 from quarry.operators.running import block_size_for, prior_running_max
+from quarry.operators.sessions import sessionize
 from quarry.plans.portable_sql import share
 from quarry.session import run_folder
 from quarry.sources.files import read_table, table_path
@@ -112,6 +113,17 @@ def section_daily_share(visits: DataFrame) -> DataFrame:
     return counts.withColumn("pct", percent_half_up(F.col("n"), day_total))
 
 
+def visitor_sessions(visits: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Per visitor, sessions of visits split at gaps of more than ``gap_minutes``.
+
+    Repeated loads of one visit count once. Skew-safe: the crawler's rows are combined into
+    time buckets map-side before anything is ordered (see :func:`sessionize`).
+    """
+    sessions = sessionize(visits, "visitor_id", "visit_time", gap_minutes * 60, event_id="visit_id")
+    return sessions.select("visitor_id", "session_no", "session_start", "session_end",
+                           F.col("events").alias("visits"))
+
+
 def lateness_profile(visits: DataFrame, block_size: int | None = None) -> DataFrame:
     """How late rows arrive relative to load order (ascending visit_id).
 
@@ -188,6 +200,10 @@ def run_section_daily_share(spark: SparkSession, folder: str) -> DataFrame:
     return section_daily_share(_visits(spark, folder))
 
 
+def run_visitor_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return visitor_sessions(_visits(spark, folder))
+
+
 def run_lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
     return lateness_profile(_visits(spark, folder))
 
@@ -278,3 +294,16 @@ SECTION_DAILY_SHARE_SQL = f"""
 WITH c AS ({DAILY_SECTION_COUNTS_SQL})
 SELECT visit_date, prefix, n, {share('n', 'sum(n) OVER (PARTITION BY visit_date)')} AS pct FROM c
 """
+
+VISITOR_SESSIONS_SQL = """
+WITH v AS (SELECT DISTINCT visit_id, visitor_id, visit_time FROM weblog_visits WHERE visit_time IS NOT NULL),
+g AS (SELECT *, CASE WHEN lag(visit_time) OVER w IS NULL
+                       OR epoch_us(visit_time) - epoch_us(lag(visit_time) OVER w) > 1800000000
+                     THEN 1 ELSE 0 END AS brk
+      FROM v WINDOW w AS (PARTITION BY visitor_id ORDER BY visit_time, visit_id)),
+s AS (SELECT *, sum(brk) OVER (PARTITION BY visitor_id ORDER BY visit_time, visit_id
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no FROM g)
+SELECT visitor_id, CAST(session_no AS INTEGER) AS session_no, min(visit_time) AS session_start,
+       max(visit_time) AS session_end, CAST(count(*) AS BIGINT) AS visits
+FROM s GROUP BY visitor_id, session_no
+"""

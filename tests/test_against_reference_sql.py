@@ -54,6 +54,7 @@ CASES = [
     ("weblog_daily_section_counts", weblog.run_daily_section_counts, weblog.DAILY_SECTION_COUNTS_SQL),
     ("weblog_lateness_profile", weblog.run_lateness_profile, weblog.LATENESS_PROFILE_SQL),
     ("weblog_section_daily_share", weblog.run_section_daily_share, weblog.SECTION_DAILY_SHARE_SQL),
+    ("weblog_visitor_sessions", weblog.run_visitor_sessions, weblog.VISITOR_SESSIONS_SQL),
     ("word_count", text.run_word_count, text.WORD_COUNT_SQL),
     ("word_count_top", text.run_word_count_top, text.WORD_COUNT_TOP_SQL),
     ("student_int_avg", students.run_int_avg, students.INT_AVG_CHECK_SQL),

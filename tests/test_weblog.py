@@ -124,3 +124,27 @@ def test_block_size_follows_the_id_spread(spark):
     got = {r.k: r.prior_max for r in prior_running_max(sparse.selectExpr("k", "-k AS v"), "k", "v", block_size=None)
            .where("k < 3000").collect()}
     assert got == {0: None, 1000: 0, 2000: 0}
+
+
+def test_sessions_split_only_on_gaps_over_the_threshold(spark):
+    from quarry.operators.sessions import sessionize
+
+    base = dt.datetime(2016, 1, 1, 0, 20, tzinfo=dt.timezone.utc)
+    offsets = [0, 30 * 60, 60 * 60 + 1, 60 * 60 + 1, 200 * 60]   # seconds; the fourth repeats the third
+    rows = [(1, base + dt.timedelta(seconds=s), i if i != 3 else 2) for i, s in enumerate(offsets)]
+    rows.append((2, base, 99))
+    df = spark.createDataFrame(rows, "k long, ts timestamp, eid long")
+    got = sorted((r.k, r.session_no, r.events) for r in sessionize(df, "k", "ts", 30 * 60, "eid").collect())
+    assert got == [(1, 1, 2), (1, 2, 1), (1, 3, 1), (2, 1, 1)]
+
+
+def test_hot_visitor_is_aggregated_before_ordering(spark, sf_tiny):
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        weblog.visitor_sessions(spark.read.parquet(table_path(sf_tiny, "weblog_visits"))).explain()
+    plan = buf.getvalue()
+    window_at = plan.index("Window [")
+    assert "HashAggregate" in plan[window_at:]
