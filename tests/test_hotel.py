@@ -155,3 +155,25 @@ def test_positional_text_parse(spark, tmp_path):
     assert rows["h1"].hotel_name == 'Inn, "Old"' and rows["h1"].province == "P"
     assert rows["h1"].city == "" and rows["h1"].district == "NULL" and rows["h1"].remark == "v"
     assert rows["h2"].province == "Q" and rows["h2"].city is None and rows["h2"].remark is None
+
+
+def test_metric_median_within_rank_bound(spark, sf_small):
+    import math
+
+    cleaned = hotel.clean(spark.read.parquet(table_path(sf_small, "hotel_records")))
+    approx = {r.province: r for r in hotel.metric_median_approx(cleaned).collect()}
+    from quarry.functions.numerals import integer_numeral
+
+    values = {}
+    for r in cleaned.select("province", integer_numeral("metric_21").alias("m"))\
+            .where("province <> 'NULL' AND metric_21 <> 'NULL' AND m IS NOT NULL").collect():
+        values.setdefault(r.province, []).append(r.m)
+    assert set(values) == set(approx)
+    for province, vals in values.items():
+        vals.sort()
+        n = len(vals)
+        got = approx[province]
+        assert got.n == n
+        slack = max(1, int(0.01 * n))
+        target = math.ceil(n / 2)
+        assert got.median_metric in vals[max(0, target - 1 - slack): target + slack]

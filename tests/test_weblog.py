@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from quarry.operators.aggregates import share_of_total
 from quarry.operators.running import prior_running_max
 from quarry.plans import weblog
@@ -148,3 +150,13 @@ def test_hot_visitor_is_aggregated_before_ordering(spark, sf_tiny):
     plan = buf.getvalue()
     window_at = plan.index("Window [")
     assert "HashAggregate" in plan[window_at:]
+
+
+def test_distinct_visitors_estimate_within_five_percent(spark, sf_small):
+    raw = spark.read.parquet(table_path(sf_small, "weblog_visits"))
+    exact = {r.page_type: (r.v, r.n) for r in raw.groupBy("page_type")
+             .agg(F.count_distinct("visitor_id").alias("v"), F.count(F.lit(1)).alias("n")).collect()}
+    for r in weblog.distinct_visitors_approx(raw).collect():
+        v, n = exact[r.page_type]
+        assert r.visits == n
+        assert abs(r.visitors - v) <= 0.05 * v
