@@ -8,7 +8,15 @@ from quarry.functions.numerals import (
     is_integer_numeral,
 )
 from quarry.functions.rates import hundredths_half_up, percent_half_up, percent_text, share_pct
-from quarry.functions.text import OTHER_STAR_CLASS, STAR_CLASSES, is_marker, marker_count, prefix, split_words, star_class
+from quarry.functions.text import (
+    OTHER_STAR_CLASS,
+    STAR_CLASSES,
+    is_marker,
+    marker_count,
+    prefix,
+    split_words,
+    star_class,
+)
 
 __all__ = [
     "EXACT_DECIMAL", "decimal_numeral", "integer_numeral", "is_decimal_numeral", "is_integer_numeral",

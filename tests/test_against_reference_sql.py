@@ -62,7 +62,8 @@ CASES = [
 ]
 
 ORDERED = {"music_top_songs", "music_top_songs_numeric", "music_top_songs_global", "weblog_top_urls",
-           "word_count_top", "sales_yearly_totals", "sales_yearly_growth", "sales_yearly_max_line", "sales_yearly_max_order"}
+           "word_count_top", "sales_yearly_totals", "sales_yearly_growth", "sales_yearly_max_line",
+           "sales_yearly_max_order"}
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])

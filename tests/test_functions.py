@@ -63,5 +63,6 @@ def test_split_words_only_on_ascii_space(spark):
 
 
 def test_marker_count_is_exact_text(spark):
-    df = spark.createDataFrame([("NULL", " NULL", "null", "", None)], "a string, b string, c string, d string, e string")
+    df = spark.createDataFrame([("NULL", " NULL", "null", "", None)],
+                               "a string, b string, c string, d string, e string")
     assert df.select(marker_count(df.columns)).first()[0] == 1

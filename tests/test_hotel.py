@@ -102,7 +102,8 @@ def test_extremes_of_empty_input(spark):
 
 def test_null_marker_profile_has_every_field(spark):
     rows = [{"city": "NULL", "star": ""}, {"city": "NULL"}]
-    got = {r.field: (r.position, r.n_marker, r.n_empty) for r in hotel.null_marker_profile(make_hotels(spark, rows)).collect()}
+    profile = hotel.null_marker_profile(make_hotels(spark, rows)).collect()
+    got = {r.field: (r.position, r.n_marker, r.n_empty) for r in profile}
     assert len(got) == 24
     assert got["city"] == (4, 2, 0) and got["star"] == (6, 0, 1) and got["hotel_id"] == (0, 0, 0)
 
