@@ -154,6 +154,21 @@ def lateness_profile(visits: DataFrame, block_size: int | None = None) -> DataFr
     )
 
 
+def ingest_from_database(spark: SparkSession, url: str, table: str, user: str, password: str,
+                         num_partitions: int, driver: str | None = None) -> DataFrame:
+    """Load the visit log from a relational table in parallel ranges of visit_id.
+
+    Every row is read, repeats included; ``page_type`` comes back as text whatever its stored
+    type. Credentials are the caller's.
+    """
+    from quarry.schemas import VISIT_FIELDS
+    from quarry.sources.jdbc import read_jdbc_ranges
+
+    rows = read_jdbc_ranges(spark, url, table, user, password, "visit_id", num_partitions,
+                            as_text=("page_type",), driver=driver)
+    return rows.select(*VISIT_FIELDS)
+
+
 # ---------------------------------------------------------------- runners
 
 def _visits(spark: SparkSession, folder: str) -> DataFrame:

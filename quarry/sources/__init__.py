@@ -9,7 +9,7 @@ from quarry.sources.files import (
     read_text_lines,
     table_path,
 )
-from quarry.sources.jdbc import read_jdbc_ranges
+from quarry.sources.jdbc import jdbc_bounds, read_jdbc_ranges
 from quarry.sources.sinks import (
     ensure_not_input,
     write_report_csv,
@@ -19,6 +19,6 @@ from quarry.sources.sinks import (
 
 __all__ = [
     "list_tables", "read_delimited", "read_header_csv", "read_positional_csv", "read_table",
-    "read_text_lines", "table_path", "read_jdbc_ranges", "ensure_not_input", "write_report_csv",
+    "read_text_lines", "table_path", "jdbc_bounds", "read_jdbc_ranges", "ensure_not_input", "write_report_csv",
     "write_staged_csv", "write_text_lines",
 ]

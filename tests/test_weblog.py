@@ -160,3 +160,10 @@ def test_distinct_visitors_estimate_within_five_percent(spark, sf_small):
         v, n = exact[r.page_type]
         assert r.visits == n
         assert abs(r.visitors - v) <= 0.05 * v
+
+
+def test_query_share_counts_add_up_to_the_query_count(spark, sf_small):
+    raw = spark.read.parquet(table_path(sf_small, "weblog_visits"))
+    shares = weblog.query_url_share(raw).collect()
+    assert sum(r.n for r in shares) == weblog.query_url_count(raw).first().num
+    assert abs(sum(r.pct for r in shares) - 100) < 0.01 * len(shares)
