@@ -281,8 +281,10 @@ FROM (SELECT visiturl, CAST(count(*) AS BIGINT) AS visits FROM weblog_visits
 ORDER BY visits DESC, visiturl ASC LIMIT 20
 """
 
+# Timestamps come back as UTC wall-clock values without a zone, as Spark returns them.
 DEDUP_SQL = """
-SELECT visit_id, visitor_id, client_ip, visit_time, page_type, visiturl, page_title, referrer, user_agent
+SELECT visit_id, visitor_id, client_ip, timezone('UTC', visit_time) AS visit_time, page_type, visiturl,
+       page_title, referrer, user_agent
 FROM (SELECT *, row_number() OVER (PARTITION BY visit_id) AS rn FROM weblog_visits) AS x WHERE rn = 1
 """
 
@@ -318,7 +320,7 @@ g AS (SELECT *, CASE WHEN lag(visit_time) OVER w IS NULL
       FROM v WINDOW w AS (PARTITION BY visitor_id ORDER BY visit_time, visit_id)),
 s AS (SELECT *, sum(brk) OVER (PARTITION BY visitor_id ORDER BY visit_time, visit_id
                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no FROM g)
-SELECT visitor_id, CAST(session_no AS INTEGER) AS session_no, min(visit_time) AS session_start,
-       max(visit_time) AS session_end, CAST(count(*) AS BIGINT) AS visits
+SELECT visitor_id, CAST(session_no AS INTEGER) AS session_no, timezone('UTC', min(visit_time)) AS session_start,
+       timezone('UTC', max(visit_time)) AS session_end, CAST(count(*) AS BIGINT) AS visits
 FROM s GROUP BY visitor_id, session_no
 """
