@@ -52,3 +52,11 @@ def test_share_of_total_scans_once(spark, sf_tiny):
     df.collect()
     text = plan(df)
     assert "ReusedExchange" in text
+
+
+def test_line_level_top_item_scans_each_input_once(spark, sf_tiny):
+    import re
+
+    text = plan(sales.top_line_item(*sales.load(spark, sf_tiny)))
+    scans = re.findall(r"^\(\d+\) Scan parquet", text, flags=re.MULTILINE)
+    assert len(scans) == 3

@@ -69,3 +69,15 @@ def test_catalog_lists_tables_not_views(spark):
     rows = [tuple(r) for r in list_tables(spark, "catalog_test").collect()]
     assert rows == [("catalog_test", "orders_2016", False)]
     assert spark.catalog.currentDatabase() == before
+
+
+def test_fields_by_position(spark):
+    from quarry.operators.projection import select_by_position, split_fields
+
+    lines = spark.createDataFrame([("a,b,,",), ("x",), ("p.q,r",)], "value string")
+    got = [tuple(r) for r in split_fields(lines, ["f0", "f1", "f2"]).collect()]
+    assert got == [("a", "b", ""), ("x", None, None), ("p.q", "r", None)]
+    dotted = [tuple(r) for r in split_fields(lines, ["f0", "f1"], sep=".").collect()]
+    assert dotted[2] == ("p", "q,r")
+    df = spark.createDataFrame([(1, 2, 3)], "a int, b int, c int")
+    assert [tuple(r) for r in select_by_position(df, [2, 0], ["third", "first"]).collect()] == [(3, 1)]
