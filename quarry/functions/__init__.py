@@ -3,6 +3,7 @@
 from quarry.functions.numerals import (
     EXACT_DECIMAL,
     decimal_numeral,
+    exact_double,
     integer_numeral,
     is_decimal_numeral,
     is_integer_numeral,
@@ -19,7 +20,7 @@ from quarry.functions.text import (
 )
 
 __all__ = [
-    "EXACT_DECIMAL", "decimal_numeral", "integer_numeral", "is_decimal_numeral", "is_integer_numeral",
+    "EXACT_DECIMAL", "decimal_numeral", "exact_double", "integer_numeral", "is_decimal_numeral", "is_integer_numeral",
     "hundredths_half_up", "percent_half_up", "percent_text", "share_pct",
     "OTHER_STAR_CLASS", "STAR_CLASSES", "is_marker", "marker_count", "prefix", "split_words", "star_class",
 ]
