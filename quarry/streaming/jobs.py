@@ -160,7 +160,19 @@ def hourly_visits_stream(spark: SparkSession, source: str, sink: str, checkpoint
     append_files(rows, sink, checkpoint)
 
 
+def late_allowance_from_history(spark: SparkSession, history: DataFrame, minimum_hours: int = 1) -> str:
+    """How long to wait for late rows: the largest lateness seen in ``history`` (see
+    :func:`quarry.plans.weblog.lateness_profile`), rounded up to whole hours."""
+    worst = weblog.lateness_profile(history).first().max_lateness_s or 0
+    hours = max(minimum_hours, -(-worst // 3600))
+    return f"{hours} hours"
+
+
 def run_weblog_stream_hourly_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the visit log into hourly counts, waiting as long as the log's own history says
+    rows can be late."""
     work = run_folder(spark, "weblog_stream_hourly_visits")
-    hourly_visits_stream(spark, table_path(folder, weblog.TABLE), f"{work}/sink", f"{work}/checkpoint")
+    source = table_path(folder, weblog.TABLE)
+    allowance = late_allowance_from_history(spark, spark.read.parquet(source))
+    hourly_visits_stream(spark, source, f"{work}/sink", f"{work}/checkpoint", late_allowance=allowance)
     return spark.read.parquet(f"{work}/sink")

@@ -98,3 +98,11 @@ def test_changelog_of_empty_stream_is_empty(spark):
     from quarry.streaming.common import read_changelog
 
     assert read_changelog(spark, f"{run_folder(spark, 'test_empty_log')}/log", ["word"], jobs.WORD_STATE).count() == 0
+
+
+def test_late_allowance_comes_from_the_measured_lateness(spark, sf_tiny):
+    raw = spark.read.parquet(table_path(sf_tiny, "weblog_visits"))
+    worst = weblog.lateness_profile(raw).first().max_lateness_s
+    allowance = jobs.late_allowance_from_history(spark, raw)
+    hours = int(allowance.split()[0])
+    assert hours * 3600 >= worst and (hours - 1) * 3600 < max(worst, 3600)
