@@ -25,7 +25,7 @@ from quarry.plans.portable_sql import DECIMAL_NUMERAL as DECIMAL_NUMERAL_PORTABL
 from quarry.plans.portable_sql import dec, pct, to_double
 from quarry.session import run_folder
 from quarry.sources.files import read_header_csv, read_table
-from quarry.sources.sinks import write_report_csv
+from quarry.sources.sinks import write_staged_csv
 
 DATES, ORDERS, LINES = "sales_dates", "sales_orders", "sales_order_lines"
 
@@ -208,14 +208,15 @@ def classify_lines(dates: DataFrame, orders: DataFrame, lines: DataFrame) -> Dat
 
 def join_coverage(spark: SparkSession, dates: DataFrame, orders: DataFrame, lines: DataFrame,
                   quarantine: str, *inputs: str) -> DataFrame:
-    """Count lines per reason (always four rows) and write the lost ones to ``quarantine``.
+    """Count lines per reason (always four rows) and write the lost ones to ``quarantine``
+    as delimited text with a header, each with its reason.
 
     One pass: the reason counts are observed while the quarantined lines are written.
     """
     obs = Observation("join_coverage")
     classified = classify_lines(dates, orders, lines)
     observed = classified.observe(obs, *[F.count_if(F.col("reason") == r).alias(r) for r in REASONS])
-    write_report_csv(observed.where(F.col("reason") != "ok"), quarantine, *inputs)
+    write_staged_csv(observed.where(F.col("reason") != "ok"), quarantine, *inputs)
     counts = obs.get
     return spark.createDataFrame([(r, int(counts[r])) for r in REASONS], "reason string, n_lines bigint")
 

@@ -77,7 +77,8 @@ def test_join_coverage_reasons_add_up(spark):
     folder = f"{run_folder(spark, 'test_coverage')}/quarantine"
     got = dict(tuple(r) for r in sales.join_coverage(spark, d, o, ln, folder).collect())
     assert got == {"ok": 1, "bad_amount": 2, "no_date": 1, "no_order": 1}
-    assert spark.read.csv(folder).count() == 4
+    lost = spark.read.csv(folder, header=True)
+    assert lost.count() == 4 and "reason" in lost.columns
 
 
 def test_csv_inputs_give_the_same_totals(spark, sf_tiny):
