@@ -86,9 +86,14 @@ def top_urls(visits: DataFrame, k: int = 20) -> DataFrame:
 
 
 def dedup(visits: DataFrame) -> DataFrame:
-    """One row per visit id. Copies are identical, so any one is the visit; duplicates are
-    dropped partially in each partition before the shuffle by visit id."""
-    return visits.dropDuplicates(["visit_id"])
+    """One row per visit id.
+
+    Rows that share a visit id are repeated loads of one visit and identical in every
+    column, so removing identical rows leaves one row per visit id. As a grouping on all
+    columns this runs as a hash aggregate that drops copies in each partition before the
+    shuffle; keeping the first row per visit id would need a sort-based aggregate instead.
+    """
+    return visits.distinct()
 
 
 def utc_date(ts: str):
