@@ -106,3 +106,23 @@ def test_late_allowance_comes_from_the_measured_lateness(spark, sf_tiny):
     allowance = jobs.late_allowance_from_history(spark, raw)
     hours = int(allowance.split()[0])
     assert hours * 3600 >= worst and (hours - 1) * 3600 < max(worst, 3600)
+
+
+def test_stream_stopped_mid_way_resumes_without_loss(spark, sf_tiny):
+    import time
+
+    from quarry.streaming.common import stream_files
+
+    raw = spark.read.parquet(table_path(sf_tiny, "hotel_records"))
+    work = run_folder(spark, "test_stream_stop")
+    src, sink, ck = f"{work}/in", f"{work}/sink", f"{work}/ck"
+    raw.repartition(6).write.parquet(src)
+    rows = stream_files(spark, src, raw.schema, "parquet", max_files_per_trigger=1)
+    query = (hotel.clean(rows).writeStream.outputMode("append").format("parquet").option("path", sink)
+             .option("checkpointLocation", ck).trigger(processingTime="1 second").start())
+    deadline = time.time() + 60
+    while time.time() < deadline and (query.lastProgress is None or query.lastProgress["batchId"] < 1):
+        time.sleep(0.2)
+    query.stop()
+    jobs.clean_hotels_stream(spark, src, sink, ck, max_files_per_trigger=2)
+    assert _rows(spark.read.parquet(sink)) == _rows(hotel.clean(raw))
