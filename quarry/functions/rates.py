@@ -12,19 +12,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_WIDE = T.DecimalType(38, 10)
+# Operand type: 20 integer digits and 10 decimals. Together with the small literal types
+# below, every intermediate result stays within 38 digits, so Spark never rounds one.
+_OPERAND = T.DecimalType(30, 10)
 
 
 def hundredths_half_up(num: Column, den: Column, places: int = 2) -> Column:
     """``round(100 * num / den, places)`` as an exact long count of ``10**-places`` percent."""
-    n = num.cast(_WIDE) * F.lit(10 ** (places + 2))
-    d = den.cast(_WIDE)
+    scale = F.lit(10 ** (places + 2)).cast(T.DecimalType(places + 3, 0))
+    n = num.cast(_OPERAND) * scale
+    d = den.cast(_OPERAND)
     safe_d = F.when(d != 0, d)
     # ``div`` truncates toward zero and is exact on decimals; ``%`` keeps the dividend's sign.
     quotient = F.call_function("div", n, safe_d)
     remainder = n % safe_d
     away = F.when((n < 0) != (d < 0), F.lit(-1)).otherwise(F.lit(1))
-    return F.when(F.abs(remainder) * 2 >= F.abs(d), quotient + away).otherwise(quotient)
+    twice = F.abs(remainder) * F.lit(2).cast(T.DecimalType(1, 0))
+    return F.when(twice >= F.abs(d), quotient + away).otherwise(quotient)
 
 
 def percent_half_up(num: Column, den: Column, places: int = 2) -> Column:

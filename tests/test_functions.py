@@ -66,3 +66,13 @@ def test_marker_count_is_exact_text(spark):
     df = spark.createDataFrame([("NULL", " NULL", "null", "", None)],
                                "a string, b string, c string, d string, e string")
     assert df.select(marker_count(df.columns)).first()[0] == 1
+
+
+def test_percent_is_exact_with_many_decimals(spark):
+    # 100 * 0.0000000001 / 0.0000000008 = 12.5 exactly, a tie that rounds up.
+    pairs = [(Decimal("0.0000000001"), Decimal("0.0000000008")),
+             (Decimal("-0.0000000001"), Decimal("0.0000000008")),
+             (Decimal("12345678901234567.5"), Decimal("98765432109876543.21"))]
+    got = _rate(spark, pairs)
+    assert got[0] == (12.5, "12.50%") and got[1] == (-12.5, "-12.50%")
+    assert got[2] == (12.5, "12.50%")
