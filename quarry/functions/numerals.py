@@ -18,7 +18,9 @@ DECIMAL_NUMERAL = r"^\s*(-?[0-9]+(?:\.[0-9]+)?)\s*$"
 INTEGER_NUMERAL = r"^\s*(-?[0-9]+)\s*$"
 
 # Exact type for money and measures: 28 integer digits and 10 decimals, so sums of
-# decimal numerals are exact instead of accumulating floating-point error.
+# decimal numerals are exact instead of accumulating floating-point error. A numeral with
+# more than 10 decimals is rounded half up to 10; one with more than 28 integer digits
+# counts as not a number.
 EXACT_DECIMAL = T.DecimalType(38, 10)
 
 
