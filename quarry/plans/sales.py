@@ -150,8 +150,16 @@ def yearly_max_order(dates: DataFrame, orders: DataFrame, lines: DataFrame) -> D
 
 
 def top_line_item(dates: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Item of every joined line at its year's largest amount; ties and repeats kept."""
-    rows = joined_lines(dates, orders, lines).where(F.col("amount").isNotNull())
+    """Item of every joined line at its year's largest amount; ties and repeats kept.
+
+    A line at its year's maximum is also at its order's maximum, so lines are first cut to
+    each order's top amount (ties kept). That window needs the lines partitioned and sorted
+    by order number, which is what the join with the headers needs too, so it costs no extra
+    shuffle and the join sees about one line per order.
+    """
+    usable = parsed_lines(lines).where(F.col("amount").isNotNull())
+    order_tops = rows_at_group_top(usable, "order_number", [F.col("amount").desc()], 1)
+    rows = order_tops.join(dated_orders(orders, dates), "order_number")
     top = rows_at_group_top(rows, "the_year", [F.col("amount").desc()], 1)
     return top.select("the_year", "item_id").orderBy("the_year")
 
