@@ -1,5 +1,6 @@
 """The streaming jobs: cleaning, distinct listeners, sales totals, word counts and web-log
-shares and hourly visits. Each ``*_stream`` function runs the query into its sinks; each
+shares and hourly visits. Each ``*_stream`` function runs the query into its sinks (until
+the arrived files are done, or on and on with ``continuous=True``) and returns it; each
 ``run_*`` function takes a session and a data folder, runs the stream over that folder's
 table with fresh sink and checkpoint folders, and returns the final result."""
 
@@ -8,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions.numerals import exact_double
 from quarry.functions.text import split_words
@@ -22,10 +24,11 @@ from quarry.streaming.common import append_changelog, append_files, read_changel
 
 
 def clean_hotels_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                        max_files_per_trigger: int | None = None, fmt: str = "parquet") -> None:
+                        max_files_per_trigger: int | None = None, fmt: str = "parquet",
+                        continuous: bool = False) -> StreamingQuery:
     """Clean arriving hotel files (at most two ``NULL`` markers per row) into a file sink."""
     rows = stream_files(spark, source, HOTEL_SCHEMA, fmt, max_files_per_trigger)
-    append_files(hotel.clean(rows), sink, checkpoint)
+    return append_files(hotel.clean(rows), sink, checkpoint, continuous=continuous)
 
 
 def run_hotel_stream_clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,10 +41,11 @@ def run_hotel_stream_clean(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_users_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                          max_files_per_trigger: int | None = None) -> None:
+                          max_files_per_trigger: int | None = None, continuous: bool = False) -> StreamingQuery:
     """Append each user id the first time it is seen; seen ids live in the state store."""
     plays = stream_files(spark, source, PLAY_SCHEMA, "parquet", max_files_per_trigger)
-    append_files(plays.select("user_id").dropDuplicates(["user_id"]), sink, checkpoint)
+    return append_files(plays.select("user_id").dropDuplicates(["user_id"]), sink, checkpoint,
+                        continuous=continuous)
 
 
 def distinct_users_so_far(spark: SparkSession, sink: str) -> DataFrame:
@@ -64,7 +68,8 @@ ORDER_STATE = T.StructType([
 
 
 def sales_totals_stream(spark: SparkSession, lines_source: str, dates: DataFrame, orders: DataFrame,
-                        changelog: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+                        changelog: str, checkpoint: str, max_files_per_trigger: int | None = None,
+                        continuous: bool = False) -> StreamingQuery:
     """Join arriving order lines to the static headers and calendar; keep per-order sums.
 
     The state is one row per (year, order): exact sums of its usable quantities and
@@ -77,8 +82,10 @@ def sales_totals_stream(spark: SparkSession, lines_source: str, dates: DataFrame
     joined = sales.parsed_lines(lines).join(headers, "order_number")
     per_order = joined.groupBy("the_year", "order_number").agg(F.sum("qty").alias("qty"),
                                                                 F.sum("amount").alias("amount"))
+    if continuous:
+        return append_changelog(per_order, changelog, checkpoint, continuous=True)
     try:
-        append_changelog(per_order, changelog, checkpoint)
+        return append_changelog(per_order, changelog, checkpoint)
     finally:
         headers.unpersist()
 
@@ -106,11 +113,11 @@ WORD_STATE = T.StructType([T.StructField("word", T.StringType()), T.StructField(
 
 
 def word_count_stream(spark: SparkSession, source: str, changelog: str, checkpoint: str,
-                      max_files_per_trigger: int | None = None) -> None:
+                      max_files_per_trigger: int | None = None, continuous: bool = False) -> StreamingQuery:
     lines = stream_files(spark, source, TEXT_LINE_SCHEMA, "parquet", max_files_per_trigger)
     counts = lines.select(F.explode(split_words("line")).alias("word")).groupBy("word") \
         .agg(F.count(F.lit(1)).alias("n"))
-    append_changelog(counts, changelog, checkpoint)
+    return append_changelog(counts, changelog, checkpoint, continuous=continuous)
 
 
 def word_counts_so_far(spark: SparkSession, changelog: str) -> DataFrame:
@@ -129,10 +136,10 @@ TYPE_STATE = T.StructType([T.StructField("page_type", T.StringType()), T.StructF
 
 
 def query_url_share_stream(spark: SparkSession, source: str, changelog: str, checkpoint: str,
-                           max_files_per_trigger: int | None = None) -> None:
+                           max_files_per_trigger: int | None = None, continuous: bool = False) -> StreamingQuery:
     visits = stream_files(spark, source, VISIT_SCHEMA, "parquet", max_files_per_trigger)
     counts = visits.where(weblog.has_query()).groupBy("page_type").agg(F.count(F.lit(1)).alias("n"))
-    append_changelog(counts, changelog, checkpoint)
+    return append_changelog(counts, changelog, checkpoint, continuous=continuous)
 
 
 def query_url_share_so_far(spark: SparkSession, changelog: str) -> DataFrame:
@@ -146,7 +153,8 @@ def run_weblog_stream_query_url_share(spark: SparkSession, folder: str) -> DataF
 
 
 def hourly_visits_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                         late_allowance: str = "72 hours", max_files_per_trigger: int | None = None) -> None:
+                         late_allowance: str = "72 hours", max_files_per_trigger: int | None = None,
+                         continuous: bool = False) -> StreamingQuery:
     """Visits per hour of visit time, each hour written once no more late rows are expected.
 
     The watermark trails the latest visit time seen by ``late_allowance`` (measured with the
@@ -157,7 +165,7 @@ def hourly_visits_stream(spark: SparkSession, source: str, sink: str, checkpoint
     hourly = visits.withWatermark("visit_time", late_allowance) \
         .groupBy(F.window("visit_time", "1 hour").alias("hour")).agg(F.count(F.lit(1)).alias("visits"))
     rows = hourly.select(F.col("hour.start").alias("hour_start"), F.col("hour.end").alias("hour_end"), "visits")
-    append_files(rows, sink, checkpoint)
+    return append_files(rows, sink, checkpoint, continuous=continuous)
 
 
 def late_allowance_from_history(spark: SparkSession, history: DataFrame, minimum_hours: int = 1) -> str:

@@ -126,3 +126,19 @@ def test_stream_stopped_mid_way_resumes_without_loss(spark, sf_tiny):
     query.stop()
     jobs.clean_hotels_stream(spark, src, sink, ck, max_files_per_trigger=2)
     assert _rows(spark.read.parquet(sink)) == _rows(hotel.clean(raw))
+
+
+def test_continuous_stream_keeps_running_until_stopped(spark, sf_tiny):
+    raw = spark.read.parquet(table_path(sf_tiny, "text_lines"))
+    work = run_folder(spark, "test_stream_continuous")
+    src, log, ck = f"{work}/in", f"{work}/log", f"{work}/ck"
+    _arrive(raw, src, 0)
+    query = jobs.word_count_stream(spark, src, log, ck, continuous=True)
+    try:
+        query.processAllAvailable()
+        _arrive(raw, src, 1)
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert _rows(jobs.word_counts_so_far(spark, log)) == _rows(text.word_count(raw).select("word", "n"))
