@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+from quarry.session import shared_root
+
 
 def reuse(df: DataFrame, mode: str | None, folder: str | None = None) -> DataFrame:
     """Make ``df`` cheap to read twice.
@@ -13,7 +15,8 @@ def reuse(df: DataFrame, mode: str | None, folder: str | None = None) -> DataFra
     ``"persist"`` keeps it in memory only; evicted blocks are recomputed from lineage.
     ``"checkpoint"`` writes it once as Parquet to ``folder`` (a shared, reliable location)
     and returns a frame read back from there, which also cuts the lineage so a lost
-    executor never triggers recomputation of the upstream plan.
+    executor never triggers recomputation of the upstream plan. Without a ``folder`` it uses
+    Spark's own reliable checkpoint under the session's checkpoint directory.
     """
     if mode is None:
         return df
@@ -23,7 +26,8 @@ def reuse(df: DataFrame, mode: str | None, folder: str | None = None) -> DataFra
         return df.persist(StorageLevel.MEMORY_ONLY)
     if mode == "checkpoint":
         if not folder:
-            raise ValueError("checkpoint reuse needs a folder")
+            shared_root(df.sparkSession)
+            return df.checkpoint(eager=True)
         df.write.mode("overwrite").parquet(folder)
         return df.sparkSession.read.parquet(folder)
     raise ValueError(f"unknown reuse mode: {mode}")

@@ -96,6 +96,12 @@ def test_extremes_ties_and_reuse_modes(spark, mode):
     assert got == [("least", "A", 1), ("most", "A", 1)]
 
 
+def test_extremes_with_spark_checkpoint(spark):
+    rows = [{"province": p} for p in ["B", "A", "B"]]
+    got = sorted(tuple(r) for r in hotel.province_extremes(make_hotels(spark, rows), "checkpoint").collect())
+    assert got == [("least", "A", 1), ("most", "B", 2)]
+
+
 def test_extremes_of_empty_input(spark):
     assert hotel.province_extremes(make_hotels(spark, [{"province": ""}])).count() == 0
 
