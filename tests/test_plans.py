@@ -60,3 +60,16 @@ def test_line_level_top_item_scans_each_input_once(spark, sf_tiny):
     text = plan(sales.top_line_item(*sales.load(spark, sf_tiny)))
     scans = re.findall(r"^\(\d+\) Scan parquet", text, flags=re.MULTILINE)
     assert len(scans) == 3
+
+
+def test_sales_lines_are_combined_per_order_before_the_join(spark, sf_tiny):
+    import re
+
+    text = plan(sales.monthly_totals(*sales.load(spark, sf_tiny)))
+    assert re.search(r"Keys \[1\]: \[order_number#\d+\]\nFunctions \[\d\]: \[partial_sum", text)
+
+
+def test_visitor_sessions_run_without_python_and_without_global_windows(spark, sf_tiny):
+    text = plan(weblog.visitor_sessions(spark.read.parquet(table_path(sf_tiny, "weblog_visits"))))
+    assert "EvalPython" not in text
+    assert "SinglePartition" not in text
