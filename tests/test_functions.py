@@ -76,3 +76,26 @@ def test_percent_is_exact_with_many_decimals(spark):
     got = _rate(spark, pairs)
     assert got[0] == (12.5, "12.50%") and got[1] == (-12.5, "-12.50%")
     assert got[2] == (12.5, "12.50%")
+
+
+def test_percent_matches_exact_fractions_on_random_pairs(spark):
+    import random
+    from fractions import Fraction
+
+    rnd = random.Random(11)
+    pairs = []
+    for _ in range(400):
+        n = Decimal(rnd.randint(-10**7, 10**7)) / Decimal(10 ** rnd.randint(0, 4))
+        d = Decimal(rnd.choice([-1, 1]) * rnd.randint(1, 10**6)) / Decimal(10 ** rnd.randint(0, 3))
+        pairs.append((n, d))
+    got = _rate(spark, pairs)
+
+    def expected(n, d):
+        x = Fraction(n) * 10000 / Fraction(d)
+        q = (abs(x.numerator) * 2 + x.denominator) // (2 * x.denominator)
+        return -q if x < 0 else q
+
+    for (n, d), (pct, text) in zip(pairs, got):
+        h = expected(n, d)
+        assert pct == h / 100
+        assert text == ("-" if h < 0 else "") + f"{abs(h) // 100}.{abs(h) % 100:02d}%"
