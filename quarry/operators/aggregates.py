@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-import subprocess
+import warnings
 from collections.abc import Sequence
 from functools import reduce
 
@@ -78,7 +78,9 @@ def register_int_mean(spark: SparkSession, name: str = "myavg", jar: str | None
     try:
         register_jvm_int_mean(spark, name, jar)
         return "jvm"
-    except (RuntimeError, OSError, subprocess.CalledProcessError):
+    except Exception as exc:
+        # No compiler, or a session that refuses added jars: keep the SQL name working.
+        warnings.warn(f"integer mean falls back to a pandas aggregate: {exc}", RuntimeWarning, stacklevel=2)
         spark.udf.register(name, _pandas_int_mean)
         return "pandas"
 
