@@ -21,7 +21,7 @@ def block_size_for(df: DataFrame, order_col: str, rows_per_block: int = 1 << 20)
 
 
 def prior_running_max(df: DataFrame, order_col: str, value_col: str, out_col: str = "prior_max",
-                      block_size: int | None = 1 << 20) -> DataFrame:
+                      block_size: int | None = 1 << 20, block_source: DataFrame | None = None) -> DataFrame:
     """Add the largest ``value_col`` among rows with a strictly smaller ``order_col``.
 
     ``order_col`` must be unique in ``df`` and integral. A window over the whole table
@@ -31,12 +31,18 @@ def prior_running_max(df: DataFrame, order_col: str, value_col: str, out_col: st
     exclusive running maximum inside each block, partitioned by block. The answer is the
     greater of (2) and (3); null when no earlier row exists. With ``block_size=None`` the
     width is chosen from the data by :func:`block_size_for`, which keeps blocks near a million
-    rows even when the order values are sparse.
+    rows even when the order values are sparse. ``block_source`` (default ``df``) is any frame
+    with the same order and value columns whose maxima per block are the same, e.g. the raw
+    rows before ``df`` removed copies: its block maxima then need no shuffle by order value.
     """
     if block_size is None:
         block_size = block_size_for(df, order_col)
-    blocked = df.withColumn("_block", F.floor(F.col(order_col) / F.lit(block_size)).cast("long"))
-    block_max = blocked.groupBy("_block").agg(F.max(value_col).alias("_block_max"))
+    def block_of(frame: DataFrame) -> DataFrame:
+        return frame.withColumn("_block", F.floor(F.col(order_col) / F.lit(block_size)).cast("long"))
+
+    blocked = block_of(df)
+    source = blocked if block_source is None else block_of(block_source)
+    block_max = source.groupBy("_block").agg(F.max(value_col).alias("_block_max"))
     before_block = block_max.select(
         "_block",
         F.max("_block_max").over(

@@ -141,8 +141,9 @@ def lateness_profile(visits: DataFrame, block_size: int | None = None) -> DataFr
     if block_size is None:
         block_size = block_size_for(visits, "visit_id")
     ids = visits.groupBy("visit_id").agg(F.max("visit_time").alias("t"), F.count(F.lit(1)).alias("mult"))
+    raw = visits.select("visit_id", F.unix_micros("visit_time").alias("us"))
     prior = prior_running_max(ids.withColumn("us", F.unix_micros("t")), "visit_id", "us", "prior_us",
-                              block_size)
+                              block_size, block_source=raw)
     late_us = F.greatest(F.coalesce(F.col("prior_us") - F.col("us"), F.lit(0)), F.lit(0))
     rows = prior.select("mult", late_us.alias("late_us"))
 
