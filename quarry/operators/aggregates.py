@@ -24,14 +24,20 @@ def count_by(df: DataFrame, keys: Sequence[str] | str, name: str = "n") -> DataF
 
 
 def share_of_total(counts: DataFrame, n_col: str = "n", pct_col: str = "pct",
-                   total: int | None = None) -> DataFrame:
+                   total: int | Column | None = None) -> DataFrame:
     """Add each group's percentage share of the sum of ``n_col``.
 
     The total is a scalar subquery over the same grouped counts. Spark reuses the counts'
     shuffle for it, so the input is scanned once, no group is moved to a single task and
-    no join is needed. A fixed ``total`` reproduces a hard-coded divisor instead.
+    no join is needed. A fixed ``total`` reproduces a hard-coded divisor instead; a Column
+    (e.g. a scalar subquery counting the input's rows) supplies the total another way.
     """
-    denominator = F.lit(total) if total is not None else counts.agg(F.sum(n_col)).scalar()
+    if total is None:
+        denominator = counts.agg(F.sum(n_col)).scalar()
+    elif isinstance(total, Column):
+        denominator = total
+    else:
+        denominator = F.lit(total)
     return counts.withColumn(pct_col, percent_half_up(F.col(n_col), denominator))
 
 

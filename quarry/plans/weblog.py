@@ -67,7 +67,10 @@ def page_type_profile(visits: DataFrame) -> DataFrame:
         F.count_if(has_query()).alias("query_visits"),
         F.count_if(F.col("visiturl").contains(KEYWORD)).alias("keyword_visits"),
     )
-    shared = share_of_total(per_type, "visits", "pct")
+    # The total is the log's row count: a scan that reads no column data, instead of a second
+    # pass of the per-type aggregate (whose distinct count makes it the expensive part).
+    total = visits.agg(F.count(F.lit(1))).scalar()
+    shared = share_of_total(per_type, "visits", "pct", total=total)
     return shared.select("page_type", "visits", "pct", "visitors", "query_visits", "keyword_visits")
 
 
