@@ -142,3 +142,16 @@ def test_continuous_stream_keeps_running_until_stopped(spark, sf_tiny):
     finally:
         query.stop()
     assert _rows(jobs.word_counts_so_far(spark, log)) == _rows(text.word_count(raw).select("word", "n"))
+
+
+def test_changelog_keeps_the_latest_row_per_key_and_replays_replace(spark):
+    from quarry.streaming.common import read_changelog
+
+    log = f"{run_folder(spark, 'test_changelog')}/log"
+    batches = {0: [("a", 1), ("b", 2)], 1: [("a", 5)], 2: [("c", 1), ("b", 7)]}
+    for batch_id, rows in batches.items():
+        spark.createDataFrame(rows, "word string, n long").write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
+    # A replay of batch 1 after a failure rewrites the same folder with the same rows.
+    spark.createDataFrame(batches[1], "word string, n long").write.mode("overwrite").parquet(f"{log}/batch=1")
+    got = dict(tuple(r) for r in read_changelog(spark, log, ["word"], jobs.WORD_STATE).collect())
+    assert got == {"a": 5, "b": 7, "c": 1}
