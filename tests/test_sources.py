@@ -81,3 +81,22 @@ def test_fields_by_position(spark):
     assert dotted[2] == ("p", "q,r")
     df = spark.createDataFrame([(1, 2, 3)], "a int, b int, c int")
     assert [tuple(r) for r in select_by_position(df, [2, 0], ["third", "first"]).collect()] == [(3, 1)]
+
+
+def test_staged_csv_round_trip_of_random_awkward_text(spark):
+    import random
+
+    rnd = random.Random(5)
+    alphabet = ['a', 'Z', '7', ' ', ',', '"', '\n', '\r', '\t', '数', 'é', 'NULL', '\\', "'", ';']
+
+    def text():
+        if rnd.random() < 0.1:
+            return ""
+        return "".join(rnd.choice(alphabet) for _ in range(rnd.randint(1, 12)))
+
+    rows = [(text(), text(), None if rnd.random() < 0.1 else text()) for _ in range(300)]
+    df = spark.createDataFrame(rows, "a string, b string, c string")
+    path = f"{run_folder(spark, 'test_csv_random')}/staged"
+    write_staged_csv(df.repartition(3), path)
+    back = read_header_csv(spark, path, ["a", "b", "c"])
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
