@@ -100,3 +100,22 @@ def test_staged_csv_round_trip_of_random_awkward_text(spark):
     write_staged_csv(df.repartition(3), path)
     back = read_header_csv(spark, path, ["a", "b", "c"])
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_positional_read_of_random_rendered_text(spark):
+    import random
+
+    from quarry.sources.files import read_positional_csv
+
+    rnd = random.Random(9)
+    alphabet = ['a', ' ', ',', '"', '\n', 'NULL', '数', 'x"y']
+    names = ["f0", "f1", "f2", "f3", "f4"]
+    rows = [tuple("".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 6))) for _ in names)
+            for _ in range(200)]
+    df = spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names))
+    path = f"{run_folder(spark, 'test_positional_random')}/text"
+    # Quote only fields holding a comma, a quote or a line break; leave empty fields empty.
+    df.repartition(3).write.csv(path, header=True, quote='"', escape='"', emptyValue="",
+                                ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    back = read_positional_csv(spark, path, names)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
