@@ -191,64 +191,78 @@ def run_clean(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_count_by_province(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean and stage the listings, then count staged rows per province; writes the report."""
     return _staged_report(spark, folder, "hotel_count_by_province", count_by_province,
                           lambda df, path, src: write_report_csv(df, path, src))
 
 
 def run_star_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean and stage the listings, then count staged rows per star class; writes the report."""
     return _staged_report(spark, folder, "hotel_star_distribution", star_distribution,
                           lambda df, path, src: write_report_csv(df, path, src))
 
 
 def run_occupancy_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean and stage the listings, then the occupancy rate per province; writes the report."""
     return _staged_report(spark, folder, "hotel_occupancy_rate", occupancy_rate,
                           lambda df, path, src: write_report_csv(df.select("province", "rate_text"), path, src))
 
 
 def run_direct_success_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean and stage the listings, then the direct-sales success rate per city; writes the report."""
     return _staged_report(spark, folder, "hotel_direct_success_rate", direct_success_rate,
                           lambda df, path, src: write_report_csv(df.select("city", "rate_text"), path, src))
 
 
 def run_top_metric(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean and stage the listings, then the listing with the largest field 21; writes '(province,n)'."""
     return _staged_report(spark, folder, "hotel_top_metric", top_metric,
                           lambda df, path, src: write_text_lines(df, "line", path, src, single_file=True))
 
 
 def run_province_extremes(spark: SparkSession, folder: str) -> DataFrame:
+    """Rarest and commonest province over the raw listings."""
     return province_extremes(read_table(spark, folder, TABLE))
 
 
 def run_province_extremes_checkpointed(spark: SparkSession, folder: str) -> DataFrame:
+    """Rarest and commonest province, the counts saved once to a checkpoint folder."""
     counts_folder = f"{run_folder(spark, 'hotel_province_extremes')}/province_counts"
     return province_extremes(read_table(spark, folder, TABLE), "checkpoint", counts_folder)
 
 
 def run_province_extremes_cached(spark: SparkSession, folder: str) -> DataFrame:
+    """Rarest and commonest province, the counts cached in memory and on disk."""
     return province_extremes(read_table(spark, folder, TABLE), "cache")
 
 
 def run_province_extremes_persisted(spark: SparkSession, folder: str) -> DataFrame:
+    """Rarest and commonest province, the counts persisted in memory only."""
     return province_extremes(read_table(spark, folder, TABLE), "persist")
 
 
 def run_null_marker_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per field of the raw listings: rows holding the NULL marker and empty rows."""
     return null_marker_profile(read_table(spark, folder, TABLE))
 
 
 def run_star_by_province(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned listings per (province, star class)."""
     return star_by_province(clean(read_table(spark, folder, TABLE)))
 
 
 def run_occupancy_by_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Per star class: cleaned rows and occupancy rate."""
     return occupancy_by_star(clean(read_table(spark, folder, TABLE)))
 
 
 def run_city_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (province, city): cleaned rows and occupancy rate."""
     return city_occupancy(clean(read_table(spark, folder, TABLE)))
 
 
 def run_metric_median_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Per province: cleaned rows and an approximate median of field 21."""
     return metric_median_approx(clean(read_table(spark, folder, TABLE)))
 
 
@@ -283,6 +297,7 @@ def upsert_latest(spark: SparkSession, incoming: DataFrame, table: str, exists:
 
 
 def run_latest_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge relisted hotels into a table with the latest listing per hotel id."""
     table = f"{run_folder(spark, 'hotel_latest_listing')}/table"
     return upsert_latest(spark, read_table(spark, folder, TABLE), table, exists=False)
 
@@ -328,6 +343,7 @@ def staged_reports(spark: SparkSession, source: str, output_root: str) -> DataFr
 
 
 def run_staged_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole hotel job: clean, stage and write the five reports; rows written per folder."""
     return staged_reports(spark, table_path(folder, TABLE), run_folder(spark, "hotel_staged_reports"))
 
 

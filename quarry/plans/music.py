@@ -80,30 +80,37 @@ def _plays(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_distinct_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact number of distinct listeners."""
     return distinct_users(_plays(spark, folder))
 
 
 def run_distinct_users_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of distinct listeners."""
     return distinct_users_approx(_plays(spark, folder))
 
 
 def run_songs_per_user(spark: SparkSession, folder: str) -> DataFrame:
+    """Play-log rows per listener."""
     return songs_per_user(_plays(spark, folder))
 
 
 def run_top_songs(spark: SparkSession, folder: str) -> DataFrame:
+    """User 1000002's first ten rows by play count compared as text."""
     return top_songs(_plays(spark, folder))
 
 
 def run_top_songs_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    """User 1000002's ten most played songs, play counts compared as numbers."""
     return top_songs_numeric(_plays(spark, folder))
 
 
 def run_user_play_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per listener: rows, distinct songs and total plays."""
     return user_play_totals(_plays(spark, folder))
 
 
 def run_top_songs_global(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten songs with the most plays, with their listener counts."""
     return top_songs_global(_plays(spark, folder))
 
 

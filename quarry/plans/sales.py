@@ -247,46 +247,57 @@ def load_csv(spark: SparkSession, dates_path: str, orders_path: str, lines_path:
 
 
 def run_yearly_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year: total quantity, exact total amount and distinct orders of the joined order lines."""
     return yearly_totals(spark, *load(spark, folder))
 
 
 def run_yearly_max_line(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year: the largest single order-line amount."""
     return yearly_max_line(*load(spark, folder))
 
 
 def run_yearly_max_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year: the amount of the largest order, its lines summed first."""
     return yearly_max_order(*load(spark, folder))
 
 
 def run_top_line_item(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year: the item of every line at the year's largest line amount, ties and repeats kept."""
     return top_line_item(*load(spark, folder))
 
 
 def run_best_selling_item(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year: the item(s) with the largest total amount."""
     return best_selling_item(*load(spark, folder))
 
 
 def run_yearly_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year: total amount, the previous year's total and the change in percent."""
     return yearly_growth(*load(spark, folder))
 
 
 def run_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per calendar month: total quantity, exact total amount and distinct orders."""
     return monthly_totals(*load(spark, folder))
 
 
 def run_yearly_top_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year: the items ranked 1 to 10 by total amount, ties sharing a rank."""
     return yearly_top_items(*load(spark, folder))
 
 
 def run_location_yearly_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per store and year: exact total amount and distinct orders."""
     return location_yearly_totals(*load(spark, folder))
 
 
 def run_amount_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year: line count and approximate median and 90th percentile of line amounts."""
     return amount_quantiles_approx(*load(spark, folder))
 
 
 def run_join_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How many order lines join, or why they are lost; lost lines go to a quarantine folder."""
     from quarry.sources.files import table_path
 
     quarantine = f"{run_folder(spark, 'sales_join_coverage')}/quarantine"

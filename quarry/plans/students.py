@@ -35,10 +35,12 @@ def int_avg_sql(spark: SparkSession, students: DataFrame) -> DataFrame:
 
 
 def run_int_avg(spark: SparkSession, folder: str) -> DataFrame:
+    """Truncated integer mean of the roster's ages."""
     return int_avg(read_table(spark, folder, TABLE))
 
 
 def run_int_avg_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """The same mean through SQL as myavg over the roster view."""
     return int_avg_sql(spark, read_table(spark, folder, TABLE))
 
 

@@ -44,6 +44,7 @@ def run_word_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_word_count_top(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty most frequent words."""
     return word_count_top(read_table(spark, folder, TABLE))
 
 

@@ -185,50 +185,62 @@ def _visits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_query_url_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits whose URL contains a question mark."""
     return query_url_count(_visits(spark, folder))
 
 
 def run_query_url_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Among visits with a question mark in the URL: count and share per page type."""
     return query_url_share(_visits(spark, folder))
 
 
 def run_prefix_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and share of visits per section (first three characters of the page type)."""
     return prefix_share(_visits(spark, folder))
 
 
 def run_keyword_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits per page type of regulation pages (URL has 'faguizt', type has '199')."""
     return keyword_counts(_visits(spark, folder))
 
 
 def run_subtype_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Within section 101: count and share of visits per page type."""
     return subtype_share(_visits(spark, folder))
 
 
 def run_page_type_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page type: visits, share, distinct visitors, query-URL and keyword visits."""
     return page_type_profile(_visits(spark, folder))
 
 
 def run_distinct_visitors_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page type: visits and an estimate of distinct visitors."""
     return distinct_visitors_approx(_visits(spark, folder))
 
 
 def run_top_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty most visited URLs."""
     return top_urls(_visits(spark, folder))
 
 
 def run_daily_section_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits per (UTC day of the visit, section)."""
     return daily_section_counts(_visits(spark, folder))
 
 
 def run_section_daily_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (UTC day, section): visits and their share of the day's visits."""
     return section_daily_share(_visits(spark, folder))
 
 
 def run_visitor_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per visitor: sessions split at gaps of more than 30 minutes."""
     return visitor_sessions(_visits(spark, folder))
 
 
 def run_lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How late rows arrive relative to load order."""
     return lateness_profile(_visits(spark, folder))
 
 

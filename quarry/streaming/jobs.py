@@ -32,6 +32,7 @@ def clean_hotels_stream(spark: SparkSession, source: str, sink: str, checkpoint:
 
 
 def run_hotel_stream_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean the listing table as a stream into a file sink; returns the sink's rows."""
     work = run_folder(spark, "hotel_stream_clean")
     clean_hotels_stream(spark, table_path(folder, hotel.TABLE), f"{work}/sink", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/sink")
@@ -54,6 +55,7 @@ def distinct_users_so_far(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def run_music_stream_distinct_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Count distinct listeners as a stream; returns the running count at the end."""
     work = run_folder(spark, "music_stream_distinct_users")
     distinct_users_stream(spark, table_path(folder, "song_plays"), f"{work}/sink", f"{work}/checkpoint")
     return distinct_users_so_far(spark, f"{work}/sink")
@@ -100,6 +102,7 @@ def sales_totals_so_far(spark: SparkSession, changelog: str) -> DataFrame:
 
 
 def run_sales_stream_yearly_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly sales totals from order lines streamed against static headers."""
     work = run_folder(spark, "sales_stream_yearly_totals")
     dates, orders, _ = sales.load(spark, folder)
     sales_totals_stream(spark, table_path(folder, sales.LINES), dates, orders, f"{work}/changelog",
@@ -125,6 +128,7 @@ def word_counts_so_far(spark: SparkSession, changelog: str) -> DataFrame:
 
 
 def run_word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts kept by a stream; returns the latest count per word."""
     work = run_folder(spark, "word_count_stream")
     word_count_stream(spark, table_path(folder, "text_lines"), f"{work}/changelog", f"{work}/checkpoint")
     return word_counts_so_far(spark, f"{work}/changelog")
@@ -147,6 +151,7 @@ def query_url_share_so_far(spark: SparkSession, changelog: str) -> DataFrame:
 
 
 def run_weblog_stream_query_url_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Query-URL share per page type kept by a stream; returns the final shares."""
     work = run_folder(spark, "weblog_stream_query_url_share")
     query_url_share_stream(spark, table_path(folder, weblog.TABLE), f"{work}/changelog", f"{work}/checkpoint")
     return query_url_share_so_far(spark, f"{work}/changelog")
