@@ -6,8 +6,8 @@ its order number whose date is in the calendar; lines without such a header drop
 repeated headers or lines multiply. Quantities and amounts are used only when they are
 decimal numerals, summed as exact decimals.
 
-Plan shape: the calendar is a fixed-size dimension (one row per day), so Spark's size
-check broadcasts it into the header scan. Order lines, the big side, are first combined per
+Plan shape: the calendar is a fixed-size dimension (one row per day); after a row-count
+check it is broadcast into the header scan. Order lines, the big side, are first combined per
 order (sum, max) wherever the report allows; that partial aggregate is already hash
 partitioned by order number, so the join with the headers reuses it and ships about one row
 per order instead of one per line. Skewed keys are split by adaptive execution.
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.numerals import DECIMAL_NUMERAL, decimal_numeral, exact_double, is_decimal_numeral
 from quarry.functions.rates import percent_half_up
+from quarry.operators.joins import broadcast_if_small
 from quarry.operators.ranking import rows_at_group_top
 from quarry.plans.portable_sql import DECIMAL_NUMERAL as DECIMAL_NUMERAL_PORTABLE
 from quarry.plans.portable_sql import dec, pct, to_double
@@ -66,9 +67,17 @@ def yearly_totals(spark: SparkSession, dates: DataFrame, orders: DataFrame, line
     return spark.sql(YEARLY_TOTALS_SQL, args={"numeral": DECIMAL_NUMERAL})
 
 
+# A calendar has one row per day: 100,000 rows cover more than 270 years.
+CALENDAR_MAX_ROWS = 100_000
+
+
 def dated_orders(orders: DataFrame, dates: DataFrame) -> DataFrame:
-    """Header rows whose date is in the calendar, with the date's year and month."""
-    calendar = dates.select("date_id", "the_year", "year_month")
+    """Header rows whose date is in the calendar, with the date's year and month.
+
+    The calendar is broadcast after a check that it is calendar-sized, so the headers keep
+    their own partitioning (e.g. buckets by order number) into the join with the lines.
+    """
+    calendar = broadcast_if_small(dates.select("date_id", "the_year", "year_month"), CALENDAR_MAX_ROWS)
     return orders.join(calendar, "date_id").select("order_number", "location_id", "the_year", "year_month")
 
 
@@ -229,6 +238,26 @@ def join_coverage(spark: SparkSession, dates: DataFrame, orders: DataFrame, line
     return spark.createDataFrame([(r, int(counts[r])) for r in REASONS], "reason string, n_lines bigint")
 
 
+def save_bucketed(dates: DataFrame, orders: DataFrame, lines: DataFrame, database: str,
+                  buckets: int) -> None:
+    """Save the inputs as catalog tables of ``database``, headers and lines bucketed by
+    order number into the same number of ``buckets``.
+
+    Reports that run again and again over the same sales data then join headers and lines
+    bucket by bucket: neither side is shuffled, and the per-order sums need no shuffle
+    either. The calendar stays a plain table; it is broadcast.
+    """
+    dates.write.mode("overwrite").format("parquet").saveAsTable(f"{database}.{DATES}")
+    for df, name in ((orders, ORDERS), (lines, LINES)):
+        (df.write.mode("overwrite").format("parquet").bucketBy(buckets, "order_number")
+         .sortBy("order_number").saveAsTable(f"{database}.{name}"))
+
+
+def load_bucketed(spark: SparkSession, database: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three inputs saved by :func:`save_bucketed`."""
+    return tuple(spark.table(f"{database}.{name}") for name in (DATES, ORDERS, LINES))
+
+
 # ---------------------------------------------------------------- runners
 
 def load(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -116,3 +116,51 @@ def test_quantiles_within_rank_bound(spark, sf_tiny):
             slack = max(1, int(0.01 * n))
             window = values[max(0, target - 1 - slack): target + slack]
             assert got in window
+
+
+def test_bucketed_inputs_join_without_shuffling_either_side(spark, sf_tiny):
+    import contextlib
+    import io
+
+    location = run_folder(spark, "test_sales_bucketed")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS sales_bucketed LOCATION '{location}'")
+    sales.save_bucketed(*sales.load(spark, sf_tiny), "sales_bucketed", buckets=8)
+    dates, orders, lines = sales.load_bucketed(spark, "sales_bucketed")
+    report = sales.monthly_totals(dates, orders, lines)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            report.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = buf.getvalue()
+    assert "SortMergeJoin [order_number" in plan
+    assert "Exchange hashpartitioning(order_number" not in plan
+    expected = sales.monthly_totals(*sales.load(spark, sf_tiny))
+    assert sorted(map(tuple, report.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_broadcast_only_after_the_size_check(spark):
+    import contextlib
+    import io
+
+    from quarry.operators.joins import broadcast_if_small
+
+    small = spark.range(10).withColumnRenamed("id", "k")
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    facts = spark.range(5000).selectExpr("id % 10 AS k")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans = []
+        for dim in (broadcast_if_small(small, 100), broadcast_if_small(big, 100)):
+            buf = io.StringIO()
+            with contextlib.redirect_stdout(buf):
+                facts.join(dim, "k").explain()
+            plans.append(buf.getvalue())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plans[0]
+    assert "BroadcastHashJoin" not in plans[1]
