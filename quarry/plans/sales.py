@@ -212,7 +212,8 @@ def classify_lines(dates: DataFrame, orders: DataFrame, lines: DataFrame) -> Dat
     Headers are reduced to one row per order number (does any copy have a calendar date?)
     before the join, so each line keeps its own multiplicity of one.
     """
-    calendar = dates.select("date_id").distinct().withColumn("_dated", F.lit(True))
+    calendar = broadcast_if_small(dates.select("date_id").distinct().withColumn("_dated", F.lit(True)),
+                                  CALENDAR_MAX_ROWS)
     status = orders.select("order_number", "date_id").join(calendar, "date_id", "left") \
         .groupBy("order_number").agg(F.max(F.coalesce("_dated", F.lit(False))).alias("_has_date"))
     joined = lines.join(status, "order_number", "left")
