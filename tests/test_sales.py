@@ -164,3 +164,16 @@ def test_broadcast_only_after_the_size_check(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in plans[0]
     assert "BroadcastHashJoin" not in plans[1]
+
+
+def test_many_header_copies_multiply_sums_exactly(spark):
+    copies = [("O1", "L1", "2004-1-6")] * 500 + [("O2", "L2", "2005-2-1")]
+    d, o, ln = frames(spark, CAL, copies,
+                      [("O1", "1", "A", "2", "0.01", "0.01"), ("O1", "2", "B", "1", "0.02", "0.02"),
+                       ("O2", "1", "A", "1", "3", "3.00")])
+    got = [tuple(r) for r in sales.yearly_totals(spark, d, o, ln).collect()]
+    assert got == [("2004", 1500.0, 15.0, 1), ("2005", 1.0, 3.0, 1)]
+    assert [tuple(r) for r in sales.yearly_totals_frames(d, o, ln).collect()] == got
+    assert [tuple(r) for r in sales.yearly_max_order(d, o, ln).collect()] == [("2004", 15.0), ("2005", 3.0)]
+    items = sorted(tuple(r) for r in sales.item_totals(d, o, ln).collect())
+    assert [(y, i, float(t)) for y, i, t in items] == [("2004", "A", 5.0), ("2004", "B", 10.0), ("2005", "A", 3.0)]
