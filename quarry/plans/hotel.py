@@ -8,6 +8,8 @@ aggregates: a skewed province costs one partial row per partition, not a hot tas
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -315,13 +317,15 @@ def staged_reports(spark: SparkSession, source: str, output_root: str) -> DataFr
     Writes six folders under ``output_root`` (each replaced on a rerun) and returns one row
     per folder with the number of data rows written. Row counts are observed while writing,
     so no folder is read twice. The staged text is parsed once: the ten fields the reports
-    use are kept (memory, then local disk) for the five reports and released at the end; a
-    lost block is re-read from the staged files.
+    use are kept (memory, then local disk) and released at the end; a lost block is re-read
+    from the staged files. Once the kept copy is filled, the five report jobs are submitted
+    together, so the cluster runs them side by side instead of one after another.
     """
     root = output_root.rstrip("/")
     hotels = spark.read.parquet(source)
     counts = {"clean": stage_clean(spark, hotels, f"{root}/clean", source)}
     staged = read_staged(spark, f"{root}/clean").select(*REPORT_FIELDS).persist()
+    staged.count()
     reports = {
         "province_counts": (count_by_province(staged), None),
         "star_classes": (star_distribution(staged), None),
@@ -329,15 +333,22 @@ def staged_reports(spark: SparkSession, source: str, output_root: str) -> DataFr
         "top_metric": (top_metric(staged), "line"),
         "direct_success": (direct_success_rate(staged), ["city", "rate_text"]),
     }
-    for name, (report, columns) in reports.items():
+
+    def write(name: str) -> Observation:
+        report, columns = reports[name]
         obs = Observation(name)
         observed = report.observe(obs, F.count(F.lit(1)).alias("rows"))
         if isinstance(columns, str):
             write_text_lines(observed, columns, f"{root}/{name}", source, single_file=True)
         else:
             write_report_csv(observed.select(*(columns or report.columns)), f"{root}/{name}", source)
-        counts[name] = obs
-    staged.unpersist()
+        return obs
+
+    try:
+        with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+            counts.update(zip(reports, pool.map(write, reports)))
+    finally:
+        staged.unpersist()
     rows = [(name, int(counts[name].get["rows"])) for name in STAGED_OUTPUTS]
     return spark.createDataFrame(rows, "output string, rows bigint")
 
