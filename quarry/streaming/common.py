@@ -23,16 +23,18 @@ def _exact_glob(path: str) -> str:
 
 
 def stream_files(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
-                 max_files_per_trigger: int | None = None, **options: str) -> DataFrame:
+                 max_files_per_trigger: int | None = None, as_glob: bool = True, **options: str) -> DataFrame:
     """A stream over the files at ``path`` (a folder, one file, or a glob), with ``schema``.
 
     ``max_files_per_trigger`` bounds the work of one micro-batch, so a backlog is worked off
-    in several commits instead of one large one.
+    in several commits instead of one large one. The path is turned into a glob naming just
+    itself, which lets a single file be streamed; pass ``as_glob=False`` for a folder written
+    by another stream's file sink, so that only the files its log committed are read.
     """
     reader = spark.readStream.schema(schema).format(fmt).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(_exact_glob(path))
+    return reader.load(_exact_glob(path) if as_glob else path)
 
 
 def run_to_end(writer: DataStreamWriter, checkpoint: str, continuous: bool = False) -> StreamingQuery:

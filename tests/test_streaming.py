@@ -155,3 +155,16 @@ def test_changelog_keeps_the_latest_row_per_key_and_replays_replace(spark):
     spark.createDataFrame(batches[1], "word string, n long").write.mode("overwrite").parquet(f"{log}/batch=1")
     got = dict(tuple(r) for r in read_changelog(spark, log, ["word"], jobs.WORD_STATE).collect())
     assert got == {"a": 5, "b": 7, "c": 1}
+
+
+def test_stream_reads_a_sink_folder_through_its_log(spark, sf_tiny):
+    from quarry.streaming.common import append_files, stream_files
+
+    raw = spark.read.parquet(table_path(sf_tiny, "song_plays"))
+    work = run_folder(spark, "test_stream_chain")
+    src = f"{work}/in"
+    raw.write.parquet(src)
+    append_files(stream_files(spark, src, raw.schema), f"{work}/first", f"{work}/ck1")
+    second = stream_files(spark, f"{work}/first", raw.schema, as_glob=False)
+    append_files(second, f"{work}/second", f"{work}/ck2")
+    assert spark.read.parquet(f"{work}/second").count() == raw.count()
