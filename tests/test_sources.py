@@ -48,6 +48,9 @@ def test_space_separated_play_log(spark, tmp_path):
     path.write_text("1000002 42 9\n1000003 7 x\n1000002 43 \n", encoding="utf-8")
     rows = [tuple(r) for r in read_delimited(spark, str(path), PLAY_FIELDS, sep=" ").collect()]
     assert rows == [("1000002", "42", "9"), ("1000003", "7", "x"), ("1000002", "43", None)]
+    from quarry.plans.music import distinct_users, read_play_log
+
+    assert distinct_users(read_play_log(spark, str(path))).first().num == 2
 
 
 def test_refuses_to_overwrite_input():
