@@ -23,7 +23,7 @@ from quarry.operators.reuse import reuse
 from quarry.plans.portable_sql import dec, integer, pct, pct_text
 from quarry.schemas import HOTEL_FIELDS
 from quarry.session import run_folder, shared_root
-from quarry.sources.files import read_header_csv, read_table, table_path
+from quarry.sources.files import read_header_csv, read_positional_csv, read_table, table_path
 from quarry.sources.sinks import write_report_csv, write_staged_csv, write_text_lines
 
 TABLE = "hotel_records"
@@ -163,6 +163,16 @@ def latest_listing(hotels: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- staging and runners
 
+def read_listing_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """The raw listing file: comma-separated text with a header line, 24 fields by position.
+
+    Quoted commas do not shift fields, ``NULL`` stays text, empty fields are empty strings and
+    fields missing from a short line are null. ``multi_line=False`` lets Spark split large
+    files across tasks when no quoted field holds a line break.
+    """
+    return read_positional_csv(spark, path, HOTEL_FIELDS, multi_line=multi_line)
+
+
 def read_staged(spark: SparkSession, path: str) -> DataFrame:
     """Read the staged clean copy (delimited text with a header) back as 24 string columns."""
     return read_header_csv(spark, path, HOTEL_FIELDS)

@@ -184,3 +184,17 @@ def test_metric_median_within_rank_bound(spark, sf_small):
         slack = max(1, int(0.01 * n))
         target = math.ceil(n / 2)
         assert got.median_metric in vals[max(0, target - 1 - slack): target + slack]
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_listing_text_reader(spark, tmp_path, multi_line):
+    # Made-up listing lines without line breaks inside fields, so both read modes apply.
+    header = ",".join(HOTEL_FIELDS)
+    line = ",".join(["h9", '"a, b"', "", "P"] + ["NULL"] + ["z"] * 19)
+    path = os.path.join(str(tmp_path), f"listing-{multi_line}.txt")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(header + "\n" + line + "\n")
+    rows = hotel.read_listing_text(spark, path, multi_line=multi_line).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r.hotel_id, r.hotel_name, r.address, r.province, r.city, r.remark) == ("h9", "a, b", "", "P", "NULL", "z")
