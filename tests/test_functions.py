@@ -99,3 +99,13 @@ def test_percent_matches_exact_fractions_on_random_pairs(spark):
         h = expected(n, d)
         assert pct == h / 100
         assert text == ("-" if h < 0 else "") + f"{abs(h) // 100}.{abs(h) % 100:02d}%"
+
+
+def test_split_words_matches_a_plain_split_on_random_lines(spark):
+    import random
+
+    rnd = random.Random(2)
+    alphabet = ["a", "B", " ", " ", "\t", "\n", "é", ","]
+    lines = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 30))) for _ in range(300)]
+    got = _one(spark, lines, split_words)
+    assert got == [[w for w in line.split(" ") if w] for line in lines]

@@ -73,3 +73,8 @@ def test_visitor_sessions_run_without_python_and_without_global_windows(spark, s
     text = plan(weblog.visitor_sessions(spark.read.parquet(table_path(sf_tiny, "weblog_visits"))))
     assert "EvalPython" not in text
     assert "SinglePartition" not in text
+
+
+def test_header_copies_are_counted_before_the_join(spark, sf_tiny):
+    text = plan(sales.monthly_totals(*sales.load(spark, sf_tiny)))
+    assert "partial_count(1)" in text and "copies" in text
