@@ -151,7 +151,8 @@ def lateness_profile(visits: DataFrame, block_size: int | None = None) -> DataFr
     rows = prior.select("mult", late_us.alias("late_us"))
 
     def late_over(seconds: int):
-        return F.sum(F.when(F.col("late_us") > seconds * 1_000_000, F.col("mult")).otherwise(0))
+        return F.coalesce(F.sum(F.when(F.col("late_us") > seconds * 1_000_000, F.col("mult")).otherwise(0)),
+                          F.lit(0))
 
     return rows.agg(
         F.coalesce(F.sum("mult"), F.lit(0)).cast("long").alias("n_rows"),
