@@ -35,7 +35,7 @@ def run_hotel_stream_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the listing table as a stream into a file sink; returns the sink's rows."""
     work = run_folder(spark, "hotel_stream_clean")
     clean_hotels_stream(spark, table_path(folder, hotel.TABLE), f"{work}/sink", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/sink")
+    return spark.read.schema(HOTEL_SCHEMA).parquet(f"{work}/sink")
 
 
 # ---------------------------------------------------------------- distinct listeners
@@ -51,7 +51,7 @@ def distinct_users_stream(spark: SparkSession, source: str, sink: str, checkpoin
 
 def distinct_users_so_far(spark: SparkSession, sink: str) -> DataFrame:
     """The running count: how many distinct users the stream has committed."""
-    return spark.read.parquet(sink).agg(F.count(F.lit(1)).alias("num"))
+    return spark.read.schema("user_id string").parquet(sink).agg(F.count(F.lit(1)).alias("num"))
 
 
 def run_music_stream_distinct_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,6 +157,12 @@ def run_weblog_stream_query_url_share(spark: SparkSession, folder: str) -> DataF
     return query_url_share_so_far(spark, f"{work}/changelog")
 
 
+HOURLY_SCHEMA = T.StructType([
+    T.StructField("hour_start", T.TimestampType()), T.StructField("hour_end", T.TimestampType()),
+    T.StructField("visits", T.LongType()),
+])
+
+
 def hourly_visits_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
                          late_allowance: str = "72 hours", max_files_per_trigger: int | None = None,
                          continuous: bool = False) -> StreamingQuery:
@@ -188,4 +194,4 @@ def run_weblog_stream_hourly_visits(spark: SparkSession, folder: str) -> DataFra
     source = table_path(folder, weblog.TABLE)
     allowance = late_allowance_from_history(spark, spark.read.parquet(source))
     hourly_visits_stream(spark, source, f"{work}/sink", f"{work}/checkpoint", late_allowance=allowance)
-    return spark.read.parquet(f"{work}/sink")
+    return spark.read.schema(HOURLY_SCHEMA).parquet(f"{work}/sink")

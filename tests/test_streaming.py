@@ -168,3 +168,15 @@ def test_stream_reads_a_sink_folder_through_its_log(spark, sf_tiny):
     second = stream_files(spark, f"{work}/first", raw.schema, as_glob=False)
     append_files(second, f"{work}/second", f"{work}/ck2")
     assert spark.read.parquet(f"{work}/second").count() == raw.count()
+
+
+def test_streams_over_no_files_give_empty_results(spark):
+    from quarry.schemas import HOTEL_SCHEMA, PLAY_SCHEMA
+
+    work = run_folder(spark, "test_stream_empty")
+    spark.createDataFrame([], HOTEL_SCHEMA).write.parquet(f"{work}/hotels")
+    jobs.clean_hotels_stream(spark, f"{work}/hotels", f"{work}/sink", f"{work}/ck")
+    assert spark.read.schema(HOTEL_SCHEMA).parquet(f"{work}/sink").count() == 0
+    spark.createDataFrame([], PLAY_SCHEMA).write.parquet(f"{work}/plays")
+    jobs.distinct_users_stream(spark, f"{work}/plays", f"{work}/users", f"{work}/ck2")
+    assert jobs.distinct_users_so_far(spark, f"{work}/users").first().num == 0
