@@ -10,7 +10,9 @@ Plan shape: the calendar is a fixed-size dimension (one row per day); after a ro
 check it is broadcast into the header scan. Order lines, the big side, are first combined per
 order (sum, max) wherever the report allows; that partial aggregate is already hash
 partitioned by order number, so the join with the headers reuses it and ships about one row
-per order instead of one per line. Skewed keys are split by adaptive execution.
+per order instead of one per line. Repeated headers are counted first and multiply the
+order's sums, so copies never multiply rows in the totals. Skewed keys are split by adaptive
+execution; :func:`save_bucketed` removes the join's shuffles for repeated runs.
 """
 
 from __future__ import annotations
