@@ -75,10 +75,6 @@ def _key(row):
     return tuple((k, repr(x)) for k, x in row)
 
 
-def normalise(rows) -> list:
-    return sorted([tuple(_norm(v) for v in r) for r in rows], key=_key)
-
-
 def assert_same_rows(actual, expected, ordered: bool = False):
     """Compare row collections as multisets (or in order), floats to 1e-9 relative."""
     a = [tuple(_norm(v) for v in r) for r in actual]
