@@ -13,5 +13,6 @@ from quarry.operators.sessions import sessionize
 __all__ = [
     "count_by", "int_mean", "ratio_of_sums", "register_int_mean", "share_of_total",
     "drop_empty_keys", "drop_sparse_rows", "require_present",
-    "broadcast_if_small", "latest_per_key", "select_by_position", "split_fields", "extremes", "rows_at_group_top", "top_k", "reuse", "prior_running_max", "sessionize",
+    "broadcast_if_small", "latest_per_key", "select_by_position", "split_fields",
+    "extremes", "rows_at_group_top", "top_k", "reuse", "prior_running_max", "sessionize",
 ]

@@ -33,7 +33,8 @@ def test_empty_listings_plays_roster_and_text(spark):
 
 
 def test_empty_sales(spark):
-    dates = spark.createDataFrame([("2004-1-6", "200401", "2004")], "date_id string, year_month string, the_year string")
+    dates = spark.createDataFrame([("2004-1-6", "200401", "2004")],
+                                  "date_id string, year_month string, the_year string")
     orders = spark.createDataFrame([], "order_number string, location_id string, date_id string")
     lines = _empty(spark, SALES_LINE_SCHEMA)
     for report in (sales.yearly_totals_frames, sales.yearly_growth, sales.yearly_max_order, sales.top_line_item,
