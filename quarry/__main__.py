@@ -42,6 +42,7 @@ JOBS = {
     "sales-monthly-totals": sales.run_monthly_totals,
     "sales-location-totals": sales.run_location_yearly_totals,
     "sales-yearly-growth": sales.run_yearly_growth,
+    "sales-weekday-totals": sales.run_weekday_totals,
     "sales-max-line": sales.run_yearly_max_line,
     "sales-max-order": sales.run_yearly_max_order,
     "sales-top-line-item": sales.run_top_line_item,

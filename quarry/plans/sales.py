@@ -76,6 +76,8 @@ def yearly_totals(spark: SparkSession, dates: DataFrame, orders: DataFrame, line
 
 # A calendar has one row per day: 100,000 rows cover more than 270 years.
 CALENDAR_MAX_ROWS = 100_000
+# Calendar fields the reports group by (weekday only where the calendar has it).
+DATE_FIELDS = ["the_year", "year_month", "weekday"]
 
 
 def dated_orders(orders: DataFrame, dates: DataFrame) -> DataFrame:
@@ -84,8 +86,9 @@ def dated_orders(orders: DataFrame, dates: DataFrame) -> DataFrame:
     The calendar is broadcast after a check that it is calendar-sized, so the headers keep
     their own partitioning (e.g. buckets by order number) into the join with the lines.
     """
-    calendar = broadcast_if_small(dates.select("date_id", "the_year", "year_month"), CALENDAR_MAX_ROWS)
-    return orders.join(calendar, "date_id").select("order_number", "location_id", "the_year", "year_month")
+    date_fields = [c for c in DATE_FIELDS if c in dates.columns]
+    calendar = broadcast_if_small(dates.select("date_id", *date_fields), CALENDAR_MAX_ROWS)
+    return orders.join(calendar, "date_id").select("order_number", "location_id", *date_fields)
 
 
 def header_copies(orders: DataFrame, dates: DataFrame) -> DataFrame:
@@ -96,8 +99,8 @@ def header_copies(orders: DataFrame, dates: DataFrame) -> DataFrame:
     repeated a billion times becomes one row per partition) keeps a heavily repeated header
     from multiplying rows in the join.
     """
-    return dated_orders(orders, dates).groupBy("order_number", "location_id", "the_year", "year_month") \
-        .agg(F.count(F.lit(1)).alias("copies"))
+    dated = dated_orders(orders, dates)
+    return dated.groupBy(*[c for c in dated.columns]).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def times_copies(value: str, copies: str = "copies"):
@@ -167,6 +170,12 @@ def monthly_totals(dates: DataFrame, orders: DataFrame, lines: DataFrame) -> Dat
     return totals_by(dates, orders, lines, ["year_month"]).orderBy("year_month")
 
 
+def weekday_totals(dates: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per weekday of the order date (1 = Monday): exact total amount and distinct orders."""
+    return totals_by(dates, orders, lines, ["weekday"], with_qty=False) \
+        .select("weekday", "sum_amount", "order_count").orderBy("weekday")
+
+
 def location_yearly_totals(dates: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
     return totals_by(dates, orders, lines, ["location_id", "the_year"], with_qty=False) \
         .select("location_id", "the_year", "sum_amount", "order_count")
@@ -348,6 +357,11 @@ def run_yearly_top_items(spark: SparkSession, folder: str) -> DataFrame:
     return yearly_top_items(*load(spark, folder))
 
 
+def run_weekday_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per weekday: exact total amount and distinct orders of the joined order lines."""
+    return weekday_totals(*load(spark, folder))
+
+
 def run_location_yearly_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per store and year: exact total amount and distinct orders."""
     return location_yearly_totals(*load(spark, folder))
@@ -370,7 +384,7 @@ def run_join_coverage(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _JOINED = f"""(
-  SELECT d.the_year, d.year_month, o.location_id, l.order_number, l.item_id,
+  SELECT d.the_year, d.year_month, d.weekday, o.location_id, l.order_number, l.item_id,
          {dec('l.qty')} AS qty, {dec('l.amount')} AS amount
   FROM sales_order_lines l
   JOIN sales_orders o ON l.order_number = o.order_number
@@ -455,3 +469,9 @@ SELECT the_year, {to_double('total')} AS sum_amount, {to_double('prev')} AS prev
        {pct('total - prev', 'prev')} AS growth_pct
 FROM p ORDER BY the_year
 """
+
+WEEKDAY_TOTALS_SQL = f"""
+SELECT weekday, {to_double('sum(amount)')} AS sum_amount,
+       CAST(count(DISTINCT order_number) AS BIGINT) AS order_count
+FROM {_JOINED} AS j GROUP BY weekday ORDER BY weekday
+"""

@@ -43,6 +43,7 @@ CASES = [
     ("sales_join_coverage", sales.run_join_coverage, sales.JOIN_COVERAGE_SQL),
     ("sales_location_yearly_totals", sales.run_location_yearly_totals, sales.LOCATION_YEARLY_TOTALS_SQL),
     ("sales_yearly_growth", sales.run_yearly_growth, sales.YEARLY_GROWTH_SQL),
+    ("sales_weekday_totals", sales.run_weekday_totals, sales.WEEKDAY_TOTALS_SQL),
     ("weblog_query_url_count", weblog.run_query_url_count, weblog.QUERY_URL_COUNT_SQL),
     ("weblog_query_url_share", weblog.run_query_url_share, weblog.QUERY_URL_SHARE_SQL),
     ("weblog_prefix_share", weblog.run_prefix_share, weblog.PREFIX_SHARE_SQL),
