@@ -122,6 +122,26 @@ def _has_letter(text: str | None) -> bool:
     return text is not None and any(map(str.isalpha, text))
 
 
+def _predict(column: pa.Array, model: LanguageModel) -> tuple[list[str], np.ndarray]:
+    """Language and score of each text."""
+    names, scores = [], []
+    for start in range(0, len(column), 512):
+        some = column.slice(start, 512)
+        best, score = np.zeros(len(some), int), np.zeros(len(some))
+        known = np.zeros(len(some), bool)
+        if model.languages:
+            counts = np.stack(list(trigram_counts(some)))
+            odds = model.scores(counts)
+            best = odds.argmax(axis=1)
+            score = odds[np.arange(len(some)), best]
+            known = counts[:, 1:].any(axis=1)  # has letters or other non-ASCII characters
+        for text, b, s, maybe in zip(some, best.tolist(), score.tolist(), known.tolist()):
+            letters = maybe and _has_letter(text.as_py())
+            names.append(model.languages[b] if letters else UNDETERMINED)
+            scores.append(s if letters else 0.0)
+    return names, np.array(scores, float)
+
+
 def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text",
              ambiguous_below: float = 0.6) -> DataFrame:
     """One row (key, lang_pred, score, ambiguous) per row of ``docs``, from the whole text."""
@@ -131,26 +151,22 @@ def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: s
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                names, scores = [], []
-                for start in range(0, part.num_rows, 512):
-                    some = part.column("text").slice(start, 512)
-                    counts = np.stack(list(trigram_counts(some)))
-                    known = counts[:, 1:].any(axis=1)  # has letters or other non-ASCII characters
-                    if not model.languages:
-                        names += [UNDETERMINED] * len(some)
-                        scores += [0.0] * len(some)
-                        continue
-                    odds = model.scores(counts)
-                    best = odds.argmax(axis=1)
-                    plain = np.array([bool(k) for k in known])
-                    for i, (b, ok) in enumerate(zip(best.tolist(), plain.tolist())):
-                        ok = ok and _has_letter(some[i].as_py())
-                        names.append(model.languages[b] if ok else UNDETERMINED)
-                        scores.append(float(odds[i, b]) if ok else 0.0)
-                score = np.array(scores, float)
+                names, score = _predict(part.column("text"), model)
                 unsure = (score < ambiguous_below) & (np.array(names, object) != UNDETERMINED)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(names, pa.string()), pa.array(score), pa.array(unsure.astype(bool))],
                     names=[key, "lang_pred", "score", "ambiguous"])
 
     return rows.mapInArrow(predict, f"`{key}` {kind}, lang_pred string, score double, ambiguous boolean")
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text is in one of the model's languages; texts without a letter go."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, text):
+                names, _ = _predict(part.column(text), model)
+                yield part.filter(pa.array([n != UNDETERMINED for n in names], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -10,11 +10,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import language, licenses, packing, quality, secrets, token_counts
+from quarry.llm import decontaminate, language, licenses, packing, quality, repeats, secrets, set_join, token_counts, vectors
 from quarry.sources import read_table
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_path(name: str) -> str:
+    """Path of a tokenizer file."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
@@ -25,7 +26,7 @@ def _fold(parts: int) -> Column:
 
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of at most 4096 tokens."""
-    return packing.pack_documents(read_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"))
+    return packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_path("word_bpe_49k.json"))
 
 
 def predict_language(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,7 +40,7 @@ def predict_language(spark: SparkSession, folder: str) -> DataFrame:
 
 def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of every document."""
-    return token_counts.count_tokens(read_table(spark, folder, "documents"), _tokenizer("piece_bpe_32k.model"))
+    return token_counts.count_tokens(read_table(spark, folder, "documents"), tokenizer_path("piece_bpe_32k.model"))
 
 
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,3 +61,25 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licence texts and notices in every document."""
     return licenses.find_licenses(read_table(spark, folder, "documents"), licenses.known_digests(spark))
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark passages in every document, and which documents they contaminate."""
+    found = decontaminate.find_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return decontaminate.report(found).select(
+        "doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated", "spans")
+
+
+def link_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate embeddings within each label, one row per vector."""
+    return vectors.link_vectors(read_table(spark, folder, "embeddings"))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 35 words or more that occur elsewhere."""
+    return repeats.remove_repeats(read_table(spark, folder, "documents"), with_text=False).drop("kept")
+
+
+def link_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate documents by their sets of five-word shingles, one row per document."""
+    return set_join.similar_texts(read_table(spark, folder, "documents"))
