@@ -36,6 +36,7 @@ from quarry.session import run_folder
 CELL_TEXTS = 5000  # texts of a cluster joined in one task
 BITS = 1024        # of a token bitmap
 FANOUT = 8
+PORTION = 500_000  # tokens looked up at once
 
 
 def shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -77,7 +78,8 @@ class _Sets:
         total = self.sizes[i] + self.sizes[j]
         found = 100 * most >= percent * (total - most)
         maybe = np.flatnonzero(found)
-        for at in np.array_split(maybe, len(maybe) // 4096 + 1):
+        read = np.cumsum(self.lengths[i[maybe]])  # in portions of about PORTION tokens
+        for at in np.split(maybe, np.searchsorted(read, np.arange(PORTION, read[-1], PORTION))) if len(maybe) else ():
             if not len(at):
                 continue
             n = self.lengths[i[at]]
@@ -141,8 +143,8 @@ def _traverse(sets: _Sets, links: _Links, left: np.ndarray, right: np.ndarray, p
         return low, high
 
     def walk(level: int, a: np.ndarray, b: np.ndarray) -> None:
-        for at in range(0, len(a), 50_000):  # depth first in portions, so what is found prunes the rest
-            i, j = a[at:at + 50_000], b[at:at + 50_000]
+        for at in range(0, len(a), 4096):  # depth first in portions, so what is found prunes the rest
+            i, j = a[at:at + 4096], b[at:at + 4096]
             x, y = trees[0][level], trees[1][level]
             (low_x, high_x), (low_y, high_y) = labels(trees[0], level), labels(trees[1], level)
             apart = (low_x[i] != high_y[j]) | (high_x[i] != low_y[j])
