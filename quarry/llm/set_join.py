@@ -1,9 +1,9 @@
 """Texts with similar sets of word n-grams, joined by signature trees.
 
 1. Each text's distinct n-grams (shingles) are counted across the corpus; one that no other text has
-   cannot be common to a pair. With those first, and the others in the order of their hashes, two texts
-   as similar as asked for must share one of their first few shingles. Most texts have nothing to share
-   there and are done.
+   cannot be common to a pair. With those first and the most common ones last, two texts as similar as
+   asked for must share one of their first few shingles. Most texts have nothing to share there and are
+   done, and a line that very many texts hold brings none of them together.
 2. The rest fall into clusters of texts that share such shingles, directly or over others.
 3. In a cluster, a tree over its texts holds in each node the OR of their token bitmaps and the range of
    their sizes. Two trees are traversed together; a pair of nodes is dropped when the largest overlap
@@ -28,12 +28,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.components import components
-from quarry.llm.shards import SENT, contains, deal, received, repeated, send, short, text_slices
+from quarry.llm.shards import SENT, contains, deal, levels, received, repeated, send, short, text_slices
 from quarry.llm.words import _BASES, LOWER, NOT_SPACE, U64, Words, _ranges, mix, slices, split
 from quarry.operators.reuse import reuse
 from quarry.session import run_folder
 
-CELL_TEXTS = 5000  # texts of a cluster joined in one task
+CELL_TEXTS = 5000  # texts of a cluster joined in one task, and their shingles
+CELL_TOKENS = 1_000_000
 BITS = 1024        # of a token bitmap
 FANOUT = 8
 PORTION = 500_000  # tokens looked up at once
@@ -250,26 +251,30 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 75, key: str = "do
         return send(texts.column("shard")[0].as_py(), short(np.concatenate([np.zeros(0, U64), *found]), buckets), buckets, False)
 
     def select(texts: pa.Table, notes: pa.Table) -> pa.Table:
-        shared, out = received(notes, False), {x: [] for x in ("size", "tokens", "probes", "hash", "check")}
+        shared, common, out = received(notes, False), levels(notes), {x: [] for x in ("size", "tokens", "probes", "hash", "check")}
         for part in text_slices(texts, slices):
             owner, hashes = shingles(split(part.column("text"), NOT_SPACE, LOWER), n)
-            live = contains(shared, short(hashes, buckets))
+            keys = short(hashes, buckets)
+            live = contains(shared, keys)
+            level = np.zeros(len(keys), np.uint8)
+            level[live] = common[np.searchsorted(shared, keys[live])]
             cuts = np.searchsorted(owner, np.arange(part.num_rows + 1))
             for lo, hi in zip(cuts[:-1], cuts[1:]):
                 tokens = hashes[lo:hi][live[lo:hi]]
                 size = int(hi - lo)
                 first = size - -(-percent * size // 100) + 1 - (size - len(tokens))  # shared ones among the first
                 use = size > 0 and first > 0
+                rarest = np.argsort(level[lo:hi][live[lo:hi]], kind="stable")[:max(first, 0)]
                 out["size"].append(size)
                 out["tokens"].append(tokens.tobytes() if use else None)
-                out["probes"].append(tokens[:first].view(np.int64).tolist() if use else None)
+                out["probes"].append(tokens[rarest].view(np.int64).tolist() if use else None)
                 every = mix(hashes[lo:hi])
                 out["hash"].append(int(every.sum().view(np.int64)) if use else None)
                 out["check"].append(int(mix(every + U64(1)).sum().view(np.int64)) if use else None)
         return pa.table({"id": texts.column("key"), "size": pa.array(out["size"], pa.int64()),
                          "tokens": pa.array(out["tokens"], pa.binary()), "probes": pa.array(out["probes"], pa.list_(pa.int64())), "hash": pa.array(out["hash"], pa.int64()), "check": pa.array(out["check"], pa.int64())})
 
-    shared = repeated(dealt.each(offer, SENT), whole=False)
+    shared = repeated(dealt.each(offer, SENT), whole=False, levelled=True)
     chosen = reuse(dealt.each(select, "id long, size long, tokens binary, probes array<long>, hash long, check long", shared),
                    "checkpoint", f"{folder}/texts")
     near = chosen.where(F.col("tokens").isNotNull() & F.col("id").isNotNull())
@@ -282,8 +287,9 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 75, key: str = "do
     met = posted.groupBy("probe").agg(F.min("id").alias("lead"), F.count("*").alias("n")).where("n > 1")
     clusters = components(posted.join(met, "probe").select(F.col("id").alias("a"), F.col("lead").alias("b")))
 
-    sizes = clusters.groupBy("component").count().select("component", F.ceil(F.col("count") / CELL_TEXTS).cast("int").alias("cells"))
-    members = texts.join(clusters, texts["id"] == clusters["node"]).join(sizes, "component").select(
+    cells = F.ceil(F.greatest(F.count("*") / CELL_TEXTS, F.sum(F.octet_length("tokens")) / (8 * CELL_TOKENS))).cast("int")
+    placed = texts.join(clusters, texts["id"] == clusters["node"])
+    members = placed.join(placed.groupBy("component").agg(cells.alias("cells")), "component").select(
         "id", "size", "tokens", F.col("component").alias("cluster"), "cells",
         F.pmod(F.xxhash64("id"), F.col("cells")).cast("int").alias("cell"))
     members = reuse(members, "checkpoint", f"{folder}/members")
@@ -302,11 +308,13 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 75, key: str = "do
                 travel = state.join(largest, "cluster").where("label != largest").select(*state.columns)
             else:
                 travel = state.join(counts.select(F.col("one.id").alias("id")), "id", "left_semi")
-            visits = travel.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cells") - 1))).where("other != cell")
-            # Visitors of one cell come to another together; the hosts are there for each such visit.
-            rounds = state.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cells") - 1))).where("other != cell")
-            both = visits.withColumn("group", F.xxhash64("cluster", "other", "cell")).withColumn("visitor", F.lit(True)).unionByName(
-                rounds.withColumn("group", F.xxhash64("cluster", "cell", "other")).withColumn("visitor", F.lit(False)))
+            # Visitors see every cell of their cluster; very many come in parties, and hosts meet each party.
+            parties = travel.groupBy("cluster").agg(cells.alias("parties"))
+            visits = travel.join(parties, "cluster").withColumn("party", F.pmod(F.xxhash64("id"), "parties").cast("int")).withColumn(
+                "cell", F.explode(F.sequence(F.lit(0), F.col("cells") - 1))).withColumn("visitor", F.lit(True))
+            hosts = state.join(parties, "cluster").withColumn(
+                "party", F.explode(F.sequence(F.lit(0), F.col("parties") - 1))).withColumn("visitor", F.lit(False))
+            both = visits.unionByName(hosts).withColumn("group", F.xxhash64("cluster", "cell", "party"))
             more = reuse(_join_groups(both, percent), "checkpoint", f"{folder}/edges{int(everyone)}")
             edges = edges.unionAll(more)
 

@@ -23,7 +23,7 @@ from quarry.llm.words import U64
 
 SHARD_BYTES = 8 << 20    # of text
 BUCKET_BYTES = 24 << 20  # of text whose hashes one bucket gets
-NOTES = "shard int, bucket int, hashes binary"
+NOTES = "shard int, bucket int, hashes binary, levels binary"
 
 
 @dataclass
@@ -104,8 +104,11 @@ def send(shard: int, hashes: np.ndarray, buckets: int, whole: bool, anchors: np.
 SENT = "shard int, bucket int, once binary, more binary, anchors binary"
 
 
-def repeated(sent: DataFrame, whole: bool, anchored: bool = False) -> DataFrame:
-    """Notes (shard, bucket, hashes) with the hashes of each shard that occur at least twice in all."""
+def repeated(sent: DataFrame, whole: bool, anchored: bool = False, levelled: bool = False) -> DataFrame:
+    """Notes to each shard with those of its hashes that occur at least twice in all.
+
+    ``levelled``: with how common each is, as the logarithm of the number of shards that sent it.
+    """
     kind = np.uint64 if whole else np.uint32
 
     def count(rows: pa.Table) -> pa.Table:
@@ -115,12 +118,17 @@ def repeated(sent: DataFrame, whole: bool, anchored: bool = False) -> DataFrame:
         live = np.unique(every[1:][every[1:] == every[:-1]])
         if anchored:
             live = live[np.isin(live, np.concatenate(read("anchors")))]
+        times = np.searchsorted(every, live, "right") - np.searchsorted(every, live)
+        level = np.log2(np.maximum(times, 1)).astype(np.uint8)
         live = live.astype(U64)
-        back = []
+        back, levels = [], []
         for a, b in zip(once, more):
             mine = np.concatenate((a, b)).astype(U64)
-            back.append(np.sort(mine[contains(live, mine)]).astype(kind).tobytes())
-        return pa.table({"shard": rows.column("shard"), "bucket": rows.column("bucket"), "hashes": pa.array(back, pa.binary())})
+            mine = np.sort(mine[contains(live, mine)])
+            back.append(mine.astype(kind).tobytes())
+            levels.append(level[np.searchsorted(live, mine)].tobytes() if levelled else None)
+        return pa.table({"shard": rows.column("shard"), "bucket": rows.column("bucket"),
+                         "hashes": pa.array(back, pa.binary()), "levels": pa.array(levels, pa.binary())})
 
     return sent.groupBy("bucket").applyInArrow(count, NOTES)
 
@@ -128,10 +136,16 @@ def repeated(sent: DataFrame, whole: bool, anchored: bool = False) -> DataFrame:
 def received(notes: pa.Table, whole: bool) -> np.ndarray:
     """The sorted hashes that notes carry, in the form in which they were sent."""
     parts = []
+    notes = notes.sort_by("bucket")  # buckets are ranges of the hashes, so the parts follow each other
     for bucket, data in zip(notes.column("bucket").to_pylist(), notes.column("hashes").to_pylist()):
         hashes = np.frombuffer(data, np.uint64 if whole else np.uint32).astype(U64)
         parts.append(hashes if whole else hashes | U64(bucket << 32))
-    return np.sort(np.concatenate(parts)) if parts else np.zeros(0, U64)
+    return np.concatenate(parts) if parts else np.zeros(0, U64)
+
+
+def levels(notes: pa.Table) -> np.ndarray:
+    """How common the hashes of ``received`` are, in its order."""
+    return np.frombuffer(b"".join(notes.sort_by("bucket").column("levels").to_pylist()), np.uint8)
 
 
 def text_slices(texts: pa.Table, cut: Callable) -> Iterator[pa.RecordBatch]:
