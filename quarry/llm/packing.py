@@ -29,7 +29,7 @@ from quarry.llm.words import slices
 from quarry.operators.reuse import reuse
 from quarry.session import run_folder
 
-MAX_WORDS = 500_000  # words whose ids a Python worker keeps
+MAX_WORDS = 1_200_000  # words whose ids a Python worker keeps
 RANKED = 50_000      # pieces of one length ranked in one window partition
 
 
