@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import operator
-import warnings
 from collections.abc import Sequence
 from functools import reduce
 
@@ -70,25 +69,19 @@ def int_mean(c: Column | str) -> Column:
     return F.call_function("div", F.sum(value), F.when(F.count(value) > 0, F.count(value)))
 
 
-def register_int_mean(spark: SparkSession, name: str = "myavg", jar: str | None = None) -> str:
+def register_int_mean(spark: SparkSession, name: str = "myavg", jar: str | None = None, use_pandas: bool = False) -> None:
     """Register the integer mean under a SQL name so that ``SELECT myavg(age)`` works.
 
-    The JVM aggregate (see :mod:`quarry.operators.udaf`) is used whenever it can be built or
-    a prebuilt ``jar`` is given: it merges partial buffers like a native aggregate. Without
-    a JDK compiler the name is bound to a grouped-aggregate pandas UDF instead, which Spark
-    evaluates with each group whole in one task; that fallback suits small groups only.
-    Returns ``"jvm"`` or ``"pandas"``, the implementation registered.
+    The JVM aggregate (see :mod:`quarry.operators.udaf`) merges partial buffers like a native one. It
+    needs a JDK compiler or a prebuilt ``jar``; without either this fails. ``use_pandas`` registers a
+    grouped-aggregate pandas UDF instead, which Spark evaluates with each group whole in one task.
     """
     from quarry.operators.udaf import register_jvm_int_mean
 
-    try:
-        register_jvm_int_mean(spark, name, jar)
-        return "jvm"
-    except Exception as exc:
-        # No compiler, or a session that refuses added jars: keep the SQL name working.
-        warnings.warn(f"integer mean falls back to a pandas aggregate: {exc}", RuntimeWarning, stacklevel=2)
+    if use_pandas:
         spark.udf.register(name, _pandas_int_mean)
-        return "pandas"
+    else:
+        register_jvm_int_mean(spark, name, jar)
 
 
 @F.pandas_udf(T.LongType())

@@ -4,24 +4,24 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def block_size_for(df: DataFrame, order_col: str, rows_per_block: int = 1 << 20) -> int:
-    """A block width giving about ``rows_per_block`` rows per block if ``order_col`` values are
-    spread evenly between their minimum and maximum (one small aggregate job)."""
-    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
-                   F.count(order_col).alias("n")).first()
-    if stats is None or stats.n == 0:
-        return rows_per_block
-    width = int(stats.hi) - int(stats.lo) + 1
-    blocks = max(1, math.ceil(stats.n / rows_per_block))
-    return max(1, math.ceil(width / blocks))
+def block_bounds(df: DataFrame, order_col: str, rows_per_block: int = 1 << 20) -> list[float]:
+    """Order values that cut ``df`` into blocks of about ``rows_per_block`` rows, however unevenly the
+    values are spread (one pass for approximate quantiles; one bound per block comes back)."""
+    blocks = math.ceil(df.count() / rows_per_block)
+    if blocks < 2:
+        return []
+    inner = df.approxQuantile(order_col, [i / blocks for i in range(1, blocks)], 0.1 / blocks)
+    return sorted(set(inner))
 
 
 def prior_running_max(df: DataFrame, order_col: str, value_col: str, out_col: str = "prior_max",
-                      block_size: int | None = 1 << 20, block_source: DataFrame | None = None) -> DataFrame:
+                      block_size: int | None = 1 << 20, block_source: DataFrame | None = None,
+                      rows_per_block: int = 1 << 20) -> DataFrame:
     """Add the largest ``value_col`` among rows with a strictly smaller ``order_col``.
 
     ``order_col`` must be unique in ``df`` and integral. A window over the whole table
@@ -30,14 +30,18 @@ def prior_running_max(df: DataFrame, order_col: str, value_col: str, out_col: st
     over the block maxima, which is a small table of one row per block, and (3) an
     exclusive running maximum inside each block, partitioned by block. The answer is the
     greater of (2) and (3); null when no earlier row exists. With ``block_size=None`` the
-    width is chosen from the data by :func:`block_size_for`, which keeps blocks near a million
-    rows even when the order values are sparse. ``block_source`` (default ``df``) is any frame
+    blocks are cut at quantiles of the data by :func:`block_bounds`, which keeps them near a million
+    rows however the order values are spread. ``block_source`` (default ``df``) is any frame
     with the same order and value columns whose maxima per block are the same, e.g. the raw
     rows before ``df`` removed copies: its block maxima then need no shuffle by order value.
     """
-    if block_size is None:
-        block_size = block_size_for(df, order_col)
+    bounds = block_bounds(df if block_source is None else block_source, order_col, rows_per_block) if block_size is None else []
+
     def block_of(frame: DataFrame) -> DataFrame:
+        if block_size is None:
+            splits = [-math.inf, *(bounds or [0.0]), math.inf]
+            cut = Bucketizer(splits=splits, inputCol="_order", outputCol="_block", handleInvalid="keep")
+            return cut.transform(frame.withColumn("_order", F.col(order_col).cast("double"))).drop("_order")
         return frame.withColumn("_block", F.floor(F.col(order_col) / F.lit(block_size)).cast("long"))
 
     blocked = block_of(df)

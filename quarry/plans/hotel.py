@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -190,7 +191,7 @@ def _staged_report(spark: SparkSession, folder: str, name: str, build, write) ->
     work = run_folder(spark, name)
     source = table_path(folder, TABLE)
     stage_clean(spark, read_table(spark, folder, TABLE), f"{work}/clean", source)
-    report = build(read_staged(spark, f"{work}/clean")).persist()
+    report = build(read_staged(spark, f"{work}/clean"))
     write(report, f"{work}/report", source)
     return report
 
@@ -243,16 +244,6 @@ def run_province_extremes_checkpointed(spark: SparkSession, folder: str) -> Data
     return province_extremes(read_table(spark, folder, TABLE), "checkpoint", counts_folder)
 
 
-def run_province_extremes_cached(spark: SparkSession, folder: str) -> DataFrame:
-    """Rarest and commonest province, the counts cached in memory and on disk."""
-    return province_extremes(read_table(spark, folder, TABLE), "cache")
-
-
-def run_province_extremes_persisted(spark: SparkSession, folder: str) -> DataFrame:
-    """Rarest and commonest province, the counts persisted in memory only."""
-    return province_extremes(read_table(spark, folder, TABLE), "persist")
-
-
 def run_null_marker_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per field of the raw listings: rows holding the NULL marker and empty rows."""
     return null_marker_profile(read_table(spark, folder, TABLE))
@@ -278,40 +269,46 @@ def run_metric_median_approx(spark: SparkSession, folder: str) -> DataFrame:
     return metric_median_approx(clean(read_table(spark, folder, TABLE)))
 
 
-def _table_exists(spark: SparkSession, table: str) -> bool:
-    try:
-        spark.read.parquet(table)
-        return True
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return False
-        raise
-
+def _published(spark: SparkSession, table: str) -> tuple[int, str | None]:
+    """Number and path of the newest complete version of a table, or 0 and None if there is none yet.
 
-def upsert_latest(spark: SparkSession, incoming: DataFrame, table: str, exists: bool | None = None) -> DataFrame:
-    """Merge ``incoming`` listings into the Parquet table at ``table``, keyed by hotel_id.
-
-    The current table (if any) and the new rows are merged with :func:`latest_listing`; the
-    merged result is checkpointed to cut its lineage from the table it replaces, then
-    written over the table. Re-running with the same input leaves the table unchanged.
-    ``exists`` says whether the table is already there; ``None`` looks.
+    A version is complete once its writer has left the success marker. A folder that holds other data but
+    no complete version is not taken for an empty table.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(table)
+    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    found = [x.getPath() for x in files.listStatus(path)] if files.exists(path) else []
+    versions = {int(p.getName().removeprefix("version-")): p for p in found if p.getName().startswith("version-")}
+    complete = [n for n, p in versions.items() if files.exists(spark._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))]
+    if found and not versions:
+        raise ValueError(f"{table} holds something other than a versioned table")
+    newest = max(versions, default=0)
+    return newest, versions[max(complete)].toString() if complete else None
+
+
+def upsert_latest(spark: SparkSession, incoming: DataFrame, table: str) -> DataFrame:
+    """Merge ``incoming`` listings into the table at ``table``, keyed by hotel_id, and return it.
+
+    The newest complete version and the new rows are merged with :func:`latest_listing` and written as
+    a further version. Readers and later merges use it only once it is complete, so a write that breaks
+    off leaves the table as it was. Re-running with the same input gives the same rows.
     """
-    shared_root(spark)
-    if exists is None:
-        exists = _table_exists(spark, table)
-    if exists:
-        current = spark.read.parquet(table).select(*HOTEL_FIELDS)
-        merged = latest_listing(current.unionByName(incoming.select(*HOTEL_FIELDS))).checkpoint(eager=True)
-    else:
-        merged = latest_listing(incoming)
-    merged.write.mode("overwrite").parquet(table)
-    return spark.read.parquet(table)
+    newest, current = _published(spark, table)
+    rows = incoming.select(*HOTEL_FIELDS)
+    if current:
+        rows = spark.read.parquet(current).select(*HOTEL_FIELDS).unionByName(rows)
+    version = f"{table}/version-{newest + 1:06d}"
+    latest_listing(rows).write.parquet(version)
+    return spark.read.parquet(version)
 
 
 def run_latest_listing(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge relisted hotels into a table with the latest listing per hotel id."""
+    """Load the undated listings into a table keyed by hotel id, then merge the dated ones into it."""
     table = f"{run_folder(spark, 'hotel_latest_listing')}/table"
-    return upsert_latest(spark, read_table(spark, folder, TABLE), table, exists=False)
+    hotels = read_table(spark, folder, TABLE)
+    undated = F.coalesce(is_marker("updated_on"), F.lit(True)) | F.col("updated_on").isNull()
+    upsert_latest(spark, hotels.where(undated), table)
+    return upsert_latest(spark, hotels.where(~undated), table)
 
 
 # Fields the five staged reports read.
@@ -321,20 +318,21 @@ REPORT_FIELDS = ["province", "city", "star", "total_nights", "stayed_nights", "d
 STAGED_OUTPUTS = ["clean", "province_counts", "star_classes", "occupancy", "top_metric", "direct_success"]
 
 
-def staged_reports(spark: SparkSession, source: str, output_root: str) -> DataFrame:
+def staged_reports(spark: SparkSession, source: str, output_root: str,
+                   level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> DataFrame:
     """End-to-end hotel job: clean once, stage, derive five reports from the staged copy.
 
     Writes six folders under ``output_root`` (each replaced on a rerun) and returns one row
     per folder with the number of data rows written. Row counts are observed while writing,
     so no folder is read twice. The staged text is parsed once: the ten fields the reports
-    use are kept (memory, then local disk) and released at the end; a lost block is re-read
+    use are kept at storage ``level`` and released at the end; a lost block is re-read
     from the staged files. Once the kept copy is filled, the five report jobs are submitted
     together, so the cluster runs them side by side instead of one after another.
     """
     root = output_root.rstrip("/")
     hotels = spark.read.parquet(source)
     counts = {"clean": stage_clean(spark, hotels, f"{root}/clean", source)}
-    staged = read_staged(spark, f"{root}/clean").select(*REPORT_FIELDS).persist()
+    staged = read_staged(spark, f"{root}/clean").select(*REPORT_FIELDS).persist(level)
     staged.count()
     reports = {
         "province_counts": (count_by_province(staged), None),

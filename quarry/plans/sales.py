@@ -10,16 +10,14 @@ Plan shape: the calendar is a fixed-size dimension (one row per day); after a ro
 check it is broadcast into the header scan. Order lines, the big side, are first combined per
 order (sum, max) wherever the report allows; that partial aggregate is already hash
 partitioned by order number, so the join with the headers reuses it and ships about one row
-per order instead of one per line. Repeated headers are counted first and multiply the
-order's sums, so copies never multiply rows in the totals. Skewed keys are split by adaptive
-execution; :func:`save_bucketed` removes the join's shuffles for repeated runs.
+per order instead of one per line. Skewed keys, such as a header repeated very often, are
+split by adaptive execution; :func:`save_bucketed` removes the join's shuffles for repeated runs.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from quarry.functions.numerals import DECIMAL_NUMERAL, decimal_numeral, exact_double, is_decimal_numeral
 from quarry.functions.rates import percent_half_up
@@ -34,14 +32,12 @@ from quarry.sources.sinks import write_staged_csv
 DATES, ORDERS, LINES = "sales_dates", "sales_orders", "sales_order_lines"
 
 # Yearly totals in SQL over the three inputs registered as views. Lines are summed per
-# order and header copies are counted before the join (one row per order crosses the
-# shuffle); an order's sums are then multiplied by its copies, as joining every line to
-# every copy would add them up.
+# order before the join, so one row per order crosses the shuffle; each copy of a header
+# then adds the order's sums once more, as joining every line to every copy would.
 YEARLY_TOTALS_SQL = """
 WITH dated AS (
-  SELECT o.order_number, d.the_year, count(*) AS copies
+  SELECT o.order_number, d.the_year
   FROM sales_orders o JOIN sales_dates d ON o.date_id = d.date_id
-  GROUP BY o.order_number, d.the_year
 ),
 per_order AS (
   SELECT order_number,
@@ -51,10 +47,8 @@ per_order AS (
   GROUP BY order_number
 )
 SELECT d.the_year,
-       CAST(CAST(sum(CAST(p.qty AS DECIMAL(27, 10)) * CAST(d.copies AS DECIMAL(10, 0))) AS STRING)
-            AS DOUBLE) AS sum_qty,
-       CAST(CAST(sum(CAST(p.amount AS DECIMAL(27, 10)) * CAST(d.copies AS DECIMAL(10, 0))) AS STRING)
-            AS DOUBLE) AS sum_amount,
+       CAST(CAST(sum(p.qty) AS STRING) AS DOUBLE) AS sum_qty,
+       CAST(CAST(sum(p.amount) AS STRING) AS DOUBLE) AS sum_amount,
        count(DISTINCT p.order_number) AS order_count
 FROM per_order p JOIN dated d ON p.order_number = d.order_number
 GROUP BY d.the_year
@@ -91,24 +85,6 @@ def dated_orders(orders: DataFrame, dates: DataFrame) -> DataFrame:
     return orders.join(calendar, "date_id").select("order_number", "location_id", *date_fields)
 
 
-def header_copies(orders: DataFrame, dates: DataFrame) -> DataFrame:
-    """Distinct dated headers, each with ``copies``: how often it is repeated.
-
-    Every copy of a header repeats its order's lines, so a sum over joined rows is the
-    order's sum times the copies. Counting copies first (combined map-side, so even a header
-    repeated a billion times becomes one row per partition) keeps a heavily repeated header
-    from multiplying rows in the join.
-    """
-    dated = dated_orders(orders, dates)
-    return dated.groupBy(*[c for c in dated.columns]).agg(F.count(F.lit(1)).alias("copies"))
-
-
-def times_copies(value: str, copies: str = "copies"):
-    """``value * copies`` as an exact decimal: (27,10) x (10,0) stays within 38 digits, so
-    Spark does not round the product. A per-order sum beyond 10**17 fails the cast loudly."""
-    return F.col(value).cast(DecimalType(27, 10)) * F.col(copies).cast(DecimalType(10, 0))
-
-
 def parsed_lines(lines: DataFrame) -> DataFrame:
     return lines.select("order_number", "item_id", decimal_numeral("qty").alias("qty"),
                         decimal_numeral("amount").alias("amount"))
@@ -127,10 +103,8 @@ def per_order(lines: DataFrame) -> DataFrame:
 
 
 def _orders_joined(dates: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per-order sums joined to the distinct dated headers, with the sums of all joined rows
-    (``qty_all``, ``amount_all``: the order's sums times its header copies)."""
-    joined = per_order(lines).join(header_copies(orders, dates), "order_number")
-    return joined.withColumn("qty_all", times_copies("qty")).withColumn("amount_all", times_copies("amount"))
+    """Per-order sums joined to every dated header; each copy of a header repeats the sums."""
+    return per_order(lines).join(dated_orders(orders, dates), "order_number")
 
 
 def totals_by(dates: DataFrame, orders: DataFrame, lines: DataFrame, keys: list[str],
@@ -138,8 +112,8 @@ def totals_by(dates: DataFrame, orders: DataFrame, lines: DataFrame, keys: list[
     """Totals of joined lines per ``keys`` (year, month, store ...), from per-order sums."""
     aggs = []
     if with_qty:
-        aggs.append(exact_double(F.sum("qty_all")).alias("sum_qty"))
-    aggs += [exact_double(F.sum("amount_all")).alias("sum_amount"),
+        aggs.append(exact_double(F.sum("qty")).alias("sum_qty"))
+    aggs += [exact_double(F.sum("amount")).alias("sum_amount"),
              F.count_distinct("order_number").alias("order_count")]
     return _orders_joined(dates, orders, lines).groupBy(*keys).agg(*aggs)
 
@@ -155,7 +129,7 @@ def yearly_growth(dates: DataFrame, orders: DataFrame, lines: DataFrame) -> Data
     The previous year is the preceding year present in the data. The window runs over the
     yearly totals, one row per calendar year, so it stays small however large the input.
     """
-    totals = _orders_joined(dates, orders, lines).groupBy("the_year").agg(F.sum("amount_all").alias("total"))
+    totals = _orders_joined(dates, orders, lines).groupBy("the_year").agg(F.sum("amount").alias("total"))
     prev = F.lag("total").over(Window.orderBy("the_year"))
     with_prev = totals.withColumn("prev", prev)
     return with_prev.select(
@@ -190,7 +164,7 @@ def yearly_max_line(dates: DataFrame, orders: DataFrame, lines: DataFrame) -> Da
 def yearly_max_order(dates: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Largest order per year, an order being the exact sum of its joined lines."""
     orders_sum = _orders_joined(dates, orders, lines).groupBy("the_year", "order_number") \
-        .agg(F.sum("amount_all").alias("order_amount")).where(F.col("order_amount").isNotNull())
+        .agg(F.sum("amount").alias("order_amount")).where(F.col("order_amount").isNotNull())
     return orders_sum.groupBy("the_year").agg(exact_double(F.max("order_amount")).alias("max_order_amount")) \
         .orderBy("the_year")
 
@@ -215,8 +189,8 @@ def item_totals(dates: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFr
 
     Lines meet the distinct headers once each and are weighted by the header's copies.
     """
-    joined = parsed_lines(lines).join(header_copies(orders, dates), "order_number")
-    return joined.groupBy("the_year", "item_id").agg(F.sum(times_copies("amount")).alias("total")) \
+    joined = parsed_lines(lines).join(dated_orders(orders, dates), "order_number")
+    return joined.groupBy("the_year", "item_id").agg(F.sum("amount").alias("total")) \
         .where(F.col("total").isNotNull())
 
 

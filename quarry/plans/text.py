@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import split_words
 from quarry.operators.aggregates import count_by
 from quarry.operators.ranking import top_k
+from quarry.operators.reuse import reuse
 from quarry.session import run_folder
 from quarry.sources.files import read_table, table_path
 from quarry.sources.sinks import write_text_lines
@@ -38,8 +39,9 @@ def word_count_top(lines: DataFrame, k: int = 20, column: str = "line") -> DataF
 
 def run_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Count words and write the rendered lines as a text file; returns the counts."""
-    counts = word_count(read_table(spark, folder, TABLE)).persist()
-    write_text_lines(counts, "line", f"{run_folder(spark, 'word_count')}/lines", table_path(folder, TABLE))
+    work = run_folder(spark, "word_count")
+    counts = reuse(word_count(read_table(spark, folder, TABLE)), "checkpoint", f"{work}/counts")
+    write_text_lines(counts, "line", f"{work}/lines", table_path(folder, TABLE))
     return counts
 
 

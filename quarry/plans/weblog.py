@@ -16,7 +16,7 @@ from quarry.functions.rates import percent_half_up
 from quarry.functions.text import prefix
 from quarry.operators.aggregates import count_by, share_of_total
 from quarry.operators.ranking import top_k
-from quarry.operators.running import block_size_for, prior_running_max
+from quarry.operators.running import prior_running_max
 from quarry.operators.sessions import sessionize
 from quarry.plans.portable_sql import share
 from quarry.session import run_folder
@@ -138,11 +138,9 @@ def lateness_profile(visits: DataFrame, block_size: int | None = None) -> DataFr
     A row's lateness is the latest visit_time among rows with a smaller visit_id minus its
     own visit_time (0 if negative). Copies share a visit_id and visit_time, so ids are
     reduced to one row with a multiplicity first; the running maximum is then computed in
-    id blocks (see :func:`prior_running_max`), never in one task. The block width comes
-    from the id range and row count of the raw log unless given.
+    id blocks (see :func:`prior_running_max`), never in one task. The blocks are
+    cut at quantiles of the raw log's ids unless a width is given.
     """
-    if block_size is None:
-        block_size = block_size_for(visits, "visit_id")
     ids = visits.groupBy("visit_id").agg(F.max("visit_time").alias("t"), F.count(F.lit(1)).alias("mult"))
     raw = visits.select("visit_id", F.unix_micros("visit_time").alias("us"))
     prior = prior_running_max(ids.withColumn("us", F.unix_micros("t")), "visit_id", "us", "prior_us",

@@ -80,10 +80,10 @@ def sales_totals_stream(spark: SparkSession, lines_source: str, dates: DataFrame
     lines = stream_files(spark, lines_source, SALES_LINE_SCHEMA, "parquet", max_files_per_trigger)
     # The static side is hash-partitioned by order number once and kept, so each micro-batch
     # shuffles only its own lines to meet it instead of re-reading and re-shuffling all headers.
-    headers = sales.header_copies(orders, dates).repartition("order_number").persist()
+    headers = sales.dated_orders(orders, dates).repartition("order_number").persist()
     joined = sales.parsed_lines(lines).join(headers, "order_number")
     per_order = joined.groupBy("the_year", "order_number").agg(
-        F.sum(sales.times_copies("qty")).alias("qty"), F.sum(sales.times_copies("amount")).alias("amount"))
+        F.sum("qty").alias("qty"), F.sum("amount").alias("amount"))
     if continuous:
         return append_changelog(per_order, changelog, checkpoint, continuous=True)
     try:
@@ -183,7 +183,7 @@ def late_allowance_from_history(spark: SparkSession, history: DataFrame, minimum
     """How long to wait for late rows: the largest lateness seen in ``history`` (see
     :func:`quarry.plans.weblog.lateness_profile`), rounded up to whole hours."""
     worst = weblog.lateness_profile(history).first().max_lateness_s or 0
-    hours = max(minimum_hours, -(-worst // 3600))
+    hours = max(minimum_hours, -(-(worst + 1) // 3600))  # the profile drops parts of a second
     return f"{hours} hours"
 
 

@@ -19,8 +19,6 @@ CASES = [
     ("hotel_province_extremes", hotel.run_province_extremes, hotel.PROVINCE_EXTREMES_SQL),
     ("hotel_province_extremes_checkpointed", hotel.run_province_extremes_checkpointed,
      hotel.PROVINCE_EXTREMES_SQL),
-    ("hotel_province_extremes_cached", hotel.run_province_extremes_cached, hotel.PROVINCE_EXTREMES_SQL),
-    ("hotel_province_extremes_persisted", hotel.run_province_extremes_persisted, hotel.PROVINCE_EXTREMES_SQL),
     ("hotel_staged_reports", hotel.run_staged_reports, hotel.STAGED_REPORTS_SQL),
     ("hotel_null_marker_profile", hotel.run_null_marker_profile, hotel.NULL_MARKER_PROFILE_SQL),
     ("hotel_star_by_province", hotel.run_star_by_province, hotel.STAR_BY_PROVINCE_SQL),

@@ -85,7 +85,7 @@ def test_top_metric_skips_non_integers_and_breaks_ties_by_province(spark):
     assert hotel.top_metric(make_hotels(spark, [{"metric_21": "NULL"}])).count() == 0
 
 
-@pytest.mark.parametrize("mode", [None, "cache", "persist", "checkpoint"])
+@pytest.mark.parametrize("mode", [None, "checkpoint"])
 def test_extremes_ties_and_reuse_modes(spark, mode):
     rows = [{"province": p} for p in ["B", "A", "B", "A", "", "", "", "NULL", "NULL", "NULL", " "]]
     folder = f"{run_folder(spark, 'test_extremes')}/counts"
@@ -131,6 +131,18 @@ def test_latest_listing_prefers_dated_rows_and_is_stable(spark):
     assert merged == {"h1": "3", "h2": "7"}
 
 
+def test_a_broken_off_upsert_leaves_the_table_as_it_was(spark, tmp_path):
+    table = str(tmp_path / "table")
+    row = lambda i: {"hotel_id": f"h{i}", "updated_on": "2016-01-01"}
+    hotel.upsert_latest(spark, make_hotels(spark, [row(i) for i in range(5)]), table)
+    (tmp_path / "table" / "version-000002" / "_temporary").mkdir(parents=True)  # a writer died here
+    assert hotel.upsert_latest(spark, make_hotels(spark, [row(9)]), table).count() == 6
+    (tmp_path / "other").mkdir()
+    (tmp_path / "other" / "part-0.parquet").write_bytes(b"x")
+    with pytest.raises(ValueError):
+        hotel.upsert_latest(spark, make_hotels(spark, [row(9)]), str(tmp_path / "other"))
+
+
 def test_staged_reports_rerun_and_guard(spark, sf_tiny):
     source = table_path(sf_tiny, "hotel_records")
     root = run_folder(spark, "test_staged")

@@ -79,7 +79,7 @@ def test_sql_aggregate_is_a_partial_jvm_aggregate(spark):
     import contextlib
     import io
 
-    assert register_int_mean(spark, "myavg") == "jvm"
+    register_int_mean(spark, "myavg")
     spark.createDataFrame([("a", "1"), ("b", "2")], "g string, age string").createOrReplaceTempView("plan_ages")
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
@@ -88,10 +88,24 @@ def test_sql_aggregate_is_a_partial_jvm_aggregate(spark):
     assert "partial_myavg" in text and "Pandas" not in text
 
 
-def test_pandas_fallback_agrees(spark):
-    from quarry.operators.aggregates import _pandas_int_mean
+def test_word_count_sees_files_added_between_runs(spark, tmp_path):
+    folder = str(tmp_path)
+    for line, total in (("a b", 2), ("b c", 4)):
+        spark.createDataFrame([(1, line)], "line_id bigint, line string").write.mode("append").parquet(f"{folder}/text_lines.parquet")
+        assert sum(r.n for r in text.run_word_count(spark, folder).collect()) == total
+
+
+def test_integer_mean_needs_a_compiler_unless_pandas_is_asked_for(spark, monkeypatch):
+    from quarry.operators import udaf
+
+    monkeypatch.setattr(udaf, "_built", {})
+    monkeypatch.setattr(udaf.shutil, "which", lambda name: None)
+    with pytest.raises(RuntimeError, match="javac"):
+        register_int_mean(spark, "myavg_missing")
+
 
-    spark.udf.register("myavg_py", _pandas_int_mean)
+def test_pandas_aggregate_agrees(spark):
+    register_int_mean(spark, "myavg_py", use_pandas=True)
     df = spark.createDataFrame([("a", " 21"), ("a", "abc"), ("a", "-1"), ("b", "-7"), ("b", "0"), ("c", None)],
                                "g string, age string")
     df.createOrReplaceTempView("fallback_ages")

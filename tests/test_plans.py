@@ -75,6 +75,14 @@ def test_visitor_sessions_run_without_python_and_without_global_windows(spark, s
     assert "SinglePartition" not in text
 
 
-def test_header_copies_are_counted_before_the_join(spark, sf_tiny):
-    text = plan(sales.monthly_totals(*sales.load(spark, sf_tiny)))
-    assert "partial_count(1)" in text and "copies" in text
+def test_headers_are_shuffled_once(spark, sf_tiny):
+    import re
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(sales.monthly_totals(*sales.load(spark, sf_tiny)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # One for the lines' sums, one for the headers, two for distinct orders per month.
+    assert len(re.findall(r"^\(\d+\) Exchange\n.*\nArguments: hashpartitioning", text, flags=re.MULTILINE)) <= 4

@@ -166,6 +166,18 @@ def test_broadcast_only_after_the_size_check(spark):
     assert "BroadcastHashJoin" not in plans[1]
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_very_large_amounts_are_summed(spark, ansi):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        d, o, ln = frames(spark, CAL, [("O1", "L1", "2004-1-6")], [("O1", "1", "A", "1", "1", "100000000000000000000.00")] * 2)
+        assert sales.yearly_totals(spark, d, o, ln).first().sum_amount == 2e20
+        assert sales.monthly_totals(d, o, ln).first().sum_amount == 2e20
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
 def test_many_header_copies_multiply_sums_exactly(spark):
     copies = [("O1", "L1", "2004-1-6")] * 500 + [("O2", "L2", "2005-2-1")]
     d, o, ln = frames(spark, CAL, copies,

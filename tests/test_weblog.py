@@ -116,13 +116,20 @@ def test_results_do_not_depend_on_partitioning(spark, sf_tiny):
         assert sorted(map(tuple, weblog.prefix_share(raw.repartition(parts)).collect()), key=repr) == base
 
 
-def test_block_size_follows_the_id_spread(spark):
-    from quarry.operators.running import block_size_for
-
-    dense = spark.range(0, 10_000).withColumnRenamed("id", "k")
+def test_blocks_follow_the_data_not_the_id_range(spark):
+    from bisect import bisect_right
+    from collections import Counter
+
+    from quarry.operators.running import block_bounds
+
+    # One early id, then a dense range far away.
+    ids = [0, *range(10**9, 10**9 + 9_999)]
+    uneven = spark.createDataFrame([(i,) for i in ids], "k bigint")
+    bounds = block_bounds(uneven, "k", rows_per_block=1000)
+    assert max(Counter(bisect_right(bounds, i) for i in ids).values()) < 1500
+    rows = prior_running_max(uneven.selectExpr("k", "-k AS v"), "k", "v", block_size=None, rows_per_block=1000)
+    assert {r.prior_max for r in rows.where("k > 0").collect()} == {0}
     sparse = spark.range(0, 10_000).selectExpr("id * 1000 AS k")
-    assert block_size_for(dense, "k", rows_per_block=1000) == 1000
-    assert block_size_for(sparse, "k", rows_per_block=1000) == 999_901
     got = {r.k: r.prior_max for r in prior_running_max(sparse.selectExpr("k", "-k AS v"), "k", "v", block_size=None)
            .where("k < 3000").collect()}
     assert got == {0: None, 1000: 0, 2000: 0}
