@@ -14,7 +14,9 @@ rows are packed once each; an empty table gives no pieces.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
@@ -33,11 +35,16 @@ MAX_WORDS = 1_200_000  # words whose ids a Python worker keeps
 RANKED = 50_000      # pieces of one length ranked in one window partition
 
 
+# Letters that case folding maps one to one and normalisation leaves alone, then punctuation that
+# forms one run of its own. Apostrophes are left out, since "'s" is a run.
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#&]*)").fullmatch
+
+
 class WordEncoder:
     """Token ids as little-endian unsigned 32-bit bytes, kept per word.
 
-    For tokenizers that never join text across a space or a line break, such as those that drop
-    white space and split before encoding: a text's ids are then those of its words in a row.
+    For tokenizers that fold case, drop white space, encode runs of letters, digits and other characters
+    one by one and mark the last token of each run: a text's ids are then those of its words in a row.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -45,16 +52,35 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
+        self.known: dict[str, bytes] = {"": b""}
+        mark = json.loads(tokenizer_json)["model"].get("end_of_word_suffix")
+        if not mark:
+            raise ValueError("the tokenizer does not mark the ends of words")
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if token.endswith(mark)]] = True
+
+    def _learn(self, words: set[str]) -> None:
+        """Add the ids of ``words``; those of letters only are encoded as one text and cut at their ends."""
+        plain = [(w, m[1].lower(), m[2]) for w in words if (m := _PLAIN_WORD(w))]
+        letters = list({core for _, core, _ in plain}.difference(self.known))
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, "<u4")
+        ends = (4 * (np.flatnonzero(self.last[ids]) + 1)).tolist()
+        data = ids.tobytes()
+        self.known.update((w, data[a:b]) for w, a, b in zip(letters, [0, *ends], ends))
+        others = list(words.difference(w for w, _, _ in plain).union(tail for _, _, tail in plain).difference(self.known))
+        found = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        self.known.update((w, np.array(x.ids, "<u4").tobytes()) for w, x in zip(others, found))
+        self.known.update((w, self.known[core] + self.known[tail]) for w, core, tail in plain)
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text; null counts as empty."""
         if len(self.known) > MAX_WORDS:
-            self.known.clear()
-        if new := list(set(words).difference(self.known)):
-            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update((w, np.array(x.ids, "<u4").tobytes()) for w, x in zip(new, found))
-        return b"".join(map(self.known.__getitem__, words))
+            self.known = {"": b""}
+        words = [text.replace("\n", " ").split(" ") if text else [] for text in texts]
+        if new := set().union(*words).difference(self.known):
+            self._learn(new)
+        return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
 @lru_cache(maxsize=1)
@@ -77,8 +103,8 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, window: int, end_id: int, k
         for batch in batches:
             for part in slices(batch, "text"):
                 row, start, length, crc, total = [], [], [], [], []
-                for i, body in enumerate(part.column("text").to_pylist()):
-                    ids = (encoder.encode(body) if body else b"") + end
+                for i, body in enumerate(encoder.encode(part.column("text").to_pylist())):
+                    ids = body + end
                     for at in range(0, len(ids), 4 * window):
                         piece = ids[at:at + 4 * window]
                         row.append(i)

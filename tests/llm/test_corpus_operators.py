@@ -137,7 +137,8 @@ def test_token_counts_and_pieces_match_the_libraries(spark, odd_texts):
     from sentencepiece import SentencePieceProcessor
     from tokenizers import Tokenizer
 
-    texts = [*odd_texts, "<s>a</s>  b\t\n", "▁ x", "<|endoftext|>it's 12", "ΑΣ Σ́", "中文字符" * 50]
+    texts = [*odd_texts, "<s>a</s>  b\t\n", "▁ x", "<|endoftext|>it's 12", "ΑΣ Σ́", "中文字符" * 50,
+             "ẄX. ÄB!! don't it's#& J̌ x̂. İstanbul, ǅ a.b ÷× ª, µ, straße. ÿ é. e.́"]
     path = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
     model = SentencePieceProcessor(model_file=path)
     counts = {r.doc_id: (r.n_bytes, r.n_tokens) for r in token_counts.count_tokens(documents(spark, texts), path).collect()}
