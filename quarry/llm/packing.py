@@ -32,7 +32,7 @@ from quarry.operators.reuse import reuse
 from quarry.session import run_folder
 
 MAX_WORDS = 1_200_000  # words whose ids a Python worker keeps
-RANKED = 50_000      # pieces of one length ranked in one window partition
+RANKED = 5_000       # pieces of one length ranked in one window partition
 
 
 # Letters that case folding maps one to one and normalisation leaves alone, then punctuation that
@@ -207,9 +207,9 @@ def pack(pieces: DataFrame, window: int, key: str = "doc_id") -> DataFrame:
         histogram[row["length"]] = row["count"]
     places, _ = plan(histogram, window)
     places = places[np.lexsort((places[:, 1], places[:, 0]))]
-    cells = int(histogram.max() // RANKED) + 1
     # Ranks of a frequent length are counted in cells, each shifted by what the cells before it hold.
-    spread = pieces.withColumn("_cell", F.pmod(F.xxhash64(key, "start"), F.lit(cells)))
+    cells = F.split(F.lit(",".join(map(str, histogram // RANKED + 1))), ",").cast("array<int>")  # by length
+    spread = pieces.withColumn("_cell", F.pmod(F.xxhash64(key, "start"), F.get(cells, F.col("length").cast("int"))))
     before = Window.partitionBy("length").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
     shifts = spread.groupBy("length", "_cell").count().select(
         "length", "_cell", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_shift"))
