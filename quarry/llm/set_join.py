@@ -38,6 +38,7 @@ CELL_TOKENS = 1_000_000
 BITS = 1024        # of a token bitmap
 FANOUT = 8
 PORTION = 500_000  # tokens looked up at once
+PORTIONS = 256     # that copies of one text are dealt into
 
 
 def shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -279,9 +280,13 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 75, key: str = "do
                    "checkpoint", f"{folder}/texts")
     near = chosen.where(F.col("tokens").isNotNull() & F.col("id").isNotNull())
     # Equal sets are one text from here on, named by the smallest id.
-    names = near.groupBy("hash", "size", "check").agg(F.min("id").alias("name"))
-    named = reuse(near.select("id", "hash", "size", "check").join(names, ["hash", "size", "check"]).select("id", "name"),
-                  "checkpoint", f"{folder}/names")
+    # Copies of a very common text meet in portions: each hands in its smallest id and gets the name back.
+    same = ["hash", "size", "check"]
+    copies = near.select("id", *same, F.pmod(F.xxhash64("id"), F.lit(PORTIONS)).alias("portion"))
+    names = copies.groupBy(*same, "portion").agg(F.min("id").alias("least")).groupBy(*same).agg(
+        F.min("least").alias("name"), F.collect_list("portion").alias("portions"))
+    named = reuse(copies.join(names.select(*same, "name", F.explode("portions").alias("portion")), [*same, "portion"]).select(
+        "id", "name"), "checkpoint", f"{folder}/names")
     texts = near.join(named.where("id = name").select("id").distinct(), "id").dropDuplicates(["id"])
     posted = texts.select("id", F.explode("probes").alias("probe"))
     met = posted.groupBy("probe").agg(F.min("id").alias("lead"), F.count("*").alias("n")).where("n > 1")
