@@ -1,6 +1,6 @@
-"""Run one job from the command line and print its result.
+"""Run one job from the command line and print its result, or write it to a folder.
 
-    python -m quarry JOB DATA_FOLDER [--master local[8]] [--rows 20]
+    python -m quarry JOB DATA_FOLDER [--master local[8]] [--rows 20] [--output FOLDER]
 
 DATA_FOLDER holds the input tables as Parquet files named after the tables
 (``hotel_records.parquet``, ``weblog_visits.parquet`` ...). ``python -m quarry --list``
@@ -80,6 +80,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("folder", nargs="?", help="folder with the input tables as Parquet")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default: from spark-submit")
     parser.add_argument("--rows", type=int, default=20, help="rows to print")
+    parser.add_argument("--output", help="new folder to write the whole result to as Parquet, instead of printing")
     parser.add_argument("--list", action="store_true", help="list the jobs")
     args = parser.parse_args(argv)
     if args.list or not args.job:
@@ -90,7 +91,11 @@ def main(argv: list[str] | None = None) -> None:
     from quarry.session import build_session
 
     spark = build_session(f"quarry-{args.job}", master=args.master)
-    JOBS[args.job](spark, args.folder).show(args.rows, truncate=False)
+    result = JOBS[args.job](spark, args.folder)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows, truncate=False)
 
 
 if __name__ == "__main__":

@@ -8,7 +8,7 @@ from quarry.functions.numerals import (
     is_decimal_numeral,
     is_integer_numeral,
 )
-from quarry.functions.rates import hundredths_half_up, percent_half_up, percent_text, share_pct
+from quarry.functions.rates import hundredths_half_up, percent_half_up, percent_text
 from quarry.functions.text import (
     OTHER_STAR_CLASS,
     STAR_CLASSES,
@@ -21,6 +21,6 @@ from quarry.functions.text import (
 
 __all__ = [
     "EXACT_DECIMAL", "decimal_numeral", "exact_double", "integer_numeral", "is_decimal_numeral", "is_integer_numeral",
-    "hundredths_half_up", "percent_half_up", "percent_text", "share_pct",
+    "hundredths_half_up", "percent_half_up", "percent_text",
     "OTHER_STAR_CLASS", "STAR_CLASSES", "is_marker", "marker_count", "prefix", "split_words", "star_class",
 ]

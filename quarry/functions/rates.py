@@ -43,8 +43,3 @@ def percent_text(num: Column, den: Column) -> Column:
     whole = F.call_function("div", F.abs(h), F.lit(100)).cast("string")
     frac = F.lpad((F.abs(h) % 100).cast("string"), 2, "0")
     return F.when(h.isNotNull(), F.concat(sign, whole, F.lit("."), frac, F.lit("%")))
-
-
-def share_pct(n: Column, total: Column) -> Column:
-    """Percentage share of a group count in a total, rounded half up to two decimals."""
-    return percent_half_up(n, total, 2)

@@ -15,3 +15,9 @@ def test_runs_a_job(spark, sf_tiny, capsys):
     main(["weblog-prefix-share", sf_tiny, "--rows", "3"])
     out = capsys.readouterr().out
     assert "prefix" in out and "pct" in out
+
+
+def test_writes_the_whole_result(spark, sf_tiny, tmp_path):
+    main(["weblog-prefix-share", sf_tiny, "--output", str(tmp_path / "shares")])
+    written = spark.read.parquet(str(tmp_path / "shares"))
+    assert set(written.collect()) == set(JOBS["weblog-prefix-share"](spark, sf_tiny).collect())
