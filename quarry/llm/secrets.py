@@ -24,7 +24,7 @@ ASSIGN = r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["'
 ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]+"
 LONG_HEX = r"[0-9a-f]{24}"
-KEY = r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"
+KEY = r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"
 ENDPOINT = r"""(?i)\b(?:https?|s3|ftp|jdbc:[a-z]+)://[^\x00-\x20"'<>]+"""
 REACH = 400  # code points between the parts of one credential
 

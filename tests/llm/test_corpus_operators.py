@@ -110,6 +110,14 @@ def test_secrets_and_linked_parts(spark):
     assert masked[3] == "é [SECRET]" and masked[4] == "[SECRET] [SECRET] [SECRET]" and masked[0] is None and masked[5] == texts[5]
 
 
+def test_secret_keys_in_environment_files(spark):
+    access, key = "AKIA" + "Y" * 16, "aB3/" * 10  # made up for the test
+    texts = [f"AWS_ACCESS_KEY_ID={access}\nAWS_SECRET_ACCESS_KEY={key}\n", f"AWS_SECRET_ACCESS_KEY={key}"]
+    found = secrets.find_secrets(documents(spark, texts))
+    masked = {r.doc_id: r.text for r in secrets.redact(documents(spark, texts), found).collect()}
+    assert masked == {0: "AWS_ACCESS_KEY_ID=[SECRET]\nAWS_SECRET_ACCESS_KEY=[SECRET]\n", 1: texts[1]}
+
+
 def test_licences_in_other_spellings(spark):
     mit = dict(licenses.KNOWN_TEXTS[:1])["MIT"]
     texts = [None, "", "Copyright (c) 2020 Somebody\n" + mit.upper().replace(",", ""), "prose\nreleased under the MIT licence\nprose", mit + " more"]
