@@ -125,6 +125,28 @@ def test_licences_in_other_spellings(spark):
     assert got == {0: (None, []), 1: (None, []), 2: ("MIT", []), 3: (None, ["MIT"]), 4: (None, [])}
 
 
+def test_licence_files_and_source_headers(spark):
+    mit, folder = dict(licenses.KNOWN_TEXTS[:1])["MIT"], licenses.files("quarry.llm").joinpath("license_texts")
+    bsd, apache = (folder.joinpath(f"{name}.txt").read_text("utf-8") for name in ("BSD-3-Clause", "Apache-2.0"))
+    texts = {
+        "MIT License\n\nCopyright (c) 2020 Somebody\n\n" + mit: ("MIT", []),
+        "The MIT License (MIT)\n" + mit: ("MIT", []),
+        "BSD 3-Clause License\n\n" + re.sub(r"(?m)^\d\.", "*", bsd).replace("the copyright holder nor", "Some Body, Inc. nor"): ("BSD-3-Clause", []),
+        apache.split("   END OF TERMS")[0]: ("Apache-2.0", []),
+        '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file': (None, ["Apache-2.0"]),
+        "/* it under the terms of the GNU General Public License as published by\n * the Free Software Foundation, either "
+        "version 3 of the License, or\n * (at your option) any later version. */ int x;": (None, ["GPL-3.0"]),
+        "// SPDX-License-Identifier: MPL-2.0\nint x;": (None, ["MPL-2.0"]),
+        "MIT License": (None, []),
+    }
+    docs = documents(spark, list(texts))
+    got = {r.doc_id: (r.license, r.notices) for r in licenses.find_licenses(docs, licenses.known_digests(spark)).collect()}
+    assert got == dict(enumerate(texts.values()))
+    own = spark.createDataFrame([("Own", "You may read this.")], "license string, text string")  # made up for the test
+    found = licenses.find_licenses(documents(spark, ["you may\nREAD this"]), licenses.known_digests(spark, own)).first()
+    assert (found.license, found.notices) == ("Own", [])
+
+
 def test_vectors_link_by_cosine(spark):
     draw = np.random.default_rng(1)
     x = draw.normal(size=(40, 16))
