@@ -1,8 +1,9 @@
 """From a crawled ``documents`` table to packed training sequences, stage by stage.
 
 Every stage takes what its predecessor kept, written as Parquet in the run's folder, so a lost executor
-never sends the job back further than the last stage. All stages but the last return the columns of
-``documents``. Rows without an id pass the stages that look documents up by id.
+never sends the job back further than the last stage. The first stage gives each row a key of its own, since
+ids can be missing or repeated; later stages look rows up by it. All stages but the last return the columns
+of ``documents`` and that key.
 """
 
 from __future__ import annotations
@@ -17,23 +18,32 @@ from quarry.session import run_folder
 from quarry.sources import read_table
 
 
+ROW = "row_key"
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told, with a model learned from the labelled ones."""
-    return language.keep_identified(docs, language.fit(docs))
+    """Drop documents whose language can't be told, with a model learned from the labelled ones.
+
+    The kept rows get their keys here. The keys hold once the result is written.
+    """
+    return language.keep_identified(docs, language.fit(docs)).withColumn(ROW, F.monotonically_increasing_id())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    found = set_join.similar_texts(docs)
-    others = found.where(F.col("component_id") != F.col("doc_id")).select("doc_id")
-    return docs.join(reuse(others, "checkpoint", run_folder(spark, "near-duplicates")), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near-duplicates: the one with the smallest id, if any has one."""
+    folder = run_folder(spark, "near-duplicates")
+    found = reuse(set_join.similar_texts(docs, key=ROW).select(ROW, "component_id"), "checkpoint", f"{folder}/groups")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW]
+    kept = found.join(docs.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(first.alias(ROW))
+    others = reuse(found.select(ROW).join(kept, ROW, "left_anti"), "checkpoint", f"{folder}/others")
+    return docs.join(others, ROW, "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which at least a twentieth lies in benchmark passages."""
-    found = decontaminate.report(decontaminate.find_passages(docs, read_table(spark, sf_dir, "benchmark")))
-    bad = found.where("contaminated").select("doc_id")
-    return docs.join(reuse(bad, "checkpoint", run_folder(spark, "contaminated")), "doc_id", "left_anti").select(*docs.columns)
+    found = decontaminate.report(decontaminate.find_passages(docs, read_table(spark, sf_dir, "benchmark"), key=ROW))
+    bad = found.where("contaminated").select(ROW)
+    return docs.join(reuse(bad, "checkpoint", run_folder(spark, "contaminated")), ROW, "left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from quarry.llm import (decontaminate, language, licenses, packing, quality, repeats, secrets, set_join, shards,
                         token_counts, vectors)
 
@@ -211,6 +212,17 @@ def test_language_and_quality_on_held_out_texts(spark):
     assert np.mean([scored[i] == good for i, _, _, good in rows[200:]]) > 0.95 and len(scored) == 103
 
 
+def test_pipeline_stages_without_unique_ids(spark, tmp_path):
+    item, copied, alone = (" ".join(prose(60, seed)) for seed in (21, 22, 23))
+    spark.createDataFrame([(1, item)], "item_id int, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(7, copied), (7, copied), (None, copied), (3, copied + " end"), (None, item), (None, alone), (9, "12")]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in rows], "doc_id bigint, text string, lang string")
+    for name, stage in corpus_pipeline.STAGES[:3]:
+        stage(spark, docs, str(tmp_path)).write.parquet(str(tmp_path / name))
+        docs = spark.read.parquet(str(tmp_path / name))
+    assert {(r.doc_id, r.text) for r in docs.collect()} == {(3, copied + " end"), (None, alone)} and docs.count() == 2
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     model = language.fit(none)
