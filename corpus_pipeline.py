@@ -22,8 +22,9 @@ ROW = "row_key"
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told, with a model learned from the labelled ones.
+    """Drop documents without a letter, which are in no language; those whose language is unsure stay.
 
+    The model is learned from the labelled documents. If none is labelled, all with a letter stay.
     The kept rows get their keys here. The keys hold once the result is written.
     """
     return language.keep_identified(docs, language.fit(docs)).withColumn(ROW, F.monotonically_increasing_id())

@@ -161,12 +161,18 @@ def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: s
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text is in one of the model's languages; texts without a letter go."""
+    """The rows of ``docs`` whose text is in one of the model's languages; texts without a letter go.
+
+    Ambiguous texts stay. A model without languages can't tell any apart, so every text with a letter stays.
+    """
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, text):
-                names, _ = _predict(part.column(text), model)
-                yield part.filter(pa.array([n != UNDETERMINED for n in names], pa.bool_()))
+                if model.languages:
+                    kept = [name != UNDETERMINED for name in _predict(part.column(text), model)[0]]
+                else:
+                    kept = [_has_letter(x.as_py()) for x in part.column(text)]
+                yield part.filter(pa.array(kept, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

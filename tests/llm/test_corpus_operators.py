@@ -212,6 +212,11 @@ def test_language_and_quality_on_held_out_texts(spark):
     assert np.mean([scored[i] == good for i, _, _, good in rows[200:]]) > 0.95 and len(scored) == 103
 
 
+def test_texts_stay_when_no_language_is_known(spark):
+    docs = documents(spark, ["some words", "12 !!", None, "é"])
+    assert {r.doc_id for r in language.keep_identified(docs, language.fit(docs)).collect()} == {0, 3}
+
+
 def test_pipeline_stages_without_unique_ids(spark, tmp_path):
     item, copied, alone = (" ".join(prose(60, seed)) for seed in (21, 22, 23))
     spark.createDataFrame([(1, item)], "item_id int, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
