@@ -24,7 +24,7 @@ from quarry.llm.words import LOWER, slices, text_bytes
 UNDETERMINED = "und"
 BUCKETS = 1 << 13
 TEXTS_PER_LANGUAGE = 3000  # labelled texts used to learn a language, chosen by a hash of the text
-MAX_LANGUAGES = 250        # languages learned, the most frequent ones
+HELD = 500                 # languages whose trigram counts a task adds up before it hands them on
 SMOOTHING = 0.5            # added to each trigram count
 EVIDENCE = 12.0            # trigrams after which further text no longer raises a bit's confidence
 
@@ -55,8 +55,9 @@ class LanguageModel:
         """Probability-like score of each language for rows of trigram counts."""
         total = np.maximum(counts[:, 1:].sum(axis=1, keepdims=True), 1)
         margins = counts @ self.weights / total * np.minimum(total, EVIDENCE)
-        agree = margins[:, None, :] * self.code[None, :, :]
-        loss = (np.logaddexp(0.0, -agree) * self.trust).sum(axis=2)
+        # The loss of a bit depends on the codeword's bit only, so each is computed once for all languages.
+        loss = ((np.logaddexp(0.0, -margins) * self.trust) @ (self.code > 0).T
+                + (np.logaddexp(0.0, margins) * self.trust) @ (self.code < 0).T)
         odds = np.exp(loss.min(axis=1, keepdims=True) - loss)
         return odds / odds.sum(axis=1, keepdims=True)
 
@@ -66,10 +67,11 @@ def codewords(languages: int) -> np.ndarray:
     bits = max(7, 5 * max(languages - 1, 1).bit_length())
     draw = np.random.default_rng(7)
     best, apart = np.ones((languages, bits)), -1
-    for _ in range(200 if languages > 1 else 0):
+    block = 1000  # languages compared with all at once; with more of them, fewer matrices are tried
+    for _ in range(max(5, 200 // (1 + languages // block) ** 2) if languages > 1 else 0):
         code = draw.choice((-1.0, 1.0), (languages, bits))
-        distance = (bits - code @ code.T) / 2
-        least = (distance + bits * np.eye(languages)).min()
+        least = min(((bits - code[at:at + block] @ code.T) / 2 + bits * np.eye(min(block, languages - at), languages, at)).min()
+                    for at in range(0, languages, block))
         if least > apart and (np.abs(code.sum(axis=0)) < languages).all():
             best, apart = code, least
     return best
@@ -77,7 +79,7 @@ def codewords(languages: int) -> np.ndarray:
 
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang",
         texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
-    """Learn a model from labelled texts; rows without a text or a language are left out.
+    """Learn a model of every language in labelled texts; rows without a text or a language are left out.
 
     At most about ``texts_per_language`` texts of each language are read, drawn evenly by a hash
     of the text. Their trigram counts are added up in Spark; the driver gets one row per language
@@ -85,27 +87,38 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang",
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
         F.col("text").isNotNull() & F.col("lang").isNotNull())
-    found = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
-    languages = sorted(r["lang"] for r in found)
+    found = sorted(rows.groupBy("lang").count().collect())
+    languages = [name for name, _ in found]
     if not languages:
         return LanguageModel([], np.zeros((0, 7)), np.zeros((BUCKETS, 7)), np.ones(7))
-    share = F.create_map(*[F.lit(x) for r in found for x in (r["lang"], min(1.0, texts_per_language / r["count"]))])
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)
+    shares = labelled.sparkSession.createDataFrame(
+        [(name, number, min(1.0, texts_per_language / n)) for number, (name, n) in enumerate(found)],
+        "lang string, number int, share double")
+    drawn = rows.join(F.broadcast(shares), "lang").where(
+        F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.col("share") * (1 << 20)).select("number", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[str, np.ndarray] = {}
+        sums: dict[int, np.ndarray] = {}
+
+        def summed() -> Iterator[pa.RecordBatch]:
+            while sums:
+                number, counts = sums.popitem()
+                at = np.flatnonzero(counts)
+                yield pa.RecordBatch.from_pydict({"number": pa.array(np.full(len(at), number), pa.int32()),
+                                                  "bucket": pa.array(at, pa.int32()), "n": counts[at]})
+
         for batch in batches:
             for part in slices(batch, "text"):
-                for name, counts in zip(part.column("lang").to_pylist(), trigram_counts(part.column("text"))):
-                    sums[name] = sums.get(name, 0) + counts
-        for name, counts in sums.items():
-            at = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_pydict({"lang": [name] * len(at), "bucket": at, "n": counts[at]})
-
-    counted = (rows.where(drawn).mapInArrow(count, "lang string, bucket long, n long")
-               .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
+                for number, counts in zip(part.column("number").to_pylist(), trigram_counts(part.column("text"))):
+                    sums[number] = sums.get(number, 0) + counts
+                    if len(sums) > HELD:
+                        yield from summed()
+        yield from summed()
+
+    counted = (drawn.mapInArrow(count, "number int, bucket int, n long")
+               .groupBy("number", "bucket").agg(F.sum("n").alias("n")).toPandas())
     profile = np.full((len(languages), BUCKETS), SMOOTHING)
-    profile[[languages.index(x) for x in counted["lang"]], counted["bucket"].to_numpy(int)] += counted["n"].to_numpy(float)
+    profile[counted["number"].to_numpy(int), counted["bucket"].to_numpy(int)] += counted["n"].to_numpy(float)
     profile[:, 0] = SMOOTHING
     profile /= profile.sum(axis=1, keepdims=True)
     code = codewords(len(languages))

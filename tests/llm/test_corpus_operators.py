@@ -212,6 +212,15 @@ def test_language_and_quality_on_held_out_texts(spark):
     assert np.mean([scored[i] == good for i, _, _, good in rows[200:]]) > 0.95 and len(scored) == 103
 
 
+def test_every_labelled_language_is_learned(spark):
+    draw = random.Random(4)
+    own = [["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(12)] for _ in range(300)]
+    docs = spark.createDataFrame([(i, " ".join(draw.choices(w, k=40)), f"l{i}") for i, w in enumerate(own) for _ in range(2 if i < 250 else 1)],
+                                 "doc_id int, text string, lang string")
+    found = language.identify(docs, language.fit(docs)).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {i: f"l{i}" for i in range(300)}
+
+
 def test_texts_stay_when_no_language_is_known(spark):
     docs = documents(spark, ["some words", "12 !!", None, "é"])
     assert {r.doc_id for r in language.keep_identified(docs, language.fit(docs)).collect()} == {0, 3}
