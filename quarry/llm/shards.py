@@ -1,6 +1,6 @@
 """Which hashes occur more than once in a corpus, answered for each shard of its texts.
 
-Texts are dealt into shards by their id, so copies of one text lie in many shards. A shard sends each
+Texts are dealt into shards by their id, or a number if they have none, so copies of one text lie in many shards. A shard sends each
 of its distinct hashes once, packed as sorted numbers, to the bucket of the hash; a bucket counts them
 and sends each shard those of its hashes that are repeated. However often something is repeated, a
 bucket gets it at most once per shard. The number of shards and buckets follows the size of the corpus,
@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.words import U64
+from quarry.operators.reuse import reuse
+from quarry.session import run_folder
 
 SHARD_BYTES = 8 << 20    # of text
 BUCKET_BYTES = 24 << 20  # of text whose hashes one bucket gets
@@ -43,11 +45,20 @@ class Shards:
 
 
 def deal(docs: DataFrame, key: str, text: str) -> Shards:
-    """Deal the texts of ``docs`` into shards by id; rows without an id by text."""
-    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    """Deal the texts of ``docs`` into shards by id; rows without an id by a number that each gets.
+
+    A row must fall into the same shard whenever it is read, so rows are written with their numbers first.
+    """
+    size, nameless = docs.agg(F.sum(F.octet_length(text)), F.count_if(F.col(key).isNull())).first()
+    size = size or 0
     count = int(size // SHARD_BYTES) + 1
-    texts = docs.select(F.pmod(F.xxhash64(F.coalesce(F.xxhash64(key), F.xxhash64(text))), F.lit(count)).cast("int").alias("shard"),
-                        F.col(key).alias("key"), F.col(text).alias("text"))
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    shard = lambda by: F.pmod(F.xxhash64(F.xxhash64(by)), F.lit(count)).cast("int").alias("shard")
+    texts = rows.select(shard("key"), "key", "text")
+    if nameless:
+        numbered = reuse(rows.where("key is null").withColumn("number", F.monotonically_increasing_id()),
+                         "checkpoint", run_folder(docs.sparkSession, "nameless"))
+        texts = texts.where("key is not null").unionAll(numbered.select(shard("number"), "key", "text"))
     return Shards(texts.repartition(count, "shard"), count, int(size // BUCKET_BYTES) + 1)
 
 

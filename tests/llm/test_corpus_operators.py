@@ -62,6 +62,14 @@ def test_repeated_windows_are_removed(spark, odd_texts, monkeypatch):
         assert (r.n_words, r.n_removed) == (len(w), len(w) - len(r.kept.split()) if r.kept else len(w))
 
 
+def test_texts_without_an_id_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(shards, "SHARD_BYTES", 1000)
+    docs = spark.createDataFrame([(None if i % 2 else i, "one text that many rows hold") for i in range(1000)], "doc_id int, text string")
+    dealt = shards.deal(docs, "doc_id", "text")
+    sizes = [r["count"] for r in dealt.texts.groupBy("shard").count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) < 100
+
+
 @pytest.mark.parametrize("cell", [5000, 2])
 def test_similar_texts_are_linked(spark, odd_texts, monkeypatch, cell):
     monkeypatch.setattr(set_join, "CELL_TEXTS", cell)
