@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from quarry.plans import hotel
@@ -161,6 +162,21 @@ def test_staged_reports_rerun_and_guard(spark, sf_tiny):
         hotel.staged_reports(spark, source, source)
 
 
+def test_staged_reports_keep_their_copy_at_the_chosen_level(spark, sf_tiny, monkeypatch):
+    frame, kept = type(spark.range(1)), []
+    persist = frame.persist
+
+    def noted(df, level):
+        kept.append(persist(df, level).storageLevel)
+        return df
+
+    monkeypatch.setattr(frame, "persist", noted)
+    spark.catalog.clearCache()
+    hotel.staged_reports(spark, table_path(sf_tiny, "hotel_records"), run_folder(spark, "test_level"), StorageLevel.DISK_ONLY)
+    assert kept == [StorageLevel.DISK_ONLY]
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
 def test_positional_text_parse(spark, tmp_path):
     # Made-up listing lines: a quoted comma, doubled quotes, empty fields and a short line.
     header = ",".join(HOTEL_FIELDS)
