@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from quarry.llm.words import LOWER, U64, Words, slices, split
 
 WORD_BUCKETS = 512
-TRAINING_TEXTS = 6000  # labelled texts learned from, chosen by a hash of the text
+TRAINING_TEXTS = 6000  # labelled texts learned from, chosen by a hash of id and text
 FACTORS = 6
 STEPS = 400
 
@@ -101,12 +101,15 @@ def _vectors(text: pa.Array) -> np.ndarray:
 
 
 def fit(labelled: DataFrame, text: str = "text", label: str = "quality",
-        training_texts: int = TRAINING_TEXTS) -> FactorisationMachine | None:
-    """Learn from about ``training_texts`` of the rows that have a text and a label of 0 or 1."""
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where(
+        training_texts: int = TRAINING_TEXTS, key: str = "doc_id") -> FactorisationMachine | None:
+    """Learn from about ``training_texts`` of the rows that have a text and a label of 0 or 1.
+
+    Copies of a text under other ids are drawn one by one, so a frequent text takes no more than its share.
+    """
+    rows = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where(
         F.col("text").isNotNull() & F.col("label").isin(0, 1))
     share = min(1.0, training_texts / max(1, rows.count()))
-    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
+    drawn = rows.where(F.pmod(F.xxhash64("key", "text"), F.lit(1 << 20)) < share * (1 << 20)).select("text", "label")
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

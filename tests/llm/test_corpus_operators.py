@@ -220,6 +220,12 @@ def test_language_and_quality_on_held_out_texts(spark):
     assert np.mean([scored[i] == good for i, _, _, good in rows[200:]]) > 0.95 and len(scored) == 103
 
 
+def test_copies_of_a_text_are_thinned_for_training(spark, monkeypatch):
+    monkeypatch.setattr(quality, "train", lambda rows, labels: len(rows))
+    df = spark.createDataFrame([(i, f"text {i % 2}", i % 2) for i in range(2000)], "doc_id int, text string, quality int")
+    assert 50 < quality.fit(df, training_texts=100) < 200
+
+
 def test_every_labelled_language_is_learned(spark):
     draw = random.Random(4)
     own = [["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(12)] for _ in range(300)]
