@@ -6,11 +6,17 @@ Tokenizer files are read from the folder that the environment variable TOKENIZER
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from hashlib import sha256
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontaminate, language, licenses, packing, quality, repeats, secrets, set_join, token_counts, vectors
+from quarry.llm import (centroids, decontaminate, infill, language, licenses, packing, quality, repeats, reply_trees, secrets,
+                        set_join, token_counts, vectors)
+from quarry.operators.reuse import reuse
+from quarry.session import run_folder
 from quarry.sources import read_table
 
 
@@ -83,3 +89,62 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def link_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate documents by their sets of five-word shingles, one row per document."""
     return set_join.similar_texts(read_table(spark, folder, "documents"))
+
+
+def format_conversations(rows: DataFrame) -> DataFrame:
+    """Format conversations given as rows (conv_id, turn, role, text) and sum up what a reader gets back from the result.
+
+    One row per conversation: its turns, the text that a model is to learn from it, and its formatted length.
+    """
+    parts = reply_trees.conversations(reply_trees.thread(rows), best=1).select(F.col("root.key").alias("conv_id"), "leaf", "formatted", "learn")
+    kind = parts.schema[0].dataType.simpleString()
+    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    types = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        leaf, done, last = None, [], None
+
+        def flush(kind: pa.DataType) -> pa.RecordBatch:
+            columns = list(zip(*[(key, n, turns.hexdigest(), chars, loss.hexdigest(), size)
+                                 for key, n, turns, chars, loss, size in done])) or [[]] * 6
+            done.clear()
+            return pa.RecordBatch.from_arrays([*map(pa.array, columns, [kind, *types])], names=names)
+
+        for batch in batches:  # the parts of a conversation follow one another
+            for key, now, formatted, learn in zip(*(column.to_pylist() for column in batch.columns)):
+                if last is None or now != leaf:
+                    if last:
+                        done.append(last)
+                    leaf, last = now, [key, 0, sha256(), 0, sha256(), 0]
+                for role, text in reply_trees.read_turns(formatted):
+                    last[1] += 1
+                    last[2].update(f"{role}\n{text}\n".encode())
+                for span in learn:
+                    text = reply_trees.unescape(formatted[span["start"]:span["end"]])
+                    last[3] += len(text)
+                    last[4].update(text.encode())
+                last[5] += len(formatted)
+            yield flush(batch.schema.types[0])
+        if last:
+            done.append(last)
+            yield flush(batch.schema.types[0])
+
+    return parts.mapInArrow(read, f"conv_id {kind}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+
+
+def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, as digests of the new text and of the one restored from it."""
+    cut = infill.rearrange(read_table(spark, folder, "documents"))
+    return cut.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                      F.sha2("output", 256).alias("output_sha256"), F.sha2(infill.restore(), 256).alias("restored_sha256"))
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The embeddings clustered around eight centroids, with how close each cluster is."""
+    vectors = read_table(spark, folder, "embeddings")
+    found = centroids.fit(vectors)
+    assigned = reuse(centroids.assign(vectors, found), "checkpoint", run_folder(spark, "clusters"))
+    clusters = centroids.summary(assigned, found).select(
+        "cluster", "cluster_inertia", "inertia", F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+    return assigned.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
