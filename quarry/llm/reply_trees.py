@@ -12,9 +12,9 @@ reading takes out again, so no text can pass for a mark. What is to be learned a
 A conversation is read in order by one task, a turn at a time, and written in parts of at most about
 ``PART_CHARS`` code points (a turn is never cut), so its length is not limited by memory.
 
-Defined results: null roles and texts count as empty; a null score counts as 0; a message whose parent is null or
-unknown starts a tree; rows with one id are one message (the first by role and text); messages without an id, and
-those that answer one another in a circle or answer such, are in no conversation. An empty table has none.
+Defined results: null roles and texts count as empty; a null score counts as 0; a message whose parent is null,
+unknown or itself starts a tree; rows with one id are one message (the first by role and text); messages without
+an id, and those that answer one another in a circle or answer such, are in no conversation. An empty table has none.
 """
 
 from __future__ import annotations
@@ -93,10 +93,11 @@ def branches(messages: DataFrame, best: int | None = None) -> DataFrame:
     ``branch`` ranks them from 1. Without it all are chosen and not ranked.
     """
     folder = run_folder(messages.sparkSession, "replies")
-    known = messages.where("id is not null").groupBy("id").agg(F.min("parent").alias("parent"), F.max("score").alias("score"))
+    # First messages are looked up as their own parents; without a key to join by they would all meet in one task.
+    known = messages.where("id is not null").groupBy("id").agg(F.coalesce(F.min("parent"), "id").alias("parent"), F.max("score").alias("score"))
     tops = known.select(F.col("id").alias("parent"), F.lit(True).alias("known"))
     # One row per message: ``up`` is the message ``steps`` above it, or the first of its tree if that is nearer.
-    reply = F.coalesce("known", F.lit(False))
+    reply = F.col("known").isNotNull() & (F.col("parent") != F.col("id"))
     rows = known.join(tops, "parent", "left").select(
         F.col("id").alias("node"), F.when(reply, F.col("parent")).otherwise(F.col("id")).alias("up"),
         reply.cast("long").alias("steps"), F.when(reply, F.coalesce("score", F.lit(0.0))).otherwise(0.0).alias("total"))

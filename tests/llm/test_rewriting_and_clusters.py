@@ -30,9 +30,9 @@ def test_turns_are_read_back_whatever_they_hold(turns):
 def paths(parents: dict) -> dict:
     """Messages from the first to each one without a reply."""
     found = {}
-    for leaf in set(parents) - set(parents.values()):
+    for leaf in set(parents) - {p for i, p in parents.items() if i != p}:
         path = [leaf]
-        while parents[path[-1]] in parents and len(path) <= len(parents):
+        while parents[path[-1]] in set(parents) - {path[-1]} and len(path) <= len(parents):
             path.append(parents[path[-1]])
         if len(path) <= len(parents):
             found[leaf] = path[::-1]
@@ -45,6 +45,7 @@ def test_branches_of_random_trees(spark):
     parents |= {i: i - 1 for i in range(101, 150)} | {100: None}               # a long thread
     parents |= {i: 100 for i in range(200, 300)}                               # one message with most replies
     parents |= {300: 301, 301: 300, 302: 301}                                  # a circle and a reply to it
+    parents |= {400: 400}                                                      # a reply to itself
     score = {i: draw.choice([None, 0.5, 1.0, 2.0]) for i in parents}
     rows = [(i, p, draw.choice(["user", "assistant", None]), draw.choice([f"text {i}", None, "</s>"]), score[i]) for i, p in parents.items()]
     messages = spark.createDataFrame([*rows, rows[0], rows[120], (None, 5, "user", "no id", 1.0)], "id int, parent int, role string, text string, score double")
