@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ BUCKETS = 1 << 13
 TEXTS_PER_LANGUAGE = 3000  # labelled texts used to learn a language, chosen by a hash of the text
 HELD = 500                 # languages whose trigram counts a task adds up before it hands them on
 SMOOTHING = 0.5            # added to each trigram count
+BLOCK_BYTES = 1 << 18      # text whose trigrams are held at once
 EVIDENCE = 12.0            # trigrams after which further text no longer raises a bit's confidence
 
 # Folded bytes: ASCII letters in lower case, everything else in ASCII as a blank.
@@ -33,14 +35,16 @@ _FOLD = np.array([LOWER[b] if b >= 0x80 or chr(b).isalpha() else 0x20 for b in r
 
 
 def trigram_counts(column: pa.Array) -> Iterator[np.ndarray]:
-    """Counts of hashed letter trigrams of each text; bucket 0 holds those of blanks only."""
+    """Counts of hashed letter trigrams of each text, a blank before and after it; bucket 0 holds those of blanks only."""
     data, offsets = text_bytes(column)
-    folded = np.concatenate(([0x20], _FOLD[data], [0x20])).astype(np.uint32)
+    number = np.arange(len(offsets))
+    folded = np.full(len(data) + len(offsets), 0x20, np.uint32)  # a blank before each text and after the last
+    folded[np.arange(len(data)) + np.repeat(number[1:], np.diff(offsets))] = _FOLD[data]
     blanks = (folded[:-2] == 0x20) & (folded[1:-1] == 0x20)
     code = folded[:-2] << 16 | folded[1:-1] << 8 | folded[2:]
     bucket = (code * np.uint32(0x9E3779B1)) >> np.uint32(32 - 13)
     bucket[blanks] = 0
-    for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+    for start, end in zip((offsets[:-1] + number[:-1]).tolist(), (offsets[1:] + number[:-1]).tolist()):
         yield np.bincount(bucket[start:end], minlength=BUCKETS)
 
 
@@ -108,7 +112,7 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang",
                                                   "bucket": pa.array(at, pa.int32()), "n": counts[at]})
 
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", BLOCK_BYTES):
                 for number, counts in zip(part.column("number").to_pylist(), trigram_counts(part.column("text"))):
                     sums[number] = sums.get(number, 0) + counts
                     if len(sums) > HELD:
@@ -138,8 +142,8 @@ def _has_letter(text: str | None) -> bool:
 def _predict(column: pa.Array, model: LanguageModel) -> tuple[list[str], np.ndarray]:
     """Language and score of each text."""
     names, scores = [], []
-    for start in range(0, len(column), 512):
-        some = column.slice(start, 512)
+    for start in range(0, len(column), 64):
+        some = column.slice(start, 64)
         best, score = np.zeros(len(some), int), np.zeros(len(some))
         known = np.zeros(len(some), bool)
         if model.languages:
@@ -163,7 +167,7 @@ def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: s
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", BLOCK_BYTES):
                 names, score = _predict(part.column("text"), model)
                 unsure = (score < ambiguous_below) & (np.array(names, object) != UNDETERMINED)
                 yield pa.RecordBatch.from_arrays(
@@ -173,19 +177,24 @@ def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: s
     return rows.mapInArrow(predict, f"`{key}` {kind}, lang_pred string, score double, ambiguous boolean")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, text: str = "text", lang: str = "lang") -> DataFrame:
     """The rows of ``docs`` whose text is in one of the model's languages; texts without a letter go.
 
-    Ambiguous texts stay. A model without languages can't tell any apart, so every text with a letter stays.
+    A kept row without a value in ``lang`` gets the predicted language there; ambiguous
+    texts stay. A model without languages can't tell any apart, so every text with a letter stays.
     """
+    place = docs.columns.index(lang) if lang in docs.columns else None
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, BLOCK_BYTES):
                 if model.languages:
-                    kept = [name != UNDETERMINED for name in _predict(part.column(text), model)[0]]
+                    names = pa.array(_predict(part.column(text), model)[0], pa.string())
+                    if place is not None:
+                        filled = pc.coalesce(part.column(place), names.cast(part.schema.types[place]))
+                        part = part.set_column(place, part.schema.field(place), filled)
+                    yield part.filter(pc.not_equal(names, UNDETERMINED))
                 else:
-                    kept = [_has_letter(x.as_py()) for x in part.column(text)]
-                yield part.filter(pa.array(kept, pa.bool_()))
+                    yield part.filter(pa.array([_has_letter(x.as_py()) for x in part.column(text)], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
