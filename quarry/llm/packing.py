@@ -20,7 +20,8 @@ import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
-from functools import lru_cache
+from contextlib import contextmanager
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ from quarry.operators.reuse import reuse
 from quarry.session import run_folder
 
 MAX_WORDS = 1_200_000  # words whose ids a Python worker keeps
+IDLE = 3             # seconds without a task after which it gives them up
 RANKED = 5_000       # pieces of one length ranked in one window partition
 
 
@@ -83,10 +85,25 @@ class WordEncoder:
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
-@lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> WordEncoder:
-    """The encoder of a Python worker, shared by the tasks it runs."""
-    return WordEncoder(tokenizer_json)
+_kept: dict[str, WordEncoder] = {}  # the encoder of a Python worker, shared by the tasks it runs
+_release: list[Timer] = []
+
+
+@contextmanager
+def _encoder(tokenizer_json: str) -> Iterator[WordEncoder]:
+    """The worker's encoder. It is given up when no task has used it for ``IDLE`` seconds, so that later
+    stages have its memory."""
+    while _release:
+        _release.pop().cancel()
+    if tokenizer_json not in _kept:
+        _kept.clear()
+        _kept[tokenizer_json] = WordEncoder(tokenizer_json)
+    try:
+        yield _kept[tokenizer_json]
+    finally:
+        _release.append(Timer(IDLE, _kept.clear))
+        _release[-1].daemon = True
+        _release[-1].start()
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, window: int, end_id: int, key: str = "doc_id",
@@ -99,22 +116,22 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, window: int, end_id: int, k
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_json)
-        for batch in batches:
-            for part in slices(batch, "text"):
-                row, start, length, crc, total = [], [], [], [], []
-                for i, body in enumerate(encoder.encode(part.column("text").to_pylist())):
-                    ids = body + end
-                    for at in range(0, len(ids), 4 * window):
-                        piece = ids[at:at + 4 * window]
-                        row.append(i)
-                        start.append(at // 4)
-                        length.append(len(piece) // 4)
-                        crc.append(zlib.crc32(piece))
-                        total.append(len(ids) // 4)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(row, pa.int64())), *(pa.array(x, pa.int64()) for x in (start, length, crc, total))],
-                    names=[key, "start", "length", "ids_crc32", "doc_tokens"])
+        with _encoder(tokenizer_json) as encoder:
+            for batch in batches:
+                for part in slices(batch, "text"):
+                    row, start, length, crc, total = [], [], [], [], []
+                    for i, body in enumerate(encoder.encode(part.column("text").to_pylist())):
+                        ids = body + end
+                        for at in range(0, len(ids), 4 * window):
+                            piece = ids[at:at + 4 * window]
+                            row.append(i)
+                            start.append(at // 4)
+                            length.append(len(piece) // 4)
+                            crc.append(zlib.crc32(piece))
+                            total.append(len(ids) // 4)
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column(0).take(pa.array(row, pa.int64())), *(pa.array(x, pa.int64()) for x in (start, length, crc, total))],
+                        names=[key, "start", "length", "ids_crc32", "doc_tokens"])
 
     return rows.mapInArrow(cut, f"`{key}` {kind}, start long, length long, ids_crc32 long, doc_tokens long")
 
