@@ -83,6 +83,7 @@ SPELLINGS = [
 # A first line that only names the licence.
 TITLE = (r"(?:(?:the|new|simplified|modified|revised|mit|expat|isc|0bsd|bsd|zero|[0-9]|clause|apache|mozilla|gnu|lesser|library|"
          r"affero|general|public|free|documentation|software) )*licen[cs]e(?: (?:mit|isc|expat|version|v?[0-9]+))*")
+MAX_OPENINGS = 10_000  # first words of known texts that lines are compared with; with more, every line is looked up
 TERMS_END = " end of terms and conditions"
 
 
@@ -119,12 +120,13 @@ def known_texts(spark: SparkSession) -> DataFrame:
 
 
 def known_digests(spark: SparkSession, texts: DataFrame | None = None) -> DataFrame:
-    """(digest, license) of a table of licence texts (license, text), one row per digest; by default of
-    ``known_texts``. What follows the end of a licence's terms, and that line, may be missing in copies."""
+    """(digest, license, opening) of a table of licence texts (license, text), one row per digest; by default of
+    ``known_texts``. ``opening`` is the first word. What follows the end of a licence's terms, and that line, may be missing in copies."""
     body = (known_texts(spark) if texts is None else texts).select("license", _body(_lines(F.col("text"))).alias("body"))
     forms = F.array("body", F.regexp_replace("body", f"{TERMS_END}.*", TERMS_END), F.regexp_replace("body", f"{TERMS_END}.*", ""))
     return body.select("license", F.explode(forms).alias("form")).where("form != ''").select(
-        F.sha2("form", 256).alias("digest"), "license").groupBy("digest").agg(F.min("license").alias("license"))
+        F.sha2("form", 256).alias("digest"), "license", F.substring_index("form", " ", 1).alias("opening")).groupBy("digest").agg(
+        F.min("license").alias("license"), F.min("opening").alias("opening"))
 
 
 def find_licenses(docs: DataFrame, known: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -133,8 +135,10 @@ def find_licenses(docs: DataFrame, known: DataFrame, key: str = "doc_id", text:
     ``license``: the licence that the whole text is, or null. ``notices``: the distinct licences that
     single lines are or a header within the text names, sorted; empty if none.
     """
-    # Only a line that mentions a licence, a permission or a warranty can be a notice.
-    notices = F.filter("lines", lambda x: x.rlike(r"licen|permission|warrant"))
+    # Only a line that starts like a known text can be one, so the others need no digest.
+    openings = [r["opening"] for r in known.select("opening").distinct().limit(MAX_OPENINGS + 1).collect()]
+    start = lambda x: F.substring_index(_spelled(F.concat(F.substring_index(x, " ", 6), F.lit(" "))), " ", 1)
+    notices = F.col("lines") if len(openings) > MAX_OPENINGS else F.filter("lines", lambda x: start(x).isin(openings))
     headers = F.filter(F.array(*[F.lit(phrase) for _, phrase in HEADERS]), lambda x: F.contains(F.col("body"), x))
     unit = lambda whole, words: F.struct(F.lit(whole).alias("whole"), F.sha2(words, 256).alias("digest"))
     units = (docs.select(F.col(key).alias("key"), _lines(F.coalesce(F.col(text), F.lit(""))).alias("lines"))
