@@ -110,17 +110,17 @@ def report(found: DataFrame, key: str = "doc_id") -> DataFrame:
 def redact(docs: DataFrame, found: DataFrame, key: str = "doc_id", text: str = "text",
            mask: str = "[SECRET]") -> DataFrame:
     """``docs`` with every finding replaced by ``mask``; overlapping findings become one mask."""
-    spans = F.sort_array(F.concat("base", "linked"))
     hits = found.where(F.size(F.concat("base", "linked")) > 0).select(
-        F.col("text_hash").alias("_hash"), spans.alias("_spans")).dropDuplicates(["_hash"])
-    body = F.col(text)
+        F.col("text_hash").alias("hash"), F.sort_array(F.concat("base", "linked")).alias("spans")).dropDuplicates(["hash"])
+    fields = {name: F.col("doc")[name] for name in docs.columns}  # whatever their names, they stay apart from these
+    body = fields[text]
     cut = F.aggregate(
-        "_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
+        "spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
         lambda seen, s: F.struct(
             F.greatest(seen["at"], s["end"]).alias("at"),
             F.when(s["start"] < seen["at"], seen["out"]).otherwise(F.concat(
                 seen["out"], F.substring(body, seen["at"] + 1, s["start"] - seen["at"]), F.lit(mask))).alias("out")),
         lambda seen: F.concat(seen["out"], F.substring(body, seen["at"] + 1, F.length(body))))
-    hashed = docs.withColumn("_hash", F.xxhash64(F.col(key), F.coalesce(body, F.lit(""))))
-    return hashed.join(hits, "_hash", "left").withColumn(
-        text, F.when(F.col("_spans").isNull(), body).otherwise(cut)).select(*docs.columns)
+    hashed = docs.select(F.struct("*").alias("doc"), F.xxhash64(F.col(key), F.coalesce(F.col(text), F.lit(""))).alias("hash"))
+    return hashed.join(hits, "hash", "left").select(*[
+        (F.when(F.col("spans").isNull(), body).otherwise(cut) if name == text else field).alias(name) for name, field in fields.items()])

@@ -11,6 +11,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -240,6 +241,52 @@ def test_texts_stay_when_no_language_is_known(spark):
     assert {r.doc_id for r in language.keep_identified(docs, language.fit(docs)).collect()} == {0, 3}
 
 
+def test_neighbours_do_not_change_a_language(spark):
+    labelled = spark.createDataFrame([("the of and to in that was", "en"), ("der die und von mit das nicht", "de"), ("à la é è", "fr")] * 3, "text string, lang string")
+    model, texts = language.fit(labelled), ["a", "é", "x y", "der", "of"]
+    alone = {t: language._predict(pa.array([t]), model) for t in texts}
+    for before in ["", "der die das", "zzé"]:
+        names, scores = language._predict(pa.array([x for t in texts for x in (before, t)] + [before]), model)
+        for i, t in enumerate(texts):
+            assert names[2 * i + 1] == alone[t][0][0] and scores[2 * i + 1] == pytest.approx(alone[t][1][0])
+
+
+def test_unlabelled_documents_get_their_language(spark):
+    docs = spark.createDataFrame([("the of and", "en"), ("der die und", "de"), ("the of", None), ("12", None), (None, "en")], "text string, lang string")
+    assert {tuple(r) for r in language.keep_identified(docs, language.fit(docs)).collect()} == {
+        ("the of and", "en"), ("der die und", "de"), ("the of", "en")}
+
+
+def test_own_notices_in_any_words(spark):
+    own = spark.createDataFrame([("PD", "Dedicated to the public domain."), ("Web", "https://www.host.example/terms")], "license string, text string")  # made up
+    docs = documents(spark, ["prose\ndedicated to the PUBLIC domain\nprose", "a\n(http://host.example/terms)", "Dedicated to the public domain. More"])
+    got = {r.doc_id: r.notices for r in licenses.find_licenses(docs, licenses.known_digests(spark, own)).collect()}
+    assert got == {0: ["PD"], 1: ["Web"], 2: []}
+
+
+@pytest.mark.skipif(not TOKENIZERS, reason="needs tokenizer files")
+def test_whole_pipeline_with_clashing_columns(spark, tmp_path):
+    item, prefix = " ".join(prose(60, 31)), "hash spans _hash _spans row_key doc key shard row number text_hash base".split()
+    spark.createDataFrame([(1, item)], "item_id int, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    texts = [" ".join(prose(80, 32)), " ".join(prose(80, 32)) + " x", item, "12", None, "password: hunter22 " + " ".join(prose(40, 33))]  # made up
+    schema = "doc_id long, text string, lang string, n_chars long, " + ", ".join(f"{c} string" for c in prefix)
+    rows = [(i, t, None if i else "en", 0, *prefix) for i, t in enumerate(texts)]
+    for name, some in (("full", rows), ("none", [])):
+        (tmp_path / name).mkdir()
+        spark.createDataFrame(some, schema).write.parquet(str(tmp_path / name / "documents.parquet"))
+        spark.read.parquet(str(tmp_path / "benchmark.parquet")).write.parquet(str(tmp_path / name / "benchmark.parquet"))
+    docs = spark.read.parquet(str(tmp_path / "full" / "documents.parquet"))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        stage(spark, docs, str(tmp_path / "full")).write.parquet(str(tmp_path / name))
+        docs = spark.read.parquet(str(tmp_path / name))
+        assert docs.columns[:-1] == spark.createDataFrame([], schema).columns
+    kept = {r.doc_id: r for r in docs.collect()}
+    assert sorted(kept) == [0, 5] and kept[5].text == texts[5].replace("password: hunter22", "[SECRET]") and kept[5].n_chars == len(kept[5].text)
+    assert kept[5].lang == "en" and all(kept[5][c] == c for c in prefix)
+    assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path / "full")).collect()} == {0, 5}
+    assert corpus_pipeline.run(spark, str(tmp_path / "none")).count() == 0
+
+
 def test_pipeline_stages_without_unique_ids(spark, tmp_path):
     item, copied, alone = (" ".join(prose(60, seed)) for seed in (21, 22, 23))
     spark.createDataFrame([(1, item)], "item_id int, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
