@@ -3,7 +3,7 @@
 Every stage takes what its predecessor kept, written as Parquet in the run's folder, so a lost executor
 never sends the job back further than the last stage. The first stage gives each row a key of its own, since
 ids can be missing or repeated; later stages look rows up by it. All stages but the last return the columns
-of ``documents`` and that key.
+of ``documents`` and that key; a column of that name from an earlier run is replaced. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -18,11 +18,11 @@ from quarry.session import run_folder
 from quarry.sources import read_table
 
 
-ROW = "row_key"
+ROW = "_corpus_row"
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, which are in no language; those whose language is unsure stay.
+    """Drop documents in no language, which have no letter, and fill in the language of those without a label.
 
     The model is learned from the labelled documents. If none is labelled, all with a letter stay.
     The kept rows get their keys here. The keys hold once the result is written.
@@ -48,12 +48,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets in the texts by a mask."""
+    """Replace secrets in the texts by a mask; null texts stay null."""
     return secrets.redact(docs, secrets.find_secrets(docs)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every document in sequences of at most 4096."""
+    """Place the tokens of every document in sequences of at most 4096; a null text counts as empty."""
     return packing.pack_documents(docs, tokenizer_path("word_bpe_49k.json"))
 
 
