@@ -15,20 +15,29 @@ from pyspark.sql import types as T
 # Operand type: 20 integer digits and 10 decimals. Together with the small literal types
 # below, every intermediate result stays within 38 digits, so Spark never rounds one.
 _OPERAND = T.DecimalType(30, 10)
+_MOST = 10.0 ** 14  # the largest ratio computed exactly; its hundredths fit a long
 
 
 def hundredths_half_up(num: Column, den: Column, places: int = 2) -> Column:
-    """``round(100 * num / den, places)`` as an exact long count of ``10**-places`` percent."""
+    """``round(100 * num / den, places)`` as an exact long count of ``10**-places`` percent.
+
+    Where an operand has more than 20 integer digits, or the ratio is beyond ``_MOST``, it is computed in
+    doubles instead; null if the count does not fit a long.
+    """
     scale = F.lit(10 ** (places + 2)).cast(T.DecimalType(places + 3, 0))
-    n = num.cast(_OPERAND) * scale
-    d = den.cast(_OPERAND)
+    double = lambda x: x.cast("string").cast("double")
+    ratio = double(num) / F.when(double(den) != 0, double(den))
+    exact = F.abs(ratio) <= _MOST
+    n = F.when(exact, num.try_cast(_OPERAND)) * scale
+    d = den.try_cast(_OPERAND)
     safe_d = F.when(d != 0, d)
     # ``div`` truncates toward zero and is exact on decimals; ``%`` keeps the dividend's sign.
     quotient = F.call_function("div", n, safe_d)
     remainder = n % safe_d
     away = F.when((n < 0) != (d < 0), F.lit(-1)).otherwise(F.lit(1))
     twice = F.abs(remainder) * F.lit(2).cast(T.DecimalType(1, 0))
-    return F.when(twice >= F.abs(d), quotient + away).otherwise(quotient)
+    rounded = F.when(twice >= F.abs(d), quotient + away).otherwise(quotient)
+    return F.coalesce(rounded, F.round(ratio * 10 ** (places + 2)).try_cast("long"))
 
 
 def percent_half_up(num: Column, den: Column, places: int = 2) -> Column:

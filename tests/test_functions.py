@@ -109,3 +109,15 @@ def test_split_words_matches_a_plain_split_on_random_lines(spark):
     lines = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 30))) for _ in range(300)]
     got = _one(spark, lines, split_words)
     assert got == [[w for w in line.split(" ") if w] for line in lines]
+
+
+def test_rates_of_very_large_values(spark):
+    pairs = [tuple(map(Decimal, p)) for p in (("1e21", "3e21"), ("2e27", "1e27"), ("1e21", "7"), ("1e21", "0"), ("-1e20", "8e20"))]
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for ansi in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", ansi)
+            got = _rate(spark, pairs)
+            assert got[:2] == [(33.33, "33.33%"), (200.0, "200.00%")] and got[3] == (None, None) and got[4] == (-12.5, "-12.50%")
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
