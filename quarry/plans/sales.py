@@ -23,11 +23,13 @@ from quarry.functions.numerals import DECIMAL_NUMERAL, decimal_numeral, exact_do
 from quarry.functions.rates import percent_half_up
 from quarry.operators.joins import broadcast_if_small
 from quarry.operators.ranking import rows_at_group_top
+from quarry.operators.reuse import reuse
 from quarry.plans.portable_sql import DECIMAL_NUMERAL as DECIMAL_NUMERAL_PORTABLE
 from quarry.plans.portable_sql import dec, pct, to_double
+from quarry.schemas import SALES_DATE_FIELDS, SALES_LINE_FIELDS, SALES_ORDER_FIELDS
 from quarry.session import run_folder
 from quarry.sources.files import read_header_csv, read_table
-from quarry.sources.sinks import write_staged_csv
+from quarry.sources.sinks import ensure_not_input, write_staged_csv
 
 DATES, ORDERS, LINES = "sales_dates", "sales_orders", "sales_order_lines"
 
@@ -187,7 +189,7 @@ def top_line_item(dates: DataFrame, orders: DataFrame, lines: DataFrame) -> Data
 def item_totals(dates: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Exact total amount per (year, item); items without usable amounts are skipped.
 
-    Lines meet the distinct headers once each and are weighted by the header's copies.
+    Every copy of a header repeats the order's lines.
     """
     joined = parsed_lines(lines).join(dated_orders(orders, dates), "order_number")
     return joined.groupBy("the_year", "item_id").agg(F.sum("amount").alias("total")) \
@@ -218,6 +220,38 @@ def amount_quantiles_approx(dates: DataFrame, orders: DataFrame, lines: DataFram
     )
 
 
+BASKET_CELL = 500  # items of one basket paired with one another at once
+
+
+def basket_rules(lines: DataFrame, per_thousand: int = 1) -> DataFrame:
+    """Items bought together: both directions of every pair in at least ``per_thousand`` of a thousand baskets.
+
+    A basket is the distinct items of an order. ``confidence`` is the share of the baskets with ``item_id`` that
+    hold ``with_item_id`` too; ``lift`` compares it with that item's share of all baskets. A pair can't be more
+    frequent than its items, so rare items go before any are paired. A large basket is cut into cells, and each pair
+    of cells is paired in a group of its own, so its pairs, the square of its items, are spread over tasks.
+    """
+    folder = run_folder(lines.sparkSession, "baskets")
+    baskets = reuse(lines.select("order_number", "item_id").distinct(), "checkpoint", folder)
+    total = baskets.select("order_number").distinct().count()
+    held = baskets.where("item_id is not null").groupBy("item_id").agg(F.count("*").alias("held")).where(
+        F.col("held") * 1000 >= total * per_thousand)  # at most a thousand times the items of an average basket
+    items = broadcast_if_small(held, 1_000_000)
+    size = F.count("*").over(Window.partitionBy("order_number"))
+    cells = baskets.join(items.select("item_id"), "item_id").withColumn("cells", F.ceil(size / BASKET_CELL).cast("int")).select(
+        "order_number", "item_id", F.pmod(F.xxhash64("item_id"), F.col("cells")).cast("int").alias("cell"),
+        F.explode(F.sequence(F.lit(0), F.col("cells") - 1)).alias("other"))
+    partners = cells.select("order_number", F.col("item_id").alias("with_item_id"), F.col("other").alias("cell"), F.col("cell").alias("other"))
+    pairs = cells.join(partners, ["order_number", "cell", "other"]).where("item_id < with_item_id").groupBy(
+        "item_id", "with_item_id").agg(F.count("*").alias("n_orders")).where(F.col("n_orders") * 1000 >= total * per_thousand)
+    other_way = F.struct(F.col("with_item_id").alias("item_id"), F.col("item_id").alias("with_item_id"))
+    both = F.inline(F.array(F.struct("item_id", "with_item_id"), other_way))
+    partner_held = items.select(F.col("item_id").alias("with_item_id"), F.col("held").alias("with_held"))
+    return pairs.select("n_orders", both.alias("item_id", "with_item_id")).join(items, "item_id").join(partner_held, "with_item_id").select(
+        "item_id", "with_item_id", "n_orders", (F.col("n_orders") / F.col("held")).alias("confidence"),
+        (F.col("n_orders") / F.col("held") * total / F.col("with_held")).alias("lift"))
+
+
 REASONS = ["ok", "no_order", "no_date", "bad_amount"]
 
 
@@ -280,15 +314,51 @@ def load(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFr
     return read_table(spark, folder, DATES), read_table(spark, folder, ORDERS), read_table(spark, folder, LINES)
 
 
-def load_csv(spark: SparkSession, dates_path: str, orders_path: str, lines_path: str):
-    """The three inputs as delimited text with header lines, every column a string."""
-    from quarry.schemas import SALES_LINE_FIELDS
+def load_csv(spark: SparkSession, dates_path: str, orders_path: str, lines_path: str, multi_line: bool = True):
+    """The three inputs as delimited text with header lines, every column a string, found by its name.
 
-    dates = read_header_csv(spark, dates_path, ["date_id", "year_month", "the_year", "the_month", "the_day",
-                                                "weekday", "week_of_year", "quarter", "ten_day", "half_month"])
-    orders = read_header_csv(spark, orders_path, ["order_number", "location_id", "date_id"])
-    lines = read_header_csv(spark, lines_path, SALES_LINE_FIELDS)
-    return dates, orders, lines
+    Without line breaks in quoted fields, ``multi_line=False`` lets large files be read by many tasks.
+    """
+    return tuple(read_header_csv(spark, path, names, multi_line) for path, names in (
+        (dates_path, SALES_DATE_FIELDS), (orders_path, SALES_ORDER_FIELDS), (lines_path, SALES_LINE_FIELDS)))
+
+
+# Folder names of the reports written by :func:`text_reports`.
+TEXT_REPORTS = {"yearly_totals": yearly_totals_frames, "yearly_max_line": yearly_max_line, "top_line_item": top_line_item}
+
+
+def text_reports(spark: SparkSession, dates_path: str, orders_path: str, lines_path: str, output: str,
+                 multi_line: bool = True) -> DataFrame:
+    """Write the three yearly reports from raw delimited files to folders below ``output``, replacing earlier ones.
+
+    Returns the written reports, read back, as one row per year. The files are parsed once: the columns that the
+    reports use are kept as a table in the run's own folder.
+    """
+    inputs = (dates_path, orders_path, lines_path)
+    folders = {name: f"{output.rstrip('/')}/{name}" for name in TEXT_REPORTS}
+    for folder in folders.values():
+        ensure_not_input(folder, *inputs)
+    dates, orders, lines = load_csv(spark, *inputs, multi_line)
+    lines = reuse(lines.select("order_number", "item_id", "qty", "amount"), "checkpoint", run_folder(spark, "sales_text_reports"))
+    for name, report in TEXT_REPORTS.items():
+        write_staged_csv(report(dates, orders, lines), folders[name], *inputs)
+    totals = read_header_csv(spark, folders["yearly_totals"], ["the_year", "sum_qty", "sum_amount", "order_count"])
+    largest = read_header_csv(spark, folders["yearly_max_line"], ["the_year", "max_amount"])
+    top = read_header_csv(spark, folders["top_line_item"], ["the_year", "item_id"]).groupBy("the_year").agg(F.count("*").alias("top_lines"))
+    number = lambda name: F.col(name).cast("double").alias(name)
+    return totals.join(largest, "the_year", "left").join(top, "the_year", "left").select(
+        "the_year", number("sum_qty"), number("sum_amount"), F.col("order_count").cast("long"), number("max_amount"),
+        F.coalesce("top_lines", F.lit(0)).cast("long").alias("top_lines"))
+
+
+def run_text_reports(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """The three yearly reports from ``sales_dates.txt``, ``sales_orders.txt`` and ``sales_order_lines.txt`` of a folder."""
+    return text_reports(spark, *[f"{folder.rstrip('/')}/{name}.txt" for name in (DATES, ORDERS, LINES)], output)
+
+
+def run_basket_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Items bought together in at least one basket of a thousand, with confidence and lift."""
+    return basket_rules(read_table(spark, folder, LINES))
 
 
 def run_yearly_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -449,3 +519,24 @@ SELECT weekday, {to_double('sum(amount)')} AS sum_amount,
        CAST(count(DISTINCT order_number) AS BIGINT) AS order_count
 FROM {_JOINED} AS j GROUP BY weekday ORDER BY weekday
 """
+
+BASKET_RULES_SQL = """
+WITH b AS (SELECT DISTINCT order_number, item_id FROM sales_order_lines),
+t AS (SELECT count(DISTINCT order_number) AS total FROM b),
+i AS (SELECT item_id, count(*) AS held FROM b GROUP BY item_id),
+p AS (SELECT x.item_id, y.item_id AS with_item_id, count(*) AS n
+      FROM b AS x JOIN b AS y ON x.order_number = y.order_number AND x.item_id <> y.item_id GROUP BY x.item_id, y.item_id)
+SELECT p.item_id, p.with_item_id, CAST(p.n AS BIGINT) AS n_orders, CAST(p.n AS DOUBLE) / i.held AS confidence,
+       CAST(p.n AS DOUBLE) / i.held * t.total / j.held AS lift
+FROM p JOIN i ON p.item_id = i.item_id JOIN i AS j ON p.with_item_id = j.item_id CROSS JOIN t
+WHERE 1000 * p.n >= t.total
+"""
+
+TEXT_REPORTS_SQL = f"""
+WITH j AS (SELECT * FROM {_JOINED} AS r),
+y AS (SELECT the_year, sum(qty) AS q, sum(amount) AS a, max(amount) AS top, count(DISTINCT order_number) AS n FROM j GROUP BY the_year)
+SELECT y.the_year, {to_double('y.q')} AS sum_qty, {to_double('y.a')} AS sum_amount, CAST(y.n AS BIGINT) AS order_count,
+       {to_double('y.top')} AS max_amount,
+       CAST((SELECT count(*) FROM j WHERE j.the_year = y.the_year AND j.amount = y.top) AS BIGINT) AS top_lines
+FROM y
+"""

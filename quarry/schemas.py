@@ -18,6 +18,9 @@ PLAY_SCHEMA = T.StructType([T.StructField(name, T.StringType(), True) for name i
 STUDENT_FIELDS = ["id", "name", "age"]
 STUDENT_SCHEMA = T.StructType([T.StructField(name, T.StringType(), True) for name in STUDENT_FIELDS])
 
+SALES_DATE_FIELDS = ["date_id", "year_month", "the_year", "the_month", "the_day", "weekday", "week_of_year", "quarter",
+                     "ten_day", "half_month"]
+SALES_ORDER_FIELDS = ["order_number", "location_id", "date_id"]
 SALES_LINE_FIELDS = ["order_number", "row_num", "item_id", "qty", "price", "amount"]
 SALES_LINE_SCHEMA = T.StructType(
     [T.StructField(name, T.StringType(), True) for name in SALES_LINE_FIELDS]

@@ -48,19 +48,24 @@ def read_text_lines(spark: SparkSession, path: str, column: str = "value") -> Da
 
 def read_header_csv(spark: SparkSession, path: str, names: Sequence[str],
                     multi_line: bool = True) -> DataFrame:
-    """A delimited file with a header line; columns are the given names, all strings.
+    """The columns ``names`` of a delimited file with a header line, all strings, whatever their order there.
 
-    Quoted empty fields read as empty strings. ``multi_line`` allows line breaks inside
-    quoted fields; it reads each file in one task, so large inputs should come as many
-    files (as Spark's own writers produce them).
+    The header of the first file says where each column is; a folder whose files differ in it fails
+    instead of mixing columns up, and so does a file without one of the names. Quoted empty fields read as
+    empty strings. ``multi_line`` allows line breaks inside quoted fields; it reads each file in one task,
+    so large inputs should come as many files (as Spark's own writers produce them).
     """
-    return spark.read.csv(path, header=True, schema=_string_schema(names), multiLine=multi_line,
-                          mode="PERMISSIVE", **CSV_READ)
+    options = {"header": True, "multiLine": multi_line, "mode": "PERMISSIVE", **CSV_READ}
+    header = spark.read.csv(path, **options).columns
+    if missing := set(names) - set(header):
+        raise ValueError(f"no column {', '.join(sorted(missing))} in the header of {path}: {', '.join(header)}")
+    return spark.read.csv(path, schema=_string_schema(header), enforceSchema=False, **options).select(*names)
 
 
-def read_delimited(spark: SparkSession, path: str, names: Sequence[str], sep: str = ",") -> DataFrame:
+def read_delimited(spark: SparkSession, path: str, names: Sequence[str], sep: str = ",",
+                   multi_line: bool = False) -> DataFrame:
     """A headerless delimited file (for example the space-separated play log)."""
-    return spark.read.csv(path, header=False, sep=sep, schema=_string_schema(names),
+    return spark.read.csv(path, header=False, sep=sep, schema=_string_schema(names), multiLine=multi_line,
                           mode="PERMISSIVE", **CSV_READ)
 
 

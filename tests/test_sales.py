@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import itertools
+import random
+
 import pytest
 
 from quarry.plans import sales
 from quarry.schemas import SALES_LINE_FIELDS
 from quarry.session import run_folder
-from quarry.sources.files import CSV_QUOTING, table_path
+from quarry.sources.files import CSV_QUOTING, read_header_csv, table_path
 
 DATE_COLS = ["date_id", "year_month", "the_year", "the_month", "the_day", "weekday", "week_of_year",
              "quarter", "ten_day", "half_month"]
@@ -189,3 +192,48 @@ def test_many_header_copies_multiply_sums_exactly(spark):
     assert [tuple(r) for r in sales.yearly_max_order(d, o, ln).collect()] == [("2004", 15.0), ("2005", 3.0)]
     items = sorted(tuple(r) for r in sales.item_totals(d, o, ln).collect())
     assert [(y, i, float(t)) for y, i, t in items] == [("2004", "A", 5.0), ("2004", "B", 10.0), ("2005", "A", 3.0)]
+
+
+def write_text(folder, name, header, rows, part="part-0.csv"):
+    (folder / name).mkdir(exist_ok=True)
+    (folder / name / part).write_text("\n".join(",".join(x) for x in [header, *rows]) + "\n", encoding="utf-8")
+
+
+def test_text_reports_find_columns_by_name_and_replace_earlier_ones(spark, tmp_path):
+    write_text(tmp_path, "dates", list(reversed(DATE_COLS)), [["1"] * 7 + [y, ym, i] for i, ym, y in CAL])
+    write_text(tmp_path, "orders", ["date_id", "note", "location_id", "order_number"], [["2004-1-6", "x", "L1", "O1"], ["2005-2-1", "x", "L1", "O2"]])
+    columns = ["amount", "item_id", "order_number", "qty", "row_num", "price"]
+    write_text(tmp_path, "lines", columns, [["5.50", "I1", "O1", "2", "1", "1"], ["5.5", "I2", "O1", "1", "2", "1"], ["N/A", "I1", "O2", "1", "1", "1"]])
+    paths = [str(tmp_path / name) for name in ("dates", "orders", "lines")]
+    report = lambda: sorted(map(tuple, sales.text_reports(spark, *paths, str(tmp_path / "out")).collect()))
+    assert report() == report() == [("2004", 3.0, 11.0, 1, 5.5, 2), ("2005", 1.0, None, 1, None, 0)]
+    write_text(tmp_path, "lines", columns, [["7", "I1", "O1", "2", "1", "1"]])
+    assert report() == [("2004", 2.0, 7.0, 1, 7.0, 1)]
+    with pytest.raises(ValueError):
+        sales.text_reports(spark, *paths[:2], str(tmp_path / "out" / "yearly_totals"), str(tmp_path / "out"))
+
+
+def test_files_with_other_headers_fail_instead_of_mixing_columns(spark, tmp_path):
+    write_text(tmp_path, "orders", ["order_number", "location_id", "date_id"], [["O1", "L1", "2004-1-6"]])
+    write_text(tmp_path, "orders", ["date_id", "order_number", "location_id"], [["2004-1-6", "O2", "L1"]], "part-1.csv")
+    with pytest.raises(Exception, match="(?i)header"):
+        read_header_csv(spark, str(tmp_path / "orders"), ["order_number", "date_id"]).collect()
+    with pytest.raises(ValueError, match="no column store"):
+        read_header_csv(spark, str(tmp_path / "orders"), ["store"])
+
+
+def test_basket_rules_with_a_very_large_basket(spark, monkeypatch):
+    monkeypatch.setattr(sales, "BASKET_CELL", 7)
+    draw = random.Random(4)
+    baskets = {f"O{i}": draw.choices([f"I{k}" for k in range(40)], k=draw.randint(1, 4)) for i in range(300)}
+    baskets["all"] = [f"I{k}" for k in range(60)]  # items 40 to 59 are sold once only
+    rows = [(order, "1", item, None, "1", None) for order, items in baskets.items() for item in items]
+    sets, expected = {order: set(items) for order, items in baskets.items()}, {}
+    for a, b in itertools.permutations(baskets["all"], 2):
+        held = [sum(a in s for s in sets.values()), sum(b in s for s in sets.values()), sum({a, b} <= s for s in sets.values())]
+        if held[2] * 1000 >= 10 * len(sets):
+            expected[a, b] = (held[2], held[2] / held[0], held[2] / held[0] * len(sets) / held[1])
+    lines = frames(spark, CAL, [("O1", "L1", "2004-1-6")], rows)[2]
+    for df in (lines, lines.unionAll(lines)):
+        got = {(r.item_id, r.with_item_id): (r.n_orders, r.confidence, pytest.approx(r.lift)) for r in sales.basket_rules(df, per_thousand=10).collect()}
+        assert got == expected and len(got) > 20
