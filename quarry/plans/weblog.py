@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.dates import utc_date
 from quarry.functions.rates import percent_half_up
 from quarry.functions.text import prefix
 from quarry.operators.aggregates import count_by, share_of_total
@@ -99,11 +100,6 @@ def dedup(visits: DataFrame) -> DataFrame:
     return visits.distinct()
 
 
-def utc_date(ts: str):
-    """Calendar date of a timestamp in UTC, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int"))
-
-
 def daily_section_counts(visits: DataFrame) -> DataFrame:
     """Visits per (UTC day of visit_time, section); late rows land on the day they happened."""
     rows = visits.select(utc_date("visit_time").alias("visit_date"), prefix("page_type").alias("prefix"))
@@ -132,6 +128,31 @@ def visitor_sessions(visits: DataFrame, gap_minutes: int = 30) -> DataFrame:
                            F.col("events").alias("visits"))
 
 
+def section_flow(visits: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Steps between sections: how often a visit to one is followed by the same visitor's next visit to another.
+
+    Two visits form a step if at most ``gap_minutes`` lie between them; ``pct`` is the share of the steps that leave
+    ``from_prefix``. Visits are ordered within blocks of that many minutes, so a crawler's are spread over tasks.
+    A step can only lead within a block or into the next one, where the last visit of the first meets the
+    first of the second. Copies of a visit lie next to each other, and only the last of them is followed by another visit.
+    """
+    width = gap_minutes * 60 * 1_000_000
+    rows = visits.select("visitor_id", "visit_id", prefix("page_type").alias("prefix"), F.unix_micros("visit_time").alias("at")) \
+        .where("at is not null").withColumn("block", F.floor(F.col("at") / width))
+    order = Window.partitionBy("visitor_id", "block").orderBy("at", "visit_id")
+    here = rows.withColumn("next", F.lead(F.struct("visit_id", "prefix")).over(order)).withColumn(
+        "first", F.lag("at").over(order).isNull())
+    within = here.where(F.col("next.visit_id") != F.col("visit_id")).select(
+        F.col("prefix").alias("from_prefix"), F.col("next.prefix").alias("to_prefix"))
+    last = here.where(F.col("next").isNull()).select(
+        "visitor_id", (F.col("block") + 1).alias("block"), F.col("prefix").alias("from_prefix"), F.col("at").alias("left"))
+    first = here.where("first").select("visitor_id", "block", F.col("prefix").alias("to_prefix"), "at")
+    across = last.join(first, ["visitor_id", "block"]).where(F.col("at") - F.col("left") <= width).select("from_prefix", "to_prefix")
+    counts = count_by(within.unionAll(across), ["from_prefix", "to_prefix"])
+    leaving = F.sum("n").over(Window.partitionBy("from_prefix"))
+    return counts.withColumn("pct", percent_half_up(F.col("n"), leaving))
+
+
 def lateness_profile(visits: DataFrame, block_size: int | None = None) -> DataFrame:
     """How late rows arrive relative to load order (ascending visit_id).
 
@@ -238,6 +259,11 @@ def run_visitor_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return visitor_sessions(_visits(spark, folder))
 
 
+def run_section_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """How often a visit in one section is followed by one in another within 30 minutes."""
+    return section_flow(_visits(spark, folder))
+
+
 def run_lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
     """How late rows arrive relative to load order."""
     return lateness_profile(_visits(spark, folder))
@@ -344,3 +370,12 @@ SELECT visitor_id, CAST(session_no AS INTEGER) AS session_no, timezone('UTC', mi
        timezone('UTC', max(visit_time)) AS session_end, CAST(count(*) AS BIGINT) AS visits
 FROM s GROUP BY visitor_id, session_no
 """
+
+SECTION_FLOW_SQL = f"""
+WITH v AS (SELECT DISTINCT visitor_id, visit_id, visit_time, substring(page_type, 1, 3) AS p FROM weblog_visits),
+s AS (SELECT p AS from_prefix, visit_time, row_number() OVER w AS k, lead(p) OVER w AS to_prefix, lead(visit_time) OVER w AS t
+      FROM v WINDOW w AS (PARTITION BY visitor_id ORDER BY visit_time, visit_id)),
+c AS (SELECT from_prefix, to_prefix, count(*) AS n FROM s
+      WHERE t IS NOT NULL AND t <= visit_time + INTERVAL 30 MINUTE GROUP BY from_prefix, to_prefix)
+SELECT from_prefix, to_prefix, CAST(n AS BIGINT) AS n, {share('n', 'sum(n) OVER (PARTITION BY from_prefix)')} AS pct FROM c
+"""

@@ -174,3 +174,18 @@ def test_query_share_counts_add_up_to_the_query_count(spark, sf_small):
     shares = weblog.query_url_share(raw).collect()
     assert sum(r.n for r in shares) == weblog.query_url_count(raw).first().num
     assert abs(sum(r.pct for r in shares) - 100) < 0.01 * len(shares)
+
+
+def test_section_flow_matches_a_walk_through_each_visitors_visits(spark):
+    draw = random.Random(8)
+    rows = [(i, 42 if i % 3 else draw.randint(1, 9), draw.choice([0, 30, 60, draw.randint(0, 600)]), draw.choice(["101001", "10", None, "199", ""]), "u")
+            for i in range(500)]
+    rows += rows[::7]  # repeated loads
+    steps = {}
+    for who in {r[1] for r in rows}:
+        seen = sorted({(r[2], r[0], r[3][:3] if r[3] is not None else None) for r in rows if r[1] == who}, key=lambda r: r[:2])
+        for a, b in zip(seen, seen[1:]):
+            if b[0] - a[0] <= 30:
+                steps[a[2], b[2]] = steps.get((a[2], b[2]), 0) + 1
+    got = {(r.from_prefix, r.to_prefix): r.n for r in weblog.section_flow(visits(spark, rows).repartition(5)).collect()}
+    assert got == steps
