@@ -14,14 +14,15 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.numerals import decimal_numeral, integer_numeral
+from quarry.functions.numerals import decimal_numeral, exact_double, integer_numeral
 from quarry.functions.text import is_marker, star_class
 from quarry.operators.aggregates import count_by, ratio_of_sums
 from quarry.operators.cleaning import drop_empty_keys, drop_sparse_rows, require_present
+from quarry.operators.joins import broadcast_if_small
 from quarry.operators.latest import latest_per_key
 from quarry.operators.ranking import extremes, top_k
 from quarry.operators.reuse import reuse
-from quarry.plans.portable_sql import dec, integer, pct, pct_text
+from quarry.plans.portable_sql import dec, integer, pct, pct_text, to_double
 from quarry.schemas import HOTEL_FIELDS
 from quarry.session import run_folder, shared_root
 from quarry.sources.files import read_header_csv, read_positional_csv, read_table, table_path
@@ -87,6 +88,24 @@ def occupancy_by_star(cleaned: DataFrame) -> DataFrame:
     return rates.select("star_class", "n", "rate_pct")
 
 
+def peer_benchmark(cleaned: DataFrame) -> DataFrame:
+    """Per hotel, city and star class: its occupancy, and that of the other hotels there taken together.
+
+    The others' sums are the whole group's without the hotel's own, so hotels are never compared pair by pair. Rates
+    are not rounded; null without rooms or peers.
+    """
+    measures, group = ["stayed_nights", "total_nights"], ["city", "star_class"]
+    rows = require_present(cleaned, ["city", *measures]).select(
+        "hotel_id", "city", star_class("star").alias("star_class"), *[decimal_numeral(m).alias(m) for m in measures]).dropna(subset=measures)
+    own = rows.groupBy("hotel_id", *group).agg(*[F.sum(m).alias(m) for m in measures])
+    all_hotels = own.groupBy(*group).agg(F.count("*").alias("hotels"), *[F.sum(m).alias(f"all_{m}") for m in measures])
+    stayed, total = (F.col(f"all_{m}") - F.col(m) for m in measures)
+    rate = lambda part, whole: F.lit(100.0) * exact_double(part) / F.when(whole != 0, exact_double(whole))
+    return own.join(broadcast_if_small(all_hotels, 500_000), group).select(
+        "hotel_id", *group, rate(F.col("stayed_nights"), F.col("total_nights")).alias("rate_pct"),
+        (F.col("hotels") - 1).alias("peers"), F.when(F.col("hotels") > 1, rate(stayed, total)).alias("peer_rate_pct"))
+
+
 def direct_success_rate(cleaned: DataFrame) -> DataFrame:
     """Per city: 100 x (successes a + b) / (bases a + b), number and percent text."""
     measures = ["direct_success_a", "direct_success_b", "direct_base_a", "direct_base_b"]
@@ -221,6 +240,11 @@ def run_occupancy_rate(spark: SparkSession, folder: str) -> DataFrame:
                           lambda df, path, src: write_report_csv(df.select("province", "rate_text"), path, src))
 
 
+def run_peer_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Each hotel's occupancy next to that of the other hotels of its city and star class."""
+    return peer_benchmark(clean(read_table(spark, folder, TABLE)))
+
+
 def run_direct_success_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Clean and stage the listings, then the direct-sales success rate per city; writes the report."""
     return _staged_report(spark, folder, "hotel_direct_success_rate", direct_success_rate,
@@ -412,6 +436,23 @@ SELECT star_class, CAST(count(*) AS BIGINT) AS n, {pct('sum(s)', 'sum(t)')} AS r
 FROM r WHERE s IS NOT NULL AND t IS NOT NULL GROUP BY star_class
 """
 
+PEER_BENCHMARK_SQL = f"""
+WITH r AS (
+  SELECT hotel_id, city, {_STAR} AS star_class, {dec('stayed_nights')} AS s, {dec('total_nights')} AS t
+  FROM {_CLEAN} AS c WHERE {_present('city', 'stayed_nights', 'total_nights')}
+),
+h AS (SELECT hotel_id, city, star_class, sum(s) AS s, sum(t) AS t FROM r WHERE s IS NOT NULL AND t IS NOT NULL
+      GROUP BY hotel_id, city, star_class),
+p AS (SELECT a.hotel_id, a.city, a.star_class, count(*) AS n, sum(b.s) AS s, sum(b.t) AS t
+      FROM h AS a JOIN h AS b ON a.city = b.city AND a.star_class = b.star_class AND a.hotel_id <> b.hotel_id
+      GROUP BY a.hotel_id, a.city, a.star_class)
+SELECT h.hotel_id, h.city, h.star_class,
+       CASE WHEN h.t <> 0 THEN 100.0 * {to_double('h.s')} / {to_double('h.t')} END AS rate_pct,
+       CAST(coalesce(p.n, 0) AS BIGINT) AS peers,
+       CASE WHEN p.t <> 0 THEN 100.0 * {to_double('p.s')} / {to_double('p.t')} END AS peer_rate_pct
+FROM h LEFT JOIN p ON h.hotel_id = p.hotel_id AND h.city = p.city AND h.star_class = p.star_class
+"""
+
 DIRECT_SUCCESS_RATE_SQL = f"""
 WITH r AS (
   SELECT city, {dec('direct_success_a')} AS sa, {dec('direct_success_b')} AS sb,

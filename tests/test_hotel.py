@@ -226,3 +226,11 @@ def test_listing_text_reader(spark, tmp_path, multi_line):
     assert len(rows) == 1
     r = rows[0]
     assert (r.hotel_id, r.hotel_name, r.address, r.province, r.city, r.remark) == ("h9", "a, b", "", "P", "NULL", "z")
+
+
+def test_peer_rates_leave_the_hotels_own_rows_out(spark):
+    row = lambda hotel_id, stayed, total, city="C", star="x": {"hotel_id": hotel_id, "city": city, "star": star, "stayed_nights": stayed, "total_nights": total}
+    df = make_hotels(spark, [row("a", "10", "100"), row("a", "10", "100"), row("b", "30", "50"), row("c", "0", "50.0"), row("d", "abc", "9"),
+                             row("NULL", "1", "4", "D"), row("e", "1", "0", "E"), row("f", "5", "10", "E"), row("g", "1", "2", "NULL")])
+    got = {r.hotel_id: (r.rate_pct, r.peers, r.peer_rate_pct) for r in hotel.peer_benchmark(df).collect()}
+    assert got == {"a": (10.0, 2, 30.0), "b": (60.0, 2, 8.0), "c": (0.0, 2, 20.0), "NULL": (25.0, 0, None), "e": (None, 1, 50.0), "f": (50.0, 1, None)}
