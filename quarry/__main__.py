@@ -1,6 +1,8 @@
 """Run one job from the command line and print its result, or write it to a folder.
 
     python -m quarry JOB DATA_FOLDER [--master local[8]] [--rows 20] [--output FOLDER]
+    python -m quarry load-text RAW_FOLDER --output DATA_FOLDER      # first, if the inputs are raw text files
+    python -m quarry list-tables DATABASE
 
 DATA_FOLDER holds the input tables as Parquet files named after the tables
 (``hotel_records.parquet``, ``weblog_visits.parquet`` ...). ``python -m quarry --list``
@@ -11,7 +13,8 @@ from __future__ import annotations
 
 import argparse
 
-from quarry.plans import hotel, music, sales, students, text, weblog
+from quarry.plans import hotel, listening, music, raw_text, sales, students, text, weblog
+from quarry.sources import list_tables
 from quarry.streaming import jobs as streams
 
 JOBS = {
@@ -23,6 +26,7 @@ JOBS = {
     "hotel-occupancy-by-star": hotel.run_occupancy_by_star,
     "hotel-city-occupancy": hotel.run_city_occupancy,
     "hotel-direct-success": hotel.run_direct_success_rate,
+    "hotel-peers": hotel.run_peer_benchmark,
     "hotel-top-metric": hotel.run_top_metric,
     "hotel-metric-median": hotel.run_metric_median_approx,
     "hotel-province-extremes": hotel.run_province_extremes,
@@ -37,6 +41,9 @@ JOBS = {
     "music-top-songs": music.run_top_songs,
     "music-top-songs-numeric": music.run_top_songs_numeric,
     "music-top-songs-global": music.run_top_songs_global,
+    "music-retention": listening.run_listener_retention,
+    "music-weekly-chart": listening.run_weekly_chart,
+    "music-recommendations": listening.run_song_recommendations,
     "music-stream-distinct-users": streams.run_music_stream_distinct_users,
     "sales-yearly-totals": sales.run_yearly_totals,
     "sales-monthly-totals": sales.run_monthly_totals,
@@ -49,6 +56,7 @@ JOBS = {
     "sales-best-item": sales.run_best_selling_item,
     "sales-top-items": sales.run_yearly_top_items,
     "sales-quantiles": sales.run_amount_quantiles_approx,
+    "sales-basket-rules": sales.run_basket_rules,
     "sales-join-coverage": sales.run_join_coverage,
     "sales-stream-yearly-totals": streams.run_sales_stream_yearly_totals,
     "weblog-query-url-count": weblog.run_query_url_count,
@@ -64,6 +72,7 @@ JOBS = {
     "weblog-daily-section-share": weblog.run_section_daily_share,
     "weblog-lateness": weblog.run_lateness_profile,
     "weblog-visitor-sessions": weblog.run_visitor_sessions,
+    "weblog-section-flow": weblog.run_section_flow,
     "weblog-stream-query-url-share": streams.run_weblog_stream_query_url_share,
     "weblog-stream-hourly-visits": streams.run_weblog_stream_hourly_visits,
     "word-count": text.run_word_count,
@@ -71,26 +80,38 @@ JOBS = {
     "word-count-stream": streams.run_word_count_stream,
     "student-int-avg": students.run_int_avg,
     "student-int-avg-sql": students.run_int_avg_sql,
+    "list-tables": list_tables,
+}
+# Jobs that read raw text files and write what they make to the --output folder, replacing their earlier results.
+TEXT_JOBS = {
+    "load-text": raw_text.run_load,
+    "sales-text-reports": sales.run_text_reports,
 }
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m quarry", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
-    parser.add_argument("folder", nargs="?", help="folder with the input tables as Parquet")
+    parser.add_argument("folder", nargs="?", help="folder with the input tables as Parquet, or as text for load-text and "
+                                                    "sales-text-reports; the database for list-tables")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default: from spark-submit")
     parser.add_argument("--rows", type=int, default=20, help="rows to print")
     parser.add_argument("--output", help="new folder to write the whole result to as Parquet, instead of printing")
     parser.add_argument("--list", action="store_true", help="list the jobs")
     args = parser.parse_args(argv)
     if args.list or not args.job:
-        print("\n".join(sorted(JOBS)))
+        print("\n".join(sorted([*JOBS, *TEXT_JOBS])))
         return
-    if args.job not in JOBS or not args.folder:
+    if args.job not in {**JOBS, **TEXT_JOBS} or not args.folder:
         parser.error("give a job from --list and a data folder")
+    if args.job in TEXT_JOBS and not args.output:
+        parser.error(f"{args.job} needs an --output folder")
     from quarry.session import build_session
 
     spark = build_session(f"quarry-{args.job}", master=args.master)
+    if args.job in TEXT_JOBS:
+        TEXT_JOBS[args.job](spark, args.folder, args.output).show(args.rows, truncate=False)
+        return
     result = JOBS[args.job](spark, args.folder)
     if args.output:
         result.write.parquet(args.output)

@@ -14,7 +14,7 @@ import pytest
 from quarry.session import build_session
 
 TABLES = [
-    "hotel_records", "song_plays", "sales_dates", "sales_orders", "sales_order_lines",
+    "hotel_records", "song_plays", "song_listens", "sales_dates", "sales_orders", "sales_order_lines",
     "student_info", "text_lines", "weblog_visits",
 ]
 

@@ -7,7 +7,7 @@ import os
 import pytest
 from conftest import assert_same_rows, data_root, duck_for
 
-from quarry.plans import hotel, music, sales, students, text, weblog
+from quarry.plans import hotel, listening, music, sales, students, text, weblog
 
 CASES = [
     ("hotel_clean", hotel.run_clean, hotel.CLEAN_SQL),
@@ -25,6 +25,11 @@ CASES = [
     ("hotel_latest_listing", hotel.run_latest_listing, hotel.LATEST_LISTING_SQL),
     ("hotel_occupancy_by_star", hotel.run_occupancy_by_star, hotel.OCCUPANCY_BY_STAR_SQL),
     ("hotel_city_occupancy", hotel.run_city_occupancy, hotel.CITY_OCCUPANCY_SQL),
+    ("hotel_peer_benchmark", hotel.run_peer_benchmark, hotel.PEER_BENCHMARK_SQL),
+    ("music_listener_retention", listening.run_listener_retention, listening.LISTENER_RETENTION_SQL),
+    ("music_weekly_chart", listening.run_weekly_chart, listening.WEEKLY_CHART_SQL),
+    ("sales_basket_rules", sales.run_basket_rules, sales.BASKET_RULES_SQL),
+    ("weblog_section_flow", weblog.run_section_flow, weblog.SECTION_FLOW_SQL),
     ("music_distinct_users", music.run_distinct_users, music.DISTINCT_USERS_SQL),
     ("music_songs_per_user", music.run_songs_per_user, music.SONGS_PER_USER_SQL),
     ("music_top_songs", music.run_top_songs, music.TOP_SONGS_SQL),
