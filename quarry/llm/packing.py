@@ -32,7 +32,7 @@ from quarry.llm.words import slices
 from quarry.operators.reuse import reuse
 from quarry.session import run_folder
 
-MAX_WORDS = 1_200_000  # words whose ids a Python worker keeps
+MAX_WORDS = 350_000  # words whose ids a Python worker keeps, and as many again that it knew before
 IDLE = 3             # seconds without a task after which it gives them up
 RANKED = 5_000       # pieces of one length ranked in one window partition
 
@@ -55,6 +55,7 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[str, bytes] = {"": b""}
+        self.before: dict[str, bytes] = {}
         mark = json.loads(tokenizer_json)["model"].get("end_of_word_suffix")
         if not mark:
             raise ValueError("the tokenizer does not mark the ends of words")
@@ -77,10 +78,14 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; null counts as empty."""
-        if len(self.known) > MAX_WORDS:
-            self.known = {"": b""}
+        if len(self.known) > MAX_WORDS:  # what is used again comes back from the words known before, the rest is forgotten
+            self.known, self.before = {"": b""}, self.known
         words = [text.replace("\n", " ").split(" ") if text else [] for text in texts]
-        if new := set().union(*words).difference(self.known):
+        new = set().union(*words).difference(self.known)
+        if again := new.intersection(self.before):
+            self.known.update((w, self.before[w]) for w in again)
+            new -= again
+        if new:
             self._learn(new)
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 U64 = np.uint64
-SLICE_BYTES = 2 << 20  # text handled at once; the arrays below take about 40 times as much
+SLICE_BYTES = 512 << 10  # text handled at once; the arrays below take about 40 times as much
 
 
 def _class(inside) -> np.ndarray:
