@@ -23,10 +23,11 @@ from quarry.operators.latest import latest_per_key
 from quarry.operators.ranking import extremes, top_k
 from quarry.operators.reuse import reuse
 from quarry.plans.portable_sql import dec, integer, pct, pct_text, to_double
-from quarry.schemas import HOTEL_FIELDS
+from quarry.schemas import HOTEL_FIELDS, HOTEL_SCHEMA
 from quarry.session import run_folder, shared_root
 from quarry.sources.files import read_header_csv, read_positional_csv, read_table, table_path
 from quarry.sources.sinks import write_report_csv, write_staged_csv, write_text_lines
+from quarry.sources.versions import newest_parts, versions
 
 TABLE = "hotel_records"
 MAX_MARKERS = 2
@@ -293,37 +294,28 @@ def run_metric_median_approx(spark: SparkSession, folder: str) -> DataFrame:
     return metric_median_approx(clean(read_table(spark, folder, TABLE)))
 
 
-def _published(spark: SparkSession, table: str) -> tuple[int, str | None]:
-    """Number and path of the newest complete version of a table, or 0 and None if there is none yet.
-
-    A version is complete once its writer has left the success marker. A folder that holds other data but
-    no complete version is not taken for an empty table.
-    """
-    path = spark._jvm.org.apache.hadoop.fs.Path(table)
-    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    found = [x.getPath() for x in files.listStatus(path)] if files.exists(path) else []
-    versions = {int(p.getName().removeprefix("version-")): p for p in found if p.getName().startswith("version-")}
-    complete = [n for n, p in versions.items() if files.exists(spark._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))]
-    if found and not versions:
-        raise ValueError(f"{table} holds something other than a versioned table")
-    newest = max(versions, default=0)
-    return newest, versions[max(complete)].toString() if complete else None
+UPSERT_BUCKETS = 64  # parts of a listing table by hotel id; a table keeps the number it was made with
 
 
 def upsert_latest(spark: SparkSession, incoming: DataFrame, table: str) -> DataFrame:
     """Merge ``incoming`` listings into the table at ``table``, keyed by hotel_id, and return it.
 
-    The newest complete version and the new rows are merged with :func:`latest_listing` and written as
-    a further version. Readers and later merges use it only once it is complete, so a write that breaks
-    off leaves the table as it was. Re-running with the same input gives the same rows.
+    The table is cut into buckets by hotel id. Only buckets with new rows are read, merged with :func:`latest_listing`
+    and written, as a further merge; the others stay where they are. Readers and later merges use a merge only once
+    it is complete, so a write that breaks off leaves the table as it was. Re-running with the same input gives the same rows.
     """
-    newest, current = _published(spark, table)
+    newest, complete = versions(spark, table, "merge")
+    parts = newest_parts(spark, complete, "bucket")
+    bucket = F.pmod(F.xxhash64("hotel_id"), F.lit(UPSERT_BUCKETS)).cast("int")
     rows = incoming.select(*HOTEL_FIELDS)
-    if current:
-        rows = spark.read.parquet(current).select(*HOTEL_FIELDS).unionByName(rows)
-    version = f"{table}/version-{newest + 1:06d}"
-    latest_listing(rows).write.parquet(version)
-    return spark.read.parquet(version)
+    touched = [str(r[0]) for r in rows.select(bucket).distinct().collect()]  # at most a row per bucket
+    if before := [parts[b] for b in touched if b in parts]:
+        rows = spark.read.schema(HOTEL_SCHEMA).parquet(*before).unionByName(rows)
+    merged = latest_listing(rows).withColumn("bucket", bucket).hint("rebalance", "bucket")
+    merged.write.partitionBy("bucket").parquet(f"{table}/merge-{newest + 1:06d}")
+    parts |= newest_parts(spark, {0: f"{table}/merge-{newest + 1:06d}"}, "bucket")
+    reader = spark.read.schema(HOTEL_SCHEMA)
+    return reader.parquet(*parts.values()) if parts else spark.createDataFrame([], HOTEL_SCHEMA)
 
 
 def run_latest_listing(spark: SparkSession, folder: str) -> DataFrame:

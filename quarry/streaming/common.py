@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from quarry.sources.versions import versions
+
 BATCH_COLUMN = "batch"
 
 
@@ -60,32 +62,57 @@ def append_files(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parq
     return run_to_end(writer, checkpoint, continuous)
 
 
-def append_changelog(stream: DataFrame, path: str, checkpoint: str, continuous: bool = False) -> StreamingQuery:
+def append_changelog(stream: DataFrame, path: str, checkpoint: str, keys: Sequence[str], continuous: bool = False,
+                     snapshot_every: int = 100) -> StreamingQuery:
     """Write an aggregating stream's updated rows to a change log under ``path``.
 
     Each micro-batch writes the groups it changed, with their new values, into its own
     ``batch=<id>`` folder, replacing that folder if the batch is ever replayed after a
     failure, so replays never double count. :func:`read_changelog` gives the current state.
+    Every ``snapshot_every`` batches the state of all batches before goes into a snapshot, so that readers need that
+    and the batches after it. Earlier batches stay; they are no longer read and can be expired by the store's own rules.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+        if batch_id and batch_id % snapshot_every == 0:
+            write_snapshot(batch.sparkSession, path, keys, batch_id - 1)  # the stream has committed that one
 
     writer = stream.writeStream.outputMode("update").foreachBatch(write_batch)
     return run_to_end(writer, checkpoint, continuous)
 
 
-def read_changelog(spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
-    """The latest row per key of a change log (empty, with ``schema``, if nothing was written).
+def _since_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete snapshot of a change log and the batches after it."""
+    log = spark.read.parquet(path)
+    _, complete = versions(spark, f"{path}-snapshots", "upto")
+    if not complete:
+        return log
+    batch, snapshot = next(iter(complete.items()))
+    return spark.read.parquet(snapshot).unionByName(log.where(F.col(BATCH_COLUMN) > batch))
 
-    ``max(struct(batch, ...))`` per key merges map-side like any aggregate.
-    """
+
+def _latest(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The row of the latest batch per key; ``max(struct(batch, ...))`` merges map-side like any aggregate."""
+    values = [c for c in log.columns if c not in (*keys, BATCH_COLUMN)]
+    latest = log.groupBy(*keys).agg(F.max(F.struct(BATCH_COLUMN, *values)).alias("_latest"))
+    return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in (*values, BATCH_COLUMN)])
+
+
+def write_snapshot(spark: SparkSession, path: str, keys: Sequence[str], batch: int) -> None:
+    """Save the latest row per key of a change log up to ``batch``, beside the log; nothing if that was begun before."""
+    folder = f"{path}-snapshots"
+    newest, _ = versions(spark, folder, "upto")
+    if newest < batch or not newest:
+        state = _latest(_since_snapshot(spark, path).where(F.col(BATCH_COLUMN) <= batch), keys)
+        state.write.mode("ignore").parquet(f"{folder}/upto-{batch:012d}")
+
+
+def read_changelog(spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
+    """The latest row per key of a change log (empty, with ``schema``, if nothing was written)."""
     try:
-        log = spark.read.parquet(path)
+        log = _since_snapshot(spark, path)
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
             raise
         return spark.createDataFrame([], schema)
-    values = [f.name for f in schema.fields if f.name not in keys]
-    latest = log.groupBy(*keys).agg(F.max(F.struct(BATCH_COLUMN, *values)).alias("_latest"))
-    return latest.select(*[F.col(k) for k in keys], *[F.col(f"_latest.{v}").alias(v) for v in values]) \
-        .select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return _latest(log, keys).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])

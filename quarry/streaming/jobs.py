@@ -85,9 +85,9 @@ def sales_totals_stream(spark: SparkSession, lines_source: str, dates: DataFrame
     per_order = joined.groupBy("the_year", "order_number").agg(
         F.sum("qty").alias("qty"), F.sum("amount").alias("amount"))
     if continuous:
-        return append_changelog(per_order, changelog, checkpoint, continuous=True)
+        return append_changelog(per_order, changelog, checkpoint, ["the_year", "order_number"], continuous=True)
     try:
-        return append_changelog(per_order, changelog, checkpoint)
+        return append_changelog(per_order, changelog, checkpoint, ["the_year", "order_number"])
     finally:
         headers.unpersist()
 
@@ -120,7 +120,7 @@ def word_count_stream(spark: SparkSession, source: str, changelog: str, checkpoi
     lines = stream_files(spark, source, TEXT_LINE_SCHEMA, "parquet", max_files_per_trigger)
     counts = lines.select(F.explode(split_words("line")).alias("word")).groupBy("word") \
         .agg(F.count(F.lit(1)).alias("n"))
-    return append_changelog(counts, changelog, checkpoint, continuous=continuous)
+    return append_changelog(counts, changelog, checkpoint, ["word"], continuous=continuous)
 
 
 def word_counts_so_far(spark: SparkSession, changelog: str) -> DataFrame:
@@ -143,7 +143,7 @@ def query_url_share_stream(spark: SparkSession, source: str, changelog: str, che
                            max_files_per_trigger: int | None = None, continuous: bool = False) -> StreamingQuery:
     visits = stream_files(spark, source, VISIT_SCHEMA, "parquet", max_files_per_trigger)
     counts = visits.where(weblog.has_query()).groupBy("page_type").agg(F.count(F.lit(1)).alias("n"))
-    return append_changelog(counts, changelog, checkpoint, continuous=continuous)
+    return append_changelog(counts, changelog, checkpoint, ["page_type"], continuous=continuous)
 
 
 def query_url_share_so_far(spark: SparkSession, changelog: str) -> DataFrame:

@@ -132,11 +132,22 @@ def test_latest_listing_prefers_dated_rows_and_is_stable(spark):
     assert merged == {"h1": "3", "h2": "7"}
 
 
+def test_an_upsert_leaves_other_buckets_alone(spark, tmp_path):
+    table = tmp_path / "table"
+    row = lambda i, day: {"hotel_id": f"h{i}", "updated_on": f"2016-01-{day}"}
+    hotel.upsert_latest(spark, make_hotels(spark, [row(i, "01") for i in range(300)]), str(table))
+    before = {f: f.stat().st_mtime_ns for f in table.rglob("*.parquet")}
+    merged = hotel.upsert_latest(spark, make_hotels(spark, [row(7, "02")]), str(table))
+    assert {f: f.stat().st_mtime_ns for f in before} == before and len(list(table.glob("merge-000002/bucket=*"))) == 1
+    assert {r.hotel_id: r.updated_on for r in merged.collect()} == {f"h{i}": "2016-01-02" if i == 7 else "2016-01-01" for i in range(300)}
+    assert hotel.upsert_latest(spark, make_hotels(spark, [row(7, "02")]).limit(0), str(table)).count() == 300
+
+
 def test_a_broken_off_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     table = str(tmp_path / "table")
     row = lambda i: {"hotel_id": f"h{i}", "updated_on": "2016-01-01"}
     hotel.upsert_latest(spark, make_hotels(spark, [row(i) for i in range(5)]), table)
-    (tmp_path / "table" / "version-000002" / "_temporary").mkdir(parents=True)  # a writer died here
+    (tmp_path / "table" / "merge-000002" / "_temporary").mkdir(parents=True)  # a writer died here
     assert hotel.upsert_latest(spark, make_hotels(spark, [row(9)]), table).count() == 6
     (tmp_path / "other").mkdir()
     (tmp_path / "other" / "part-0.parquet").write_bytes(b"x")

@@ -90,8 +90,12 @@ def test_hourly_visits_closes_each_hour_once(spark, sf_tiny):
     assert out.count() == out.select("hour_start").distinct().count() > 0
     batch = {r.h: r.n for r in raw.groupBy(F.window("visit_time", "1 hour").start.alias("h"))
              .agg(F.count(F.lit(1)).alias("n")).collect()}
-    for r in out.collect():
-        assert 0 < r.visits <= batch[r.hour_start]
+    # An hour that had closed when the second half arrived can lack rows of it; all hours that closed later are whole.
+    found = {r.hour_start: r.visits for r in out.collect()}
+    closed_first = raw.where((F.abs(F.xxhash64(*raw.columns)) % 2) == 0).agg(F.max("visit_time") - F.expr("INTERVAL 72 HOURS")).first()[0]
+    assert all(0 < n <= batch[hour] for hour, n in found.items())
+    later = [hour for hour in found if hour >= closed_first]
+    assert all(found[hour] == batch[hour] for hour in later)
 
 
 def test_changelog_of_empty_stream_is_empty(spark):
@@ -180,3 +184,22 @@ def test_streams_over_no_files_give_empty_results(spark):
     spark.createDataFrame([], PLAY_SCHEMA).write.parquet(f"{work}/plays")
     jobs.distinct_users_stream(spark, f"{work}/plays", f"{work}/users", f"{work}/ck2")
     assert jobs.distinct_users_so_far(spark, f"{work}/users").first().num == 0
+
+
+def test_readers_use_a_snapshot_and_the_batches_after_it(spark):
+    from quarry.streaming.common import append_changelog, read_changelog, stream_files
+
+    work = run_folder(spark, "test_snapshots")
+    source, log, schema = f"{work}/in", f"{work}/log", jobs.WORD_STATE
+    arrivals = [["a", "b"], ["a"], ["b", "c"], ["a", "c"], ["d"]]
+    for words in arrivals:  # one micro-batch each
+        spark.createDataFrame([(w, 1) for w in words], schema).coalesce(1).write.mode("append").parquet(source)
+        counts = stream_files(spark, source, schema).groupBy("word").agg(F.sum("n").alias("n"))
+        append_changelog(counts, log, f"{work}/ck", ["word"], snapshot_every=2)
+    for batch in (0, 1, 2):  # in the snapshot up to batch 3, so their rows no longer matter
+        spark.createDataFrame([("a", 99), ("x", 1)], schema).write.mode("overwrite").parquet(f"{log}/batch={batch}")
+    assert dict(map(tuple, read_changelog(spark, log, ["word"], schema).collect())) == {"a": 3, "b": 2, "c": 2, "d": 1}
+
+
+def test_state_is_kept_on_disk(spark):
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass").endswith("RocksDBStateStoreProvider")
