@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import argparse
 
-from quarry.plans import hotel, listening, music, raw_text, sales, students, text, weblog
+from quarry.plans import forecasts, hotel, listening, music, raw_text, sales, students, text, weblog
 from quarry.sources import list_tables
 from quarry.streaming import jobs as streams
 
@@ -27,6 +27,7 @@ JOBS = {
     "hotel-city-occupancy": hotel.run_city_occupancy,
     "hotel-direct-success": hotel.run_direct_success_rate,
     "hotel-peers": hotel.run_peer_benchmark,
+    "hotel-listing-changes": hotel.run_listing_changes,
     "hotel-top-metric": hotel.run_top_metric,
     "hotel-metric-median": hotel.run_metric_median_approx,
     "hotel-province-extremes": hotel.run_province_extremes,
@@ -44,6 +45,7 @@ JOBS = {
     "music-retention": listening.run_listener_retention,
     "music-weekly-chart": listening.run_weekly_chart,
     "music-recommendations": listening.run_song_recommendations,
+    "music-return-forecast": forecasts.run_return_forecast,
     "music-stream-distinct-users": streams.run_music_stream_distinct_users,
     "sales-yearly-totals": sales.run_yearly_totals,
     "sales-monthly-totals": sales.run_monthly_totals,
@@ -57,6 +59,8 @@ JOBS = {
     "sales-top-items": sales.run_yearly_top_items,
     "sales-quantiles": sales.run_amount_quantiles_approx,
     "sales-basket-rules": sales.run_basket_rules,
+    "sales-fact-table": sales.run_fact_table,
+    "sales-item-forecast": forecasts.run_item_forecast,
     "sales-join-coverage": sales.run_join_coverage,
     "sales-stream-yearly-totals": streams.run_sales_stream_yearly_totals,
     "weblog-query-url-count": weblog.run_query_url_count,
@@ -73,6 +77,7 @@ JOBS = {
     "weblog-lateness": weblog.run_lateness_profile,
     "weblog-visitor-sessions": weblog.run_visitor_sessions,
     "weblog-section-flow": weblog.run_section_flow,
+    "weblog-visitor-peaks": weblog.run_visitor_peaks,
     "weblog-stream-query-url-share": streams.run_weblog_stream_query_url_share,
     "weblog-stream-hourly-visits": streams.run_weblog_stream_hourly_visits,
     "word-count": text.run_word_count,

@@ -17,6 +17,9 @@ DECIMAL_NUMERAL = r"^\s*(-?[0-9]+(?:\.[0-9]+)?)\s*$"
 # Optional minus and digits only.
 INTEGER_NUMERAL = r"^\s*(-?[0-9]+)\s*$"
 
+# The same, cut where nothing but zeros follows the fourth decimal; a numeral with more decimals doesn't match.
+SHORT_DECIMAL = r"^\s*(-?[0-9]+(?:\.[0-9]{1,4})?)(?:(?<=\.[0-9]{4})0*)?\s*$"
+
 # Exact type for money and measures: 28 integer digits and 10 decimals, so sums of
 # decimal numerals are exact instead of accumulating floating-point error. A numeral with
 # more than 10 decimals is rounded half up to 10; one with more than 28 integer digits
@@ -42,6 +45,11 @@ def decimal_numeral(c: Column | str, dtype: T.DecimalType = EXACT_DECIMAL) -> Co
     return F.regexp_extract(_col(c), DECIMAL_NUMERAL, 1).try_cast(dtype)
 
 
+def short_decimal(c: Column | str) -> Column:
+    """A decimal numeral as decimal(20, 4), null where that type can't hold it exactly."""
+    return F.regexp_extract(_col(c), SHORT_DECIMAL, 1).try_cast(T.DecimalType(20, 4))
+
+
 def integer_numeral(c: Column | str) -> Column:
     """The 64-bit value of an integer numeral (``'007'`` is 7), else null (also on overflow)."""
     return F.regexp_extract(_col(c), INTEGER_NUMERAL, 1).try_cast(T.LongType())

@@ -11,7 +11,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.numerals import decimal_numeral, exact_double, integer_numeral
@@ -182,6 +182,23 @@ def latest_listing(hotels: DataFrame) -> DataFrame:
     return latest_per_key(hotels, "hotel_id", recency)
 
 
+def listing_changes(hotels: DataFrame) -> DataFrame:
+    """What changed each time a hotel was listed again: one row per field whose exact text differs from the version before.
+
+    Rows of a hotel with one ``updated_on`` are one version, of which the smallest row counts. Versions follow each
+    other by ``updated_on``, the marker first. Copies are combined before the shuffle, so a hotel is ordered
+    over its versions, not over its rows.
+    """
+    version = ["hotel_id", "updated_on"]
+    fields = [name for name in HOTEL_FIELDS if name not in version]
+    versions_of = hotels.groupBy(*version).agg(F.min(F.struct(*fields)).alias("new"))
+    order = Window.partitionBy("hotel_id").orderBy(~is_marker("updated_on"), "updated_on")
+    pairs = versions_of.withColumn("old", F.lag("new").over(order)).where(F.col("old").isNotNull() & (F.col("old") != F.col("new")))
+    each = F.array(*[F.struct(F.lit(name).alias("field"), F.col(f"old.{name}").alias("old_value"), F.col(f"new.{name}").alias("new_value"))
+                     for name in fields])
+    return pairs.select(*version, F.inline(F.filter(each, lambda x: ~x.old_value.eqNullSafe(x.new_value))))
+
+
 # ---------------------------------------------------------------- staging and runners
 
 def read_listing_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
@@ -294,6 +311,11 @@ def run_metric_median_approx(spark: SparkSession, folder: str) -> DataFrame:
     return metric_median_approx(clean(read_table(spark, folder, TABLE)))
 
 
+def run_listing_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Which fields changed, and how, each time a hotel was listed again."""
+    return listing_changes(read_table(spark, folder, TABLE))
+
+
 UPSERT_BUCKETS = 64  # parts of a listing table by hotel id; a table keeps the number it was made with
 
 
@@ -509,3 +531,13 @@ WITH r AS (
 SELECT province, city, CAST(count(*) AS BIGINT) AS n, {pct('sum(s)', 'sum(t)')} AS rate_pct
 FROM r WHERE s IS NOT NULL AND t IS NOT NULL GROUP BY province, city
 """
+
+_COMPARED = [name for name in HOTEL_FIELDS if name not in ("hotel_id", "updated_on")]
+LISTING_CHANGES_SQL = f"""
+WITH v AS (SELECT *, row_number() OVER (PARTITION BY hotel_id, updated_on ORDER BY {', '.join(f'{c} NULLS FIRST' for c in _COMPARED)}) AS k
+           FROM hotel_records),
+o AS (SELECT *, row_number() OVER (PARTITION BY hotel_id ORDER BY updated_on <> 'NULL' NULLS FIRST, updated_on) AS at FROM v WHERE k = 1)
+{' UNION ALL '.join(f"""
+SELECT b.hotel_id, b.updated_on, '{c}' AS field, a.{c} AS old_value, b.{c} AS new_value
+FROM o AS a JOIN o AS b ON a.hotel_id = b.hotel_id AND b.at = a.at + 1 AND a.{c} IS DISTINCT FROM b.{c}""" for c in _COMPARED)}
+"""

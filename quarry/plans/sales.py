@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.numerals import DECIMAL_NUMERAL, decimal_numeral, exact_double, is_decimal_numeral
+from quarry.functions.numerals import DECIMAL_NUMERAL, decimal_numeral, exact_double, is_decimal_numeral, short_decimal
 from quarry.functions.rates import percent_half_up
 from quarry.operators.joins import broadcast_if_small
 from quarry.operators.ranking import rows_at_group_top
@@ -288,6 +288,40 @@ def join_coverage(spark: SparkSession, dates: DataFrame, orders: DataFrame, line
     return spark.createDataFrame([(r, int(counts[r])) for r in REASONS], "reason string, n_lines bigint")
 
 
+FACT_FIGURES = ["qty", "price", "amount"]
+
+
+def place_lines(dates: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every distinct line once, with its order's ``date_id`` and ``location_id``, or the ``reason`` why it has none.
+
+    Headers are reduced to one row per order: of several with a calendar date, the one with the smallest date_id text counts.
+    """
+    calendar = broadcast_if_small(dates.select("date_id").distinct().withColumn("dated", F.lit(True)), CALENDAR_MAX_ROWS)
+    headers = orders.join(calendar, "date_id", "left").groupBy("order_number").agg(
+        F.lit(True).alias("known"), F.min(F.when(F.col("dated"), F.struct("date_id", "location_id"))).alias("header"))
+    reason = F.when(F.col("known").isNull(), "no_order").when(F.col("header").isNull(), "no_date")
+    return lines.select(*SALES_LINE_FIELDS).distinct().join(headers, "order_number", "left").select(
+        *SALES_LINE_FIELDS, "header.date_id", "header.location_id", reason.alias("reason"))
+
+
+def save_fact_table(spark: SparkSession, dates: DataFrame, orders: DataFrame, lines: DataFrame, output: str, *inputs: str) -> DataFrame:
+    """Save every order line once, with its date, store and exact figures, and return the saved table.
+
+    ``output``/facts holds the lines whose order has a date of the calendar, ``output``/quarantine the others, unchanged
+    and with the reason; both replace those of an earlier run. A figure that is no decimal numeral, or that
+    four decimals and sixteen integer digits can't hold exactly, is null.
+    """
+    facts, quarantine = f"{output.rstrip('/')}/facts", f"{output.rstrip('/')}/quarantine"
+    ensure_not_input(output, *inputs)
+    placed = reuse(place_lines(dates, orders, lines), "checkpoint", run_folder(spark, "sales_fact_table"))
+    day = F.regexp_extract("date_id", r"^\s*([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})\s*$", 1).try_cast("date").alias("order_date")
+    placed.where("reason is null").select(
+        "order_number", "row_num", "item_id", "location_id", day, *[short_decimal(name).alias(name) for name in FACT_FIGURES],
+    ).write.mode("overwrite").parquet(facts)
+    placed.where("reason is not null").select(*SALES_LINE_FIELDS, "reason").write.mode("overwrite").parquet(quarantine)
+    return spark.read.parquet(facts)
+
+
 def save_bucketed(dates: DataFrame, orders: DataFrame, lines: DataFrame, database: str,
                   buckets: int) -> None:
     """Save the inputs as catalog tables of ``database``, headers and lines bucketed by
@@ -356,6 +390,13 @@ def run_text_reports(spark: SparkSession, folder: str, output: str) -> DataFrame
     return text_reports(spark, *[f"{folder.rstrip('/')}/{name}.txt" for name in (DATES, ORDERS, LINES)], output)
 
 
+def run_fact_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order line once with its date, store and exact figures, saved next to a quarantine of the lines without them."""
+    from quarry.sources.files import table_path
+
+    return save_fact_table(spark, *load(spark, folder), run_folder(spark, "sales_facts"), *[table_path(folder, t) for t in (DATES, ORDERS, LINES)])
+
+
 def run_basket_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Items bought together in at least one basket of a thousand, with confidence and lift."""
     return basket_rules(read_table(spark, folder, LINES))
@@ -540,3 +581,10 @@ SELECT y.the_year, {to_double('y.q')} AS sum_qty, {to_double('y.a')} AS sum_amou
        CAST((SELECT count(*) FROM j WHERE j.the_year = y.the_year AND j.amount = y.top) AS BIGINT) AS top_lines
 FROM y
 """
+
+FACT_TABLE_SQL = f"""
+WITH h AS (SELECT DISTINCT o.order_number, o.location_id, o.date_id FROM sales_orders o JOIN sales_dates d ON o.date_id = d.date_id)
+SELECT l.order_number, l.row_num, l.item_id, h.location_id, TRY_CAST(h.date_id AS DATE) AS order_date,
+       {', '.join(f"CASE WHEN {dec(f'l.{c}')} = round({dec(f'l.{c}')}, 4) THEN TRY_CAST({dec(f'l.{c}')} AS DECIMAL(20, 4)) END AS {c}" for c in FACT_FIGURES)}
+FROM (SELECT DISTINCT * FROM sales_order_lines) AS l JOIN h ON l.order_number = h.order_number
+"""

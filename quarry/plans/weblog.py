@@ -153,6 +153,28 @@ def section_flow(visits: DataFrame, gap_minutes: int = 30) -> DataFrame:
     return counts.withColumn("pct", percent_half_up(F.col("n"), leaving))
 
 
+def visitor_peaks(visits: DataFrame, span_minutes: int = 60) -> DataFrame:
+    """Per visitor: all visits, the most within ``span_minutes`` from any of them, and the earliest visit that starts such a span.
+
+    Visits at one moment are counted together, then cut into blocks as long as a span. A span that starts in a block
+    ends in it or in the next, so every block also gets the moments of the next one; a crawler's blocks are spread
+    over tasks. A span's visits are the difference of two running sums, which takes one pass however many it holds.
+    Visits without a time count among a visitor's visits only.
+    """
+    width = span_minutes * 60 * 1_000_000
+    distinct = visits.select("visitor_id", "visit_id", F.unix_micros("visit_time").alias("at")).distinct()
+    moments = count_by(distinct, ["visitor_id", "at"])
+    own = F.floor(F.col("at") / width)
+    placed = moments.withColumn("own", own).select("*", F.explode(F.array("own", F.col("own") - 1)).alias("block")).where("at is not null")
+    order = Window.partitionBy("visitor_id", "block").orderBy("at")
+    until = lambda end: F.coalesce(F.sum("n").over(order.rangeBetween(Window.unboundedPreceding, end)), F.lit(0))
+    spans = placed.withColumn("in_span", until(width - 1) - until(-1)).where("own = block").select("visitor_id", "n", "in_span", "at")
+    undated = moments.where("at is null").select("visitor_id", "n", F.lit(None).cast("long").alias("in_span"), "at")
+    best = F.max(F.when(F.col("at").isNotNull(), F.struct("in_span", (-F.col("at")).alias("before"))))
+    return spans.unionAll(undated).groupBy("visitor_id").agg(F.sum("n").alias("visits"), best.alias("best")).select(
+        "visitor_id", "visits", F.col("best.in_span").alias("peak_visits"), F.timestamp_micros(-F.col("best.before")).alias("peak_start"))
+
+
 def lateness_profile(visits: DataFrame, block_size: int | None = None) -> DataFrame:
     """How late rows arrive relative to load order (ascending visit_id).
 
@@ -254,6 +276,11 @@ def run_section_daily_share(spark: SparkSession, folder: str) -> DataFrame:
     return section_daily_share(_visits(spark, folder))
 
 
+def run_visitor_peaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per visitor: visits and the busiest hour, which tells crawlers from people."""
+    return visitor_peaks(_visits(spark, folder))
+
+
 def run_visitor_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Per visitor: sessions split at gaps of more than 30 minutes."""
     return visitor_sessions(_visits(spark, folder))
@@ -379,3 +406,12 @@ c AS (SELECT from_prefix, to_prefix, count(*) AS n FROM s
       WHERE t IS NOT NULL AND t <= visit_time + INTERVAL 30 MINUTE GROUP BY from_prefix, to_prefix)
 SELECT from_prefix, to_prefix, CAST(n AS BIGINT) AS n, {share('n', 'sum(n) OVER (PARTITION BY from_prefix)')} AS pct FROM c
 """
+
+VISITOR_PEAKS_SQL = """
+WITH v AS (SELECT DISTINCT visit_id, visitor_id, visit_time FROM weblog_visits),
+c AS (SELECT visitor_id, visit_time, count(*) OVER (PARTITION BY visitor_id ORDER BY visit_time
+             RANGE BETWEEN CURRENT ROW AND INTERVAL 3599999999 MICROSECONDS FOLLOWING) AS n FROM v),
+r AS (SELECT *, row_number() OVER (PARTITION BY visitor_id ORDER BY n DESC, visit_time) AS k,
+             count(*) OVER (PARTITION BY visitor_id) AS visits FROM c)
+SELECT visitor_id, visits, n AS peak_visits, visit_time AS peak_start FROM r WHERE k = 1
+"""

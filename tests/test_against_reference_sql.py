@@ -26,6 +26,9 @@ CASES = [
     ("hotel_occupancy_by_star", hotel.run_occupancy_by_star, hotel.OCCUPANCY_BY_STAR_SQL),
     ("hotel_city_occupancy", hotel.run_city_occupancy, hotel.CITY_OCCUPANCY_SQL),
     ("hotel_peer_benchmark", hotel.run_peer_benchmark, hotel.PEER_BENCHMARK_SQL),
+    ("hotel_listing_changes", hotel.run_listing_changes, hotel.LISTING_CHANGES_SQL),
+    ("sales_fact_table", sales.run_fact_table, sales.FACT_TABLE_SQL),
+    ("weblog_visitor_peaks", weblog.run_visitor_peaks, weblog.VISITOR_PEAKS_SQL),
     ("music_listener_retention", listening.run_listener_retention, listening.LISTENER_RETENTION_SQL),
     ("music_weekly_chart", listening.run_weekly_chart, listening.WEEKLY_CHART_SQL),
     ("sales_basket_rules", sales.run_basket_rules, sales.BASKET_RULES_SQL),

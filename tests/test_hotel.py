@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from quarry.plans import hotel
-from quarry.schemas import HOTEL_FIELDS
+from quarry.schemas import HOTEL_FIELDS, HOTEL_SCHEMA
 from quarry.session import run_folder
 from quarry.sources.files import read_positional_csv, table_path
 
@@ -245,3 +245,17 @@ def test_peer_rates_leave_the_hotels_own_rows_out(spark):
                              row("NULL", "1", "4", "D"), row("e", "1", "0", "E"), row("f", "5", "10", "E"), row("g", "1", "2", "NULL")])
     got = {r.hotel_id: (r.rate_pct, r.peers, r.peer_rate_pct) for r in hotel.peer_benchmark(df).collect()}
     assert got == {"a": (10.0, 2, 30.0), "b": (60.0, 2, 8.0), "c": (0.0, 2, 20.0), "NULL": (25.0, 0, None), "e": (None, 1, 50.0), "f": (50.0, 1, None)}
+
+
+def test_listing_changes_compare_exact_text_of_versions_in_order(spark):
+    def listing(hotel_id, updated_on, **fields):
+        return tuple({**dict.fromkeys(HOTEL_FIELDS, "x"), "hotel_id": hotel_id, "updated_on": updated_on, **fields}[name] for name in HOTEL_FIELDS)
+
+    rows = [listing("a", "2016-02-01", star="35.0", remark=""), listing("a", "NULL", star="35"), listing("a", "2016-01-01", star="35", city="NULL"),
+            listing("a", "2016-02-01", star="36", remark=""), listing("b", "2016-01-01"), listing("b", "2016-01-01")]
+    df = spark.createDataFrame(rows, HOTEL_SCHEMA)
+    expected = {("a", "2016-01-01", "city", "x", "NULL"), ("a", "2016-02-01", "city", "NULL", "x"),
+                ("a", "2016-02-01", "star", "35", "35.0"), ("a", "2016-02-01", "remark", "x", "")}
+    for hotels in (df, df.unionAll(df)):
+        got = [tuple(r) for r in hotel.listing_changes(hotels).collect()]
+        assert len(got) == 4 and set(got) == expected

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
 import random
+from decimal import Decimal
 
 import pytest
 
 from quarry.plans import sales
-from quarry.schemas import SALES_LINE_FIELDS
+from quarry.schemas import SALES_DATE_FIELDS, SALES_LINE_FIELDS, SALES_ORDER_FIELDS
 from quarry.session import run_folder
 from quarry.sources.files import CSV_QUOTING, read_header_csv, table_path
 
@@ -237,3 +239,22 @@ def test_basket_rules_with_a_very_large_basket(spark, monkeypatch):
     for df in (lines, lines.unionAll(lines)):
         got = {(r.item_id, r.with_item_id): (r.n_orders, r.confidence, pytest.approx(r.lift)) for r in sales.basket_rules(df, per_thousand=10).collect()}
         assert got == expected and len(got) > 20
+
+
+def test_fact_table_places_every_distinct_line_once_and_replaces_earlier_runs(spark, tmp_path):
+    frame = lambda rows, fields: spark.createDataFrame(rows, ", ".join(f"{name} string" for name in fields))
+    dates = frame([("2004-1-6",) + ("1",) * 9, ("someday",) + ("1",) * 9], SALES_DATE_FIELDS)
+    orders = frame([("o1", "L1", "2004-1-6"), ("o1", "L1", "2004-1-6"), ("o2", "L2", "someday"), ("o3", "L3", "2011-1-3"), ("o4", "L4", None)],
+                   SALES_ORDER_FIELDS)
+    lines = frame([("o1", "1", "i", " 12.500 ", "1.00010", "-3.120"), ("o1", "1", "i", "N/A", "1.00001", "1" + "0" * 16),
+                   ("o2", "1", "i", "100", None, "1" + "0" * 15), ("o3", "1", "i", "1", "1", "1"), ("o4", "1", "i", "1", "1", "1"),
+                   ("o9", "1", "i", "x", "", None), (None, "1", "i", "1", "1", "1")], SALES_LINE_FIELDS)
+    for loaded in (lines.unionAll(lines), lines):
+        facts = sales.save_fact_table(spark, dates, orders, loaded, str(tmp_path / "out"))
+        day = dt.date(2004, 1, 6)
+        assert sorted(map(tuple, facts.collect()), key=str) == sorted([
+            ("o1", "1", "i", "L1", day, Decimal("12.5"), Decimal("1.0001"), Decimal("-3.12")), ("o1", "1", "i", "L1", day, None, None, None),
+            ("o2", "1", "i", "L2", None, Decimal(100), None, Decimal(10 ** 15))], key=str)
+        aside = spark.read.parquet(str(tmp_path / "out" / "quarantine"))
+        assert sorted(((r.order_number or ""), r.qty, r.reason) for r in aside.collect()) == [
+            ("", "1", "no_order"), ("o3", "1", "no_date"), ("o4", "1", "no_date"), ("o9", "x", "no_order")]

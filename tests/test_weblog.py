@@ -189,3 +189,15 @@ def test_section_flow_matches_a_walk_through_each_visitors_visits(spark):
                 steps[a[2], b[2]] = steps.get((a[2], b[2]), 0) + 1
     got = {(r.from_prefix, r.to_prefix): r.n for r in weblog.section_flow(visits(spark, rows).repartition(5)).collect()}
     assert got == steps
+
+
+def test_visitor_peaks_cross_blocks_and_ignore_repeats(spark):
+    at = lambda text: text and dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)
+    times = [(1, "2016-01-01T23:30:00"), (1, "2016-01-02T00:29:59.999999"), (1, "2016-01-02T00:30:00"), (1, "2016-01-02T00:30:00"),
+             (1, "2016-01-02T01:29:59"), (2, "2016-01-01"), (2, "2016-01-03"), (2, None), (3, None), (None, "1969-12-31T23:59:59")]
+    df = spark.createDataFrame([(i, v, at(t)) for i, (v, t) in enumerate(times)], "visit_id long, visitor_id long, visit_time timestamp")
+    got = weblog.visitor_peaks(df.unionAll(df.where("visit_id in (0, 7)"))).select(
+        "visitor_id", "visits", "peak_visits", F.unix_micros("peak_start")).collect()
+    micros = lambda text: round(at(text).timestamp() * 1_000_000)
+    assert {tuple(r) for r in got} == {(1, 5, 4, micros("2016-01-02T00:29:59.999999")), (2, 3, 1, micros("2016-01-01")), (3, 1, None, None),
+                                       (None, 1, 1, -1_000_000)}
