@@ -9,23 +9,25 @@ The number of projections follows the size of the largest label, so that unrelat
 meet, and the number of tables follows from the recall asked for at the threshold itself; closer
 pairs are found with a higher chance.
 
-A key that very many vectors share is split into cells, and each pair of cells is compared in its own
+Equal vectors are compared once, for all their copies. A key that very many vectors share is split into cells, and each pair of cells is compared in its own
 group; so no task holds more than two cells and no link is written as a row.
 
 Defined results: vectors that are null, zero or hold a null or non-finite component, and those
-without a label, link with nothing. Repeated rows of one id count as one vector.
+without a label, link with nothing. Rows of one id count as one vector; of different ones, the greatest that can link.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.llm.components import components
 from quarry.llm.words import U64, mix
@@ -49,14 +51,32 @@ def table_sizes(vectors: int, threshold: float, recall: float) -> tuple[int, int
     return projections, math.ceil(math.log(1 - recall) / math.log(1 - near ** projections))
 
 
-def _hashes(unit: np.ndarray, projections: int, tables: int) -> np.ndarray:
-    """One 64-bit key per vector and table; the directions are the same in every task."""
+@lru_cache(maxsize=8)
+def _directions(width: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Directions to project on and offsets, the same in every task."""
     draw = np.random.default_rng(11)
-    directions = draw.normal(size=(unit.shape[1], projections * tables))
-    cells = np.floor((unit @ directions + draw.uniform(0, WIDTH, projections * tables)) / WIDTH).astype(np.int64)
+    return draw.normal(size=(width, count)), draw.uniform(0, WIDTH, count)
+
+
+def _units(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Unit vectors as rows, shorter ones followed by zeros, and their lengths."""
+    lengths = np.diff(vectors.offsets.to_numpy())
+    unit = np.zeros((len(lengths), lengths.max(initial=0)))
+    unit[np.arange(unit.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy(zero_copy_only=False)
+    unit /= np.abs(unit).max(axis=1, keepdims=True)  # squares neither overflow nor vanish
+    return unit / np.sqrt((unit * unit).sum(axis=1, keepdims=True)), lengths
+
+
+def _hashes(unit: np.ndarray, lengths: np.ndarray, projections: int, tables: int) -> np.ndarray:
+    """One 64-bit key per vector and table; vectors of different lengths never share one."""
     keys = np.zeros((len(unit), tables), U64)
-    for i in range(projections):
-        keys = mix(keys * U64(31) + cells[:, i::projections].astype(U64))
+    for length in np.unique(lengths):
+        at = np.flatnonzero(lengths == length)
+        directions, offsets = _directions(int(length), projections * tables)
+        cells = np.floor((unit[at, :length] @ directions + offsets) / WIDTH).astype(np.int64)
+        for i in range(projections):
+            keys[at] = mix(keys[at] * U64(31) + cells[:, i::projections].astype(U64))
+        keys[at] ^= U64(length)
     return keys.view(np.int64)
 
 
@@ -82,9 +102,10 @@ def _roots(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
             return root
 
 
-def _compare(ids: np.ndarray, unit: np.ndarray, keys: np.ndarray, table: np.ndarray, group: np.ndarray,
-             side: np.ndarray, threshold: float) -> pa.RecordBatch:
+def _compare(rows: pa.Table, threshold: float, projections: int, tables: int) -> pa.RecordBatch:
     """Links within groups of rows (sorted by group): per row its new links and its smallest id reached."""
+    ids, copies, table, side, group = (rows.column(name).to_numpy() for name in ("id", "copies", "table", "side", "group"))
+    unit, lengths = _units(rows.column("vector").combine_chunks())
     starts = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1])))
     sizes = np.diff(np.append(starts, len(group)))
     found_i, found_j = [], []
@@ -103,15 +124,18 @@ def _compare(ids: np.ndarray, unit: np.ndarray, keys: np.ndarray, table: np.ndar
     i, j = np.concatenate(found_i).astype(np.int64), np.concatenate(found_j).astype(np.int64)
     across = (side[i] != side[j]) | (side[i] < 0)  # pairs within a cell are compared in its own group
     i, j = i[across], j[across]
+    on = np.unique(np.concatenate((i, j)))
+    keys = _hashes(unit[on], lengths[on], projections, tables)  # cheaper than to send them along
+    i_on, j_on = np.searchsorted(on, i), np.searchsorted(on, j)
     first = np.ones(len(i), bool)
-    for t in range(keys.shape[1]):
-        first &= ~((keys[i, t] == keys[j, t]) & (t < table[i]))
-    links = np.bincount(i[first], minlength=len(ids)) + np.bincount(j[first], minlength=len(ids))
+    for t in range(table.max(initial=0)):
+        first &= ~((keys[i_on, t] == keys[j_on, t]) & (t < table[i]))
+    i_new, j_new = i[first], j[first]
+    links = np.bincount(i_new, copies[j_new], len(ids)) + np.bincount(j_new, copies[i_new], len(ids))
     root = _roots(len(ids), i, j)
     least = np.full(len(ids), np.iinfo(np.int64).max)
     np.minimum.at(least, root, ids)
-    on = np.unique(np.concatenate((i, j)))
-    return pa.RecordBatch.from_pydict({"id": ids[on], "links": links[on], "reached": least[root[on]]})
+    return pa.RecordBatch.from_pydict({"id": ids[on], "links": links[on].astype(np.int64), "reached": least[root[on]]})
 
 
 def link_vectors(vectors: DataFrame, threshold: float = 0.93, recall: float = 0.97, key: str = "vec_id",
@@ -119,33 +143,26 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.93, recall: float = 0.
     """One row per distinct id: key, n_links (other vectors linked directly), component_id (smallest id
     reachable by links) and kept (whether it is that one)."""
     spark = vectors.sparkSession
-    rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(label).alias("label"),
-                          F.col(vector).cast("array<double>").alias("vector")).dropDuplicates(["id"])
+    folder = run_folder(spark, "vectors")
+    single = vectors.schema[vector].dataType.elementType == T.FloatType()  # half the volume
+    rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(label).cast("string").alias("label"),
+                          F.col(vector).cast("array<float>" if single else "array<double>").alias("vector"))
     sound = F.col("label").isNotNull() & F.col("vector").isNotNull() & (F.size("vector") > 0) & ~F.exists(
         "vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & F.exists("vector", lambda x: x != 0)
-    rows = rows.where(F.coalesce(sound, F.lit(False)))
+    rows = rows.where(F.coalesce(sound, F.lit(False)) & F.col("id").isNotNull())
+    rows = reuse(rows.groupBy("id").agg(F.max(F.struct("label", "vector")).alias("row")).select("id", "row.*"), "checkpoint", f"{folder}/rows")
     largest = rows.groupBy("label").count().agg(F.max("count")).first()[0] or 1
     projections, tables = table_sizes(largest, threshold, recall)
 
     def hash_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = np.diff(batch.column("vector").offsets.to_numpy())
-            values = batch.column("vector").flatten().to_numpy(zero_copy_only=False)
-            ends = np.cumsum(sizes)
-            for size in np.unique(sizes):  # vectors of different lengths never meet
-                at = np.flatnonzero(sizes == size)
-                x = values[(ends[at] - size)[:, None] + np.arange(size)]
-                x = x / np.abs(x).max(axis=1, keepdims=True)  # squares neither overflow nor vanish
-                x /= np.sqrt((x * x).sum(axis=1, keepdims=True))
-                keys = _hashes(x, projections, tables) ^ size
-                take = batch.take(pa.array(at))
-                yield pa.RecordBatch.from_arrays([
-                    take.column("id"), take.column("label").cast(pa.string()),
-                    pa.array([r.tobytes() for r in x], pa.binary()), pa.array(keys.tolist(), pa.list_(pa.int64()))],
-                    names=["id", "label", "unit", "keys"])
+            keys = _hashes(*_units(batch.column("vector")), projections, tables)
+            offsets = np.arange(len(keys) + 1, dtype=np.int32) * tables
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(offsets, keys.ravel())], names=[*batch.schema.names, "keys"])
 
-    folder = run_folder(spark, "vectors")
-    hashed = reuse(rows.mapInArrow(hash_all, "id long, label string, unit binary, keys array<long>"), "checkpoint", f"{folder}/hashed")
+    alike = rows.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    hashed = reuse(alike.mapInArrow(hash_all, T.StructType([*alike.schema.fields, T.StructField("keys", T.ArrayType(T.LongType()))])),
+                   "checkpoint", f"{folder}/hashed")
     member = hashed.select("id", "label", F.posexplode("keys").alias("table", "bucket"))
     by = ["label", "table", "bucket"]
     shared = member.groupBy(*by).count().where("count > 1")
@@ -167,22 +184,18 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.93, recall: float = 0.
             group = held.column("group").to_numpy()
             whole = len(group) if batch is None else int(np.searchsorted(group, group[-1]))  # the last may go on
             if whole and (batch is None or whole > 2000):
-                some = held.slice(0, whole)
-                unit = [np.frombuffer(x, np.float64) for x in some.column("unit").to_pylist()]
-                width = max(map(len, unit))
-                unit = np.stack([np.pad(x, (0, width - len(x))) for x in unit])
-                keys = np.array(some.column("keys").to_pylist(), np.int64)
-                yield _compare(some.column("id").to_numpy(), unit, keys, some.column("table").to_numpy(),
-                               group[:whole], some.column("side").to_numpy(), threshold)
+                yield _compare(held.slice(0, whole), threshold, projections, tables)
                 held = held.slice(whole)
 
-    met = groups.join(hashed.select("id", "unit", "keys"), "id").repartition("group").sortWithinPartitions("group")
-    links = reuse(met.select("id", "table", "side", "group", "unit", "keys").mapInArrow(compare, "id long, links long, reached long"),
-                  "checkpoint", f"{folder}/links")
-    reached = components(links.select(F.col("id").alias("a"), F.col("reached").alias("b")))
-    counted = links.groupBy("id").agg(F.sum("links").alias("n_links"))
+    met = groups.join(hashed.select("id", "copies", "vector"), "id").repartition("group").sortWithinPartitions("group")
+    links = reuse(met.mapInArrow(compare, "id long, links long, reached long"), "checkpoint", f"{folder}/links")
+    reached = components(links.select(F.col("id").alias("a"), F.col("reached").alias("b"))).withColumnRenamed("node", "id")
+    counted = links.groupBy("id").agg(F.sum("links").alias("links"))
+    # What was found for a vector holds for all its copies, which link with one another too.
+    found = hashed.select("id", "label", "vector", "copies").join(counted, "id", "left").join(reached, "id", "left").select(
+        "label", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component"))
+    linked = rows.join(found.where("n_links > 0"), ["label", "vector"]).select("id", "n_links", "component")
     everyone = vectors.select(F.col(key).cast("long").alias("id")).distinct()
-    return everyone.join(counted, "id", "left").join(reached.withColumnRenamed("node", "id"), "id", "left").select(
+    return everyone.join(linked, "id", "left").select(
         F.col("id").alias(key), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        F.coalesce("component", "id").alias("component_id"),
-        (F.coalesce("component", "id") == F.col("id")).alias("kept"))
+        F.coalesce("component", "id").alias("component_id"), (F.coalesce("component", "id") == F.col("id")).alias("kept"))

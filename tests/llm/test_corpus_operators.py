@@ -172,6 +172,33 @@ def test_vectors_link_by_cosine(spark):
     assert got == {i: int(near[ids.index(i)].sum()) if i in ids else 0 for i, _, _ in rows}
 
 
+def test_copies_of_vectors_and_close_pairs_at_the_default_recall(spark):
+    draw = np.random.default_rng(4)
+    normal = lambda *shape: (x := draw.normal(size=shape)) / np.linalg.norm(x, axis=-1, keepdims=True)
+    x = normal(600, 32)
+    aside = normal(600, 32)
+    aside -= (aside * x).sum(1, keepdims=True) * x
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    cosine = draw.uniform(0.932, 0.95, (600, 1))
+    close = cosine * x + np.sqrt(1 - cosine ** 2) * aside
+    all_of = np.concatenate([x, close, np.repeat(x[:1], 3000, 0), np.repeat(close[1:2], 5, 0)])  # the first vector is copied 3000 times
+    ids = draw.permutation(len(all_of)).tolist()
+    rows = [(i, v.tolist(), "same") for i, v in zip(ids, all_of)]
+    df = spark.createDataFrame(rows + rows[:50] + [(i, None, None) for i in ids[:9]], "vec_id long, embedding array<double>, label string")
+    got = {r.vec_id: r for r in vectors.link_vectors(df).collect()}
+    assert len(got) == len(rows)
+    found = 0
+    for k in range(600):
+        here = [ids[k], *({0: ids[1200:4200]}.get(k, []))]
+        there = [ids[600 + k], *({1: ids[4200:]}.get(k, []))]
+        linked = got[here[0]].n_links == len(here) + len(there) - 1
+        found += linked
+        for group in [here + there] if linked else [here, there]:
+            assert {got[i].component_id for i in group} == {min(group)} and [i for i in group if got[i].kept] == [min(group)]
+            assert {got[i].n_links for i in group} == {len(group) - 1}
+    assert found >= 0.95 * 600
+
+
 @pytest.mark.skipif(not TOKENIZERS, reason="needs tokenizer files")
 def test_token_counts_and_pieces_match_the_libraries(spark, odd_texts):
     from sentencepiece import SentencePieceProcessor
