@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.words import ALNUM, LOWER, runs, slices, split
+from quarry.llm.words import ALNUM, LOWER, runs, sequence_hashes, slices, split
 
 SAMPLE = 16                 # every so many suffix positions are kept
 SHARD_WORDS = 1_000_000     # indexed words after which a shard is searched
@@ -67,12 +67,12 @@ class FMIndex:
             start, place = (np.where(one, zeros + ones[x], x - ones[x]) for x in (start, place))
         return self.before[symbol] + place - start
 
-    def search(self, phrases: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(first, end) rows of the suffixes that start with each right-aligned phrase."""
-        first, end = np.zeros(len(phrases), np.int64), np.full(len(phrases), self.size)
-        for step in range(1, phrases.shape[1] + 1):
+    def search(self, symbols: np.ndarray, ends: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(first, end) rows of the suffixes that start with each phrase: the ``length`` symbols before ``end``."""
+        first, end = np.zeros(len(ends), np.int64), np.full(len(ends), self.size)
+        for step in range(1, lengths.max(initial=0) + 1):
             on = np.flatnonzero((lengths >= step) & (first < end))
-            symbol = phrases[on, -step]
+            symbol = symbols[ends[on] - step]
             # Symbols beyond the text's largest don't occur in it.
             known = symbol < len(self.before) - 1
             end[on[~known]] = first[on[~known]]
@@ -112,10 +112,11 @@ def _suffix_array(text: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Phrases:
-    """Distinct windows of the benchmark, as word numbers from 2 on, aligned to the right."""
+    """Distinct windows of the benchmark, as places in its texts, so that they take no more room than those."""
 
     words: np.ndarray     # sorted hashes of the benchmark's words
-    windows: np.ndarray
+    symbols: np.ndarray   # number of each word of its texts, from 2 on
+    ends: np.ndarray      # of a window in ``symbols``
     lengths: np.ndarray
     owner: np.ndarray     # sorted numbers of windows ...
     items: np.ndarray     # ... with an item's number each
@@ -123,21 +124,24 @@ class Phrases:
 
     @classmethod
     def of(cls, texts: list[tuple[str, str]], width: int) -> Phrases:
-        found = split(pa.array([t for _, t in texts], pa.string()), ALNUM, LOWER)
-        words, number = np.unique(found.hashes, return_inverse=True)
+        hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for part in slices(pa.RecordBatch.from_pydict({"text": pa.array([t for _, t in texts], pa.string())}), "text"):
+            found = split(part.column("text"), ALNUM, LOWER)
+            hashes.append(found.hashes)
+            counts.append(np.diff(found.first))
+        hashes, counts = np.concatenate(hashes), np.concatenate(counts)
+        words, number = np.unique(hashes, return_inverse=True)
         ids = sorted({i for i, _ in texts})
         place = {x: n for n, x in enumerate(ids)}
-        windows, items = [], []
-        for (item, _), lo, hi in zip(texts, found.first[:-1], found.first[1:]):
-            for at in range(lo, max(hi - width, lo) + 1 if hi > lo else lo):
-                window = number[at:min(at + width, hi)] + 2
-                windows.append(np.pad(window, (width - len(window), 0)))
-                items.append(place[item])
-        if not windows:
-            return cls(words, np.zeros((0, width), np.int64), *(np.zeros(0, np.int64) for _ in range(3)), ids)
-        distinct, owner = np.unique(np.array(windows), axis=0, return_inverse=True)
-        pairs = np.unique(np.stack((owner.ravel(), items), axis=1), axis=0)
-        return cls(words, distinct, (distinct > 0).sum(axis=1), pairs[:, 0], pairs[:, 1], ids)
+        items = np.array([place[i] for i, _ in texts], np.int64)
+        windows = np.where(counts > 0, np.maximum(counts - width, 0) + 1, 0)  # of each text
+        text = np.repeat(np.arange(len(counts)), windows)
+        starts = np.arange(len(text)) + (np.cumsum(counts) - counts - np.cumsum(windows) + windows)[text]
+        ends = starts + np.minimum(counts, width)[text]
+        _, first, owner = np.unique(sequence_hashes(hashes, starts, ends), return_index=True, return_inverse=True)
+        pairs = np.unique(owner * max(len(ids), 1) + items[text])
+        return cls(words, (number + 2).astype(np.int32), ends[first], (ends - starts)[first],
+                   pairs // max(len(ids), 1), pairs % max(len(ids), 1), ids)
 
 
 class _Shard:
@@ -182,10 +186,10 @@ class _Shard:
     def search(self) -> list[pa.Array]:
         """Columns key, n_words, n_hit, items, spans."""
         hits, items, spans = np.zeros(self.count, np.int64), [[] for _ in range(self.count)], [[] for _ in range(self.count)]
-        if self.size and len(self.phrases.windows):
+        if self.size and len(self.phrases.ends):
             texts, places = np.concatenate(self.texts), np.concatenate(self.places)
             index = FMIndex(np.concatenate(self.symbols))
-            first, end = index.search(self.phrases.windows, self.phrases.lengths)
+            first, end = index.search(self.phrases.symbols, self.phrases.ends, self.phrases.lengths)
             times = np.maximum(end - first, 0)
             window = np.repeat(np.arange(len(times)), times)
             rows = np.arange(len(window)) - np.repeat(np.cumsum(times) - times, times) + np.repeat(first, times)
@@ -251,13 +255,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, width: int = 13, key: s
         some = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part)
         one = _search(keyed, Phrases.of([tuple(r) for r in some.collect()], width), "_key", "text")
         found = one if found is None else found.unionAll(one)
-    inside = F.flatten(F.collect_list(F.transform("spans", lambda s: F.sequence(s["start"], s["end"] - 1))))
+    inside = F.flatten(F.collect_list(F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["end"] - 1)))))
     merged = found.groupBy("_key").agg(
         F.max("n_words").alias("n_words"), F.array_sort(F.array_distinct(inside)).alias("words"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
         (F.count("*") / parts).cast("int").alias("copies"))
-    starts = F.filter("words", lambda w: ~F.array_contains("words", w - 1))
-    ends = F.filter("words", lambda w: ~F.array_contains("words", w + 1))
+    starts = F.filter("words", lambda w, i: F.coalesce(F.get("words", i - 1) != w - 1, F.lit(True)))
+    ends = F.filter("words", lambda w, i: F.coalesce(F.get("words", i + 1) != w + 1, F.lit(True)))
     return merged.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(
         F.col("_key.key").alias(key), "n_words", F.size("words").cast("long").alias("n_hit"), "items",
         F.zip_with(starts, ends, lambda a, b: F.struct(a.alias("start"), (b + 1).alias("end"))).alias("spans"))

@@ -69,6 +69,11 @@ def _ranges(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int)
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
+def sequence_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each run of word hashes ``words[start:end]``."""
+    return _ranges(words, starts, ends, _BASES[1])
+
+
 @dataclass
 class Words:
     """The words of some texts: text i has words ``first[i]`` to ``first[i + 1]``."""
@@ -87,7 +92,7 @@ class Words:
             return np.zeros(0, np.int64), np.zeros(0, U64)
         last = np.repeat(self.first[1:], np.diff(self.first))  # end of each word's text
         at = np.flatnonzero(np.arange(total) + n <= last)
-        return at, _ranges(self.hashes, at, at + n, _BASES[1])
+        return at, sequence_hashes(self.hashes, at, at + n)
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

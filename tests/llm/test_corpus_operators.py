@@ -5,6 +5,7 @@ Texts, passages and credentials are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -15,7 +16,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from quarry.llm import (decontaminate, language, licenses, packing, quality, repeats, secrets, set_join, shards,
+from quarry.llm import (decontaminate, language, licenses, packing, quality, queries, repeats, secrets, set_join, shards,
                         token_counts, vectors)
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -110,6 +111,41 @@ def test_benchmark_passages_are_found(spark, monkeypatch, limit):
                    3: (5, 3, ["2"], [(1, 4)], True), 4: (2, 0, [], [], False), 5: (70, 20, ["1"], [(50, 70)], True)}
 
 
+@pytest.mark.parametrize("limit", [16 << 20, 500])
+def test_contamination_report_matches_all_windows(spark, tmp_path, monkeypatch, limit):
+    """Made-up texts of few words, so that windows repeat, overlap and touch."""
+    monkeypatch.setattr(decontaminate, "BENCHMARK_BYTES", limit)
+    draw = random.Random(6)
+    some = lambda n, words="abcdefghijklmnopqrstuvwxyz": [draw.choice(words) for _ in range(n)]
+    items = {i: some(draw.choice([0, 1, 5, 13, 14, 40])) for i in range(60)}
+    texts = []
+    for _ in range(200):
+        words = some(draw.choice([0, 3, 30, 400]))
+        for _ in range(draw.choice([0, 1, 3])):
+            item = items[draw.randrange(60)]
+            words[(at := draw.randint(0, len(words))):at] = item[draw.choice([0, 0, 1]):]
+        texts.append(words)
+    shown = lambda words: "".join(w.upper() + draw.choice([" ", ", ", "\n"]) for w in words)
+    documents(spark, [*map(shown, texts), None]).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = [(i, shown(words)) for i, words in items.items()] + [(60, None)]
+    spark.createDataFrame(rows, "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    windows = {(i, tuple(words[at:at + 13])) for i, words in items.items() if words for at in range(max(len(words) - 13, 0) + 1)}
+    expected = set()
+    for n, words in enumerate([*texts, []]):
+        hit, met = set(), set()
+        for item, window in windows:
+            for at in range(len(words) - len(window) + 1):
+                if tuple(words[at:at + len(window)]) == window:
+                    hit.update(range(at, at + len(window)))
+                    met.add(str(item))
+        digest = hashlib.sha256(",".join(sorted(met)).encode()).hexdigest()
+        expected.add((n, len(words), len(hit), len(met), digest, bool(hit) and 20 * len(hit) >= len(words)))
+    got = queries.find_benchmark_passages(spark, str(tmp_path)).collect()
+    assert {tuple(r)[:6] for r in got} == expected and len(got) == 201
+    for r in got:
+        assert sum(s.end - s.start for s in r.spans) == r.n_hit and all(a.end < b.start for a, b in zip(r.spans, r.spans[1:]))
+
+
 def test_secrets_and_linked_parts(spark):
     key = "AKIA" + "X" * 16
     texts = [None, "", "token = 'abc'", "é password: hunter22", f"{key} {'aB3/' * 10} https://host.example/x", "aB3/" * 10, "0" * 24]
