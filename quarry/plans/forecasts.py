@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -97,7 +97,11 @@ def return_forecast(listens: DataFrame, cutoff: datetime = listening.CUTOFF) ->
     now, known = seen.where("back = 0"), seen.where("back > 0")
     if known.isEmpty():
         return now.select("user_id", F.lit(0.5).alias("return_probability"))
-    model = LogisticRegression(regParam=0.001).fit(_vectors(known, features))
+    # A model just fitted keeps its training summary and with it the session, which Spark cannot send to tasks once
+    # any query in the session has observed metrics. Read back from a file, the same model has no summary.
+    saved = run_folder(listens.sparkSession, "return_model")
+    LogisticRegression(regParam=0.001).fit(_vectors(known, features)).save(saved)
+    model = LogisticRegressionModel.load(saved)
     return model.transform(_vectors(now, features)).select("user_id", vector_to_array("probability")[1].alias("return_probability"))
 
 
