@@ -80,9 +80,10 @@ SPELLINGS = [
     (r"\bneither the names? of .{1,200}? nor the names of (?:its|their|other) contributors", "neither the name nor contributors"),
 ]
 
-# A first line that only names the licence.
+# A first line that only names the licence. Its repeats are possessive ("*+"), which Java matches in a loop; others take
+# stack for every repeat, and a text of some thousand such words would end the executor.
 TITLE = (r"(?:(?:the|new|simplified|modified|revised|mit|expat|isc|0bsd|bsd|zero|[0-9]|clause|apache|mozilla|gnu|lesser|library|"
-         r"affero|general|public|free|documentation|software) )*licen[cs]e(?: (?:mit|isc|expat|version|v?[0-9]+))*")
+         r"affero|general|public|free|documentation|software) )*+licen[cs]e(?: (?:mit|isc|expat|version|v?[0-9]+))*+")
 MAX_OPENINGS = 10_000  # first words of known texts that lines are compared with; with more, every line is looked up
 TERMS_END = " end of terms and conditions"
 
@@ -106,7 +107,7 @@ def _spelled(words: Column) -> Column:
 
 def _body(lines: Column) -> Column:
     """The normal form of a whole text: its words without a title above them."""
-    return _spelled(F.translate(F.regexp_replace(F.array_join(lines, "\n"), rf"^(?:{TITLE}\n)+", ""), "\n", " "))
+    return _spelled(F.translate(F.regexp_replace(F.array_join(lines, "\n"), rf"^(?:{TITLE}\n)++", ""), "\n", " "))
 
 
 def known_texts(spark: SparkSession) -> DataFrame:

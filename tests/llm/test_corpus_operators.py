@@ -171,6 +171,13 @@ def test_licences_in_other_spellings(spark):
     assert got == {0: (None, []), 1: (None, []), 2: ("MIT", []), 3: (None, ["MIT"]), 4: (None, [])}
 
 
+def test_licences_after_many_words_of_a_title(spark):
+    mit = dict(licenses.KNOWN_TEXTS[:1])["MIT"]
+    texts = ["The " * 50_000, "MIT License\n" * 20_000 + mit, "License" + " 1" * 50_000 + "\n" + mit, "free\n" * 50_000 + "Released under the MIT License."]  # made up
+    got = {r.doc_id: (r.license, r.notices) for r in licenses.find_licenses(documents(spark, texts), licenses.known_digests(spark)).collect()}
+    assert got == {0: (None, []), 1: ("MIT", []), 2: ("MIT", []), 3: (None, ["MIT"])}
+
+
 def test_licence_files_and_source_headers(spark):
     mit, folder = dict(licenses.KNOWN_TEXTS[:1])["MIT"], licenses.files("quarry.llm").joinpath("license_texts")
     bsd, apache = (folder.joinpath(f"{name}.txt").read_text("utf-8") for name in ("BSD-3-Clause", "Apache-2.0"))
