@@ -37,9 +37,9 @@ IDLE = 3             # seconds without a task after which it gives them up
 RANKED = 5_000       # pieces of one length ranked in one window partition
 
 
-# Letters that case folding maps one to one and normalisation leaves alone, then punctuation that
+# Lines of letters that case folding maps one to one and normalisation leaves alone, then punctuation that
 # forms one run of its own. Apostrophes are left out, since "'s" is a run.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#&]*)").fullmatch
+_PLAIN_WORDS = re.compile(r"^(([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*))$", re.MULTILINE).findall
 
 
 class WordEncoder:
@@ -65,8 +65,9 @@ class WordEncoder:
 
     def _learn(self, words: set[str]) -> None:
         """Add the ids of ``words``; those of letters only are encoded as one text and cut at their ends."""
-        plain = [(w, m[1].lower(), m[2]) for w in words if (m := _PLAIN_WORD(w))]
-        letters = list({core for _, core, _ in plain}.difference(self.known))
+        plain = _PLAIN_WORDS("\n".join(words))
+        cores = [core.lower() for _, core, _ in plain]
+        letters = list(set(cores).difference(self.known))
         ids = np.array(self.tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, "<u4")
         ends = (4 * (np.flatnonzero(self.last[ids]) + 1)).tolist()
         data = ids.tobytes()
@@ -74,7 +75,7 @@ class WordEncoder:
         others = list(words.difference(w for w, _, _ in plain).union(tail for _, _, tail in plain).difference(self.known))
         found = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
         self.known.update((w, np.array(x.ids, "<u4").tobytes()) for w, x in zip(others, found))
-        self.known.update((w, self.known[core] + self.known[tail]) for w, core, tail in plain)
+        self.known.update({w: self.known[core] + self.known[tail] for (w, _, tail), core in zip(plain, cores)})
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; null counts as empty."""
@@ -82,9 +83,9 @@ class WordEncoder:
             self.known, self.before = {"": b""}, self.known
         words = [text.replace("\n", " ").split(" ") if text else [] for text in texts]
         new = set().union(*words).difference(self.known)
-        if again := new.intersection(self.before):
-            self.known.update((w, self.before[w]) for w in again)
-            new -= again
+        again = {w: self.before[w] for w in new if w in self.before}  # an intersection would go through all words known before
+        self.known.update(again)
+        new.difference_update(again)
         if new:
             self._learn(new)
         return [b"".join(map(self.known.__getitem__, w)) for w in words]

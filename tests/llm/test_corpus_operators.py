@@ -271,6 +271,22 @@ def test_token_counts_and_pieces_match_the_libraries(spark, odd_texts):
         assert at <= 4096
 
 
+@pytest.mark.skipif(not TOKENIZERS, reason="needs tokenizer files")
+def test_token_ids_of_words_seen_before():
+    class LookedUp(dict):
+        """Words that may be looked up but not gone through, which would take longer the more there are."""
+        def __iter__(self):
+            raise AssertionError("went through all words")
+
+    with open(os.path.join(TOKENIZERS, "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    texts = ["Été\nhouse*** HOUSE%%% a|b (so) it's x_ y\r\nz\u00a0w $5 `q` T\u0308 end<| |> l'eau @me a--", "house*** new, Σ İ ẞ-ß ~"]  # made up
+    expected = [np.array(encoder.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert encoder.encode(texts) == expected
+    encoder.known, encoder.before = {"": b""}, LookedUp(encoder.known)
+    assert encoder.encode(texts[::-1]) == expected[::-1]
+
+
 def test_plans_use_each_piece_once_with_little_padding():
     histogram = np.bincount(np.minimum(np.random.default_rng(0).lognormal(6, 1, 20000).astype(int) + 1, 4096), minlength=4097)
     places, sequences = packing.plan(histogram, 4096)
