@@ -86,3 +86,9 @@ def test_headers_are_shuffled_once(spark, sf_tiny):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     # One for the lines' sums, one for the headers, two for distinct orders per month.
     assert len(re.findall(r"^\(\d+\) Exchange\n.*\nArguments: hashpartitioning", text, flags=re.MULTILINE)) <= 4
+
+
+def test_visitor_peaks_read_and_shuffle_the_visits_once(spark, sf_tiny):
+    tree = plan(weblog.run_visitor_peaks(spark, sf_tiny)).split("\n\n")[0]
+    assert tree.count("Scan parquet") == 1
+    assert tree.count("Exchange") == 2  # the visits, then each visitor's best spans

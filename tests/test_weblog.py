@@ -201,3 +201,21 @@ def test_visitor_peaks_cross_blocks_and_ignore_repeats(spark):
     micros = lambda text: round(at(text).timestamp() * 1_000_000)
     assert {tuple(r) for r in got} == {(1, 5, 4, micros("2016-01-02T00:29:59.999999")), (2, 3, 1, micros("2016-01-01")), (3, 1, None, None),
                                        (None, 1, 1, -1_000_000)}
+
+
+def test_visitor_peaks_match_a_count_from_every_visit(spark):
+    draw = random.Random(5)
+    rows = [(i if i % 50 else None, draw.choice([42, 42, 42, 1, 2, None]), draw.choice([None, 0, 240, 300, *[draw.randint(-600, 1500)] * 9])) for i in range(600)]
+    rows += rows[::7]  # repeated loads
+    expected = {}
+    for who in {r[1] for r in rows}:
+        times = [r[2] for r in {r for r in rows if r[1] == who}]
+        dated = [t for t in times if t is not None]
+        peak, before = max((sum(t <= u < t + 60 for u in dated), -t) for t in dated)
+        expected[who] = (len(times), peak, -before)
+    df = spark.createDataFrame([(i, who, None if m is None else T0 + dt.timedelta(minutes=m)) for i, who, m in rows],
+                               "visit_id long, visitor_id long, visit_time timestamp").repartition(5)
+    minutes = ((F.unix_micros("peak_start") - round(T0.timestamp() * 1_000_000)) / 60_000_000).alias("at")
+    for together in (1, 4):
+        got = weblog.visitor_peaks(df, spans_together=together).select("visitor_id", "visits", "peak_visits", minutes).collect()
+        assert {r[0]: tuple(r[1:]) for r in got} == expected and len(got) == len(expected)
