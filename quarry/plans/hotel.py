Listing changes: leave out hotels listed once before shuffling whole rows

Symptom: hotel_listing_changes wrote 72 MB of shuffle for a table of 10 MB and a result of 850 rows.
Evidence: all 24 fields of every listing were shuffled twice, 36 MB each time, though a hotel with one version has no changes.
Fix: ids and dates alone tell which hotels have several versions. Their ids' hash values, at most 262,144 at any data size, are broadcast to filter the listings first. Fields are compared after they are unfolded, in compiled code, which pays for the extra pass over two columns.
Effect: at 1 GB of input CPU 181 -> 164 s, shuffle 0.73 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.11 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 105 -> 38 MB; at 6 GB of input CPU 383 -> 308 s, shuffle 4.38 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.65 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 285 -> 168 MB; with hot keys, at 1 GB of input CPU 179 -> 164 s, shuffle 0.73 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.11 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 105 -> 38 MB.

@@ -182,21 +182,29 @@ def latest_listing(hotels: DataFrame) -> DataFrame:
     return latest_per_key(hotels, "hotel_id", recency)
 
 
+RELISTED_BUCKETS = 1 << 18  # hash values for ids of hotels listed again; no more rows than that are broadcast
+
+
 def listing_changes(hotels: DataFrame) -> DataFrame:
     """What changed each time a hotel was listed again: one row per field whose exact text differs from the version before.
 
     Rows of a hotel with one ``updated_on`` are one version, of which the smallest row counts. Versions follow each
     other by ``updated_on``, the marker first. Copies are combined before the shuffle, so a hotel is ordered
-    over its versions, not over its rows.
+    over its versions, not over its rows. A hotel with one version has no changes: whole rows are shuffled only if their
+    hotel has several versions, or shares its hash value with one that has.
     """
     version = ["hotel_id", "updated_on"]
     fields = [name for name in HOTEL_FIELDS if name not in version]
-    versions_of = hotels.groupBy(*version).agg(F.min(F.struct(*fields)).alias("new"))
+    updated = F.struct("updated_on")  # unlike the plain text, it also tells a null from other values
+    relisted = hotels.groupBy("hotel_id").agg(F.min(updated).alias("first"), F.max(updated).alias("last")).where("first != last")
+    bucket = F.pmod(F.hash("hotel_id"), F.lit(RELISTED_BUCKETS)).alias("bucket")
+    candidates = hotels.select("*", bucket).join(F.broadcast(relisted.select(bucket).distinct()), "bucket", "left_semi")
+    versions_of = candidates.groupBy(*version).agg(F.min(F.struct(*fields)).alias("new"))
     order = Window.partitionBy("hotel_id").orderBy(~is_marker("updated_on"), "updated_on")
     pairs = versions_of.withColumn("old", F.lag("new").over(order)).where(F.col("old").isNotNull() & (F.col("old") != F.col("new")))
     each = F.array(*[F.struct(F.lit(name).alias("field"), F.col(f"old.{name}").alias("old_value"), F.col(f"new.{name}").alias("new_value"))
                      for name in fields])
-    return pairs.select(*version, F.inline(F.filter(each, lambda x: ~x.old_value.eqNullSafe(x.new_value))))
+    return pairs.select(*version, F.inline(each)).where(~F.col("old_value").eqNullSafe(F.col("new_value")))
 
 
 # ---------------------------------------------------------------- staging and runners

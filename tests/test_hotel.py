@@ -259,3 +259,14 @@ def test_listing_changes_compare_exact_text_of_versions_in_order(spark):
     for hotels in (df, df.unionAll(df)):
         got = [tuple(r) for r in hotel.listing_changes(hotels).collect()]
         assert len(got) == 4 and set(got) == expected
+
+
+def test_listing_changes_with_null_keys_and_shared_hash_values(spark, monkeypatch):
+    listing = lambda hotel_id, updated_on, star: {"hotel_id": hotel_id, "updated_on": updated_on, "star": star}
+    df = make_hotels(spark, [listing("a", None, "1"), listing("a", "", "2"), listing("b", None, "1"), listing("b", None, "2"), listing(None, "2016-01-01", "3"),
+                             listing(None, "2016-01-02", None), listing("c", "2016-01-01", "1"), listing("d", "2016-01-01", "2"), listing("", "NULL", "1")])
+    expected = {("a", "", "star", "1", "2"), (None, "2016-01-02", "star", "3", None)}
+    for buckets in (hotel.RELISTED_BUCKETS, 1):
+        monkeypatch.setattr(hotel, "RELISTED_BUCKETS", buckets)
+        got = [tuple(r) for r in hotel.listing_changes(df).collect()]
+        assert len(got) == 2 and set(got) == expected

@@ -92,3 +92,9 @@ def test_visitor_peaks_read_and_shuffle_the_visits_once(spark, sf_tiny):
     tree = plan(weblog.run_visitor_peaks(spark, sf_tiny)).split("\n\n")[0]
     assert tree.count("Scan parquet") == 1
     assert tree.count("Exchange") == 2  # the visits, then each visitor's best spans
+
+
+def test_hotels_listed_once_are_left_out_before_whole_rows_are_shuffled(spark, sf_tiny):
+    tree = plan(hotel.run_listing_changes(spark, sf_tiny)).split("\n\n")[0]
+    filtered = tree.index("BroadcastHashJoin LeftSemi")
+    assert tree.index("Exchange") < filtered < tree.index("Scan parquet")
