Visitor peaks: combine copies of a visit before the shuffle again

Symptom: since visits are shuffled only once, weblog_visitor_peaks sent all copies of a visit to one task.
Evidence: with 1.6 million copies of one visit among 7.9 million rows, a task read 1.8 million rows and took 168 MB; before that change the most was 71 MB.
Fix: copies are dropped by an aggregate that combines them before its shuffle; visits are then dealt out by visitor and stretches of four hours, as before but without their ids.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 408 -> 321 s, shuffle 1.63 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.24 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 336 -> 168 MB; at 6 GB of input CPU 1482 -> 1025 s, shuffle 10.29 -> 5.92 GB, spill 0.00 -> 0.00 GB, read 2.82 -> 1.41 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 671 -> 369 MB; with hot keys, at 1 GB of input CPU 469 -> 312 s, shuffle 1.56 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.23 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 336 -> 168 MB.

@@ -156,22 +156,22 @@ def section_flow(visits: DataFrame, gap_minutes: int = 30) -> DataFrame:
 def visitor_peaks(visits: DataFrame, span_minutes: int = 60, spans_together: int = 4) -> DataFrame:
     """Per visitor: all visits, the most within ``span_minutes`` from any of them, and the earliest visit that starts such a span.
 
-    Visits are shuffled once, by visitor and stretches of ``spans_together`` spans, and copies are dropped there. A span can
-    end in the next stretch, so every stretch also gets the visits of the first span after it. Longer stretches repeat
-    fewer visits; shorter ones spread a crawler over more tasks. A span's visits are the difference of two running counts,
-    which takes one pass however many it holds. Visits without a time count among a visitor's visits only; they are spread by their ids.
+    Copies are combined before the first shuffle, so a visit loaded many times doesn't burden one task. Visits are then
+    dealt out by visitor and stretches of ``spans_together`` spans. A span can end in the next stretch, so every stretch also
+    gets the visits of the first span after it. Longer stretches repeat fewer visits; shorter ones spread a crawler over
+    more tasks. A span's visits are the difference of two running counts, which takes one pass however many it holds.
+    Visits without a time count among a visitor's visits only; they are spread by their ids.
     """
     width = span_minutes * 60 * 1_000_000
     length = width * spans_together
     into = F.pmod("at", F.lit(length))
     start = F.coalesce(F.col("at") - into, "visit_id")
     starts = F.when(into < width, F.array(start, start - length)).otherwise(F.array(start))
-    placed = visits.select("visitor_id", "visit_id", F.unix_micros("visit_time").alias("at")).select("*", F.explode(starts).alias("stretch"))
-    copies = Window.partitionBy("visitor_id", "stretch", "at", "visit_id").orderBy("visit_id")
-    distinct = placed.repartition("visitor_id", "stretch").withColumn("copy", F.row_number().over(copies)).where("copy = 1")
+    distinct = visits.select("visitor_id", "visit_id", F.unix_micros("visit_time").alias("at")).distinct()
+    placed = distinct.select("visitor_id", "at", F.explode(starts).alias("stretch")).repartition("visitor_id", "stretch")
     order = Window.partitionBy("visitor_id", "stretch").orderBy("at")
     until = lambda end: F.count("*").over(order.rangeBetween(Window.unboundedPreceding, end))
-    spans = distinct.withColumn("in_span", until(width - 1) - until(-1)).where(F.col("at").isNull() | (F.col("at") < F.col("stretch") + length))
+    spans = placed.withColumn("in_span", until(width - 1) - until(-1)).where(F.col("at").isNull() | (F.col("at") < F.col("stretch") + length))
     best = F.max(F.when(F.col("at").isNotNull(), F.struct("in_span", (-F.col("at")).alias("before"))))
     return spans.groupBy("visitor_id").agg(F.count("*").alias("visits"), best.alias("best")).select(
         "visitor_id", "visits", F.col("best.in_span").alias("peak_visits"), F.timestamp_micros(-F.col("best.before")).alias("peak_start"))

@@ -88,10 +88,11 @@ def test_headers_are_shuffled_once(spark, sf_tiny):
     assert len(re.findall(r"^\(\d+\) Exchange\n.*\nArguments: hashpartitioning", text, flags=re.MULTILINE)) <= 4
 
 
-def test_visitor_peaks_read_and_shuffle_the_visits_once(spark, sf_tiny):
+def test_visitor_peaks_read_visits_once_and_combine_copies_before_the_shuffle(spark, sf_tiny):
     tree = plan(weblog.run_visitor_peaks(spark, sf_tiny)).split("\n\n")[0]
     assert tree.count("Scan parquet") == 1
-    assert tree.count("Exchange") == 2  # the visits, then each visitor's best spans
+    assert tree.count("Exchange") == 3  # to drop copies, to count spans, and for each visitor's best
+    assert "HashAggregate" in tree[tree.rindex("Exchange"):]
 
 
 def test_hotels_listed_once_are_left_out_before_whole_rows_are_shuffled(spark, sf_tiny):
